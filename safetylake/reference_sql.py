@@ -1,0 +1,9 @@
+"""DuckDB SQL that states what some jobs return, over the stored tables as views.
+
+Each entry is a self-contained query over the tables registered under their own names
+(``subject_rows``, ``lab_rows``, ...). They serve as independent references in tests.
+"""
+
+from __future__ import annotations
+
+QUERIES: dict[str, str] = {}
