@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
@@ -49,38 +49,48 @@ def unit_key(c: str | Column) -> Column:
     return F.translate(F.upper(strip(c)), "Μμ", "µµ")
 
 
-def _rule_map(conversions) -> Column:
-    entries = []
-    for test, units in conversions.items():
-        for key, (factor, op) in units.items():
-            entries += [F.lit(f"{test}|{key}"),
-                        F.struct(F.lit(float(factor)).alias("factor"),
-                                 F.lit(op == "divide").alias("divide"))]
-    return F.create_map(*entries)
+def unit_rule_table(spark, standard_units=None, conversions=None) -> DataFrame:
+    """The unit catalogue as a small table: (test, unit key, factor, divide, standard unit).
 
+    Its size is fixed by the catalogue (about a hundred rows), never by the data, so joins
+    to it are always broadcast.
+    """
+    std = standard_units or rules.STANDARD_UNITS
+    conv = conversions or rules.UNIT_CONVERSIONS
+    rows = [(test, key, float(factor), op == "divide", std[test])
+            for test, units in conv.items() for key, (factor, op) in units.items()]
+    return spark.createDataFrame(
+        rows, "_r_test string, _r_unit string, _r_factor double, _r_divide boolean, _r_std string")
 
-def standardize_unit(test_code: Column, raw_unit: Column, values: list[Column],
-                     standard_units=None, conversions=None) -> dict[str, Column]:
+
+def attach_unit_rules(df: DataFrame, test_code: Column, raw_unit: Column, standard_units=None,
+                      conversions=None) -> DataFrame:
+    """Add the matching conversion rule (or nulls) and whether the test has a standard unit."""
+    std = standard_units or rules.STANDARD_UNITS
+    rules_df = F.broadcast(unit_rule_table(df.sparkSession, standard_units, conversions))
+    keyed = df.withColumn("_u_test", test_code).withColumn("_u_key", unit_key(raw_unit))
+    j = keyed.join(rules_df, (keyed["_u_test"] == rules_df["_r_test"])
+                   & (keyed["_u_key"] == rules_df["_r_unit"]), "left")
+    return j.withColumn("_r_known_test", F.col("_u_test").isin(*std.keys())).drop(
+        "_r_test", "_r_unit", "_u_test")
+
+
+def standardize_unit(raw_unit: Column, values: list[Column]) -> dict[str, Column]:
     """Convert values of a known test to its standard unit, rounded half-even to 4 places.
 
-    Returns the converted values, the unit to store and an ``unknown`` flag:
-    no unit -> kept, '' and flagged; unknown test -> kept, not flagged;
-    known test with an unknown unit -> kept and flagged; else converted.
+    Needs the columns of ``attach_unit_rules``. Returns the converted values, the unit to
+    store and an ``unknown`` flag: no unit -> kept, '' and flagged; unknown test -> kept, not
+    flagged; known test with an unknown unit -> kept and flagged; else converted.
     """
-    std = standard_units or rules.STANDARD_UNITS
-    conv = conversions or rules.UNIT_CONVERSIONS
     raw = F.coalesce(strip(raw_unit), F.lit(""))
-    key = unit_key(raw_unit)
-    std_unit = F.try_element_at(literal_map(std), test_code)
-    rule = F.try_element_at(_rule_map(conv), F.concat(test_code, F.lit("|"), key))
-    no_unit = F.coalesce(key, F.lit("")) == ""
-    convert = ~no_unit & std_unit.isNotNull() & rule.isNotNull()
+    no_unit = F.coalesce(F.col("_u_key"), F.lit("")) == ""
+    convert = ~no_unit & F.col("_r_factor").isNotNull()
     out = []
     for v in values:
-        conv_v = F.when(rule["divide"], v / rule["factor"]).otherwise(v * rule["factor"])
+        conv_v = F.when(F.col("_r_divide"), v / F.col("_r_factor")).otherwise(v * F.col("_r_factor"))
         out.append(F.bround(F.when(convert, conv_v).otherwise(v), 4))
-    unit = F.when(convert, std_unit).otherwise(raw)
-    unknown = no_unit | (std_unit.isNotNull() & rule.isNull())
+    unit = F.when(convert, F.col("_r_std")).otherwise(raw)
+    unknown = no_unit | (F.col("_r_known_test") & F.col("_r_factor").isNull())
     return {"values": out, "unit": unit, "unknown": unknown, "given_unit": raw}
 
 

@@ -32,16 +32,26 @@ def first_rows(df: DataFrame, keys: list[str], order_col: str = "row_id",
 
 
 def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
-               out: str = "is_first", skew_safe: bool = True) -> DataFrame:
+               out: str = "is_first", skew_safe: bool = True,
+               eligible: str | None = None) -> DataFrame:
     """Add a boolean ``out`` that is true on the first row by ``order_col`` of each key.
 
+    With ``eligible`` (a boolean column) only eligible rows compete and only they can be
+    first. Eligibility is applied inside the aggregate rather than as a filter before it, so
+    the optimizer has no filter on computed columns to push into the scan, where it would
+    re-evaluate the cleaning expressions.
+
     ``skew_safe=False`` uses a window over the keys instead: one shuffle cheaper, and the
     right choice when keys are fine-grained enough that no key is hot.
     """
+    ok = F.col(eligible) if eligible else F.lit(True)
+    first = F.min(F.when(ok, F.col(order_col)))
     if not skew_safe:
         w = Window.partitionBy(*keys)
-        return df.withColumn(out, F.col(order_col) == F.min(order_col).over(w))
-    firsts = _renamed_keys(first_rows(df, keys, order_col, "_first"), keys, ["_first"])
+        return df.withColumn(out, F.coalesce(ok & (F.col(order_col) == first.over(w)),
+                                             F.lit(False)))
+    firsts = df.groupBy(*keys).agg(first.alias("_first")).where(F.col("_first").isNotNull())
+    firsts = _renamed_keys(firsts, keys, ["_first"])
     cond = _on(df, firsts, keys) & (df[order_col] == firsts["_first"])
     return (df.join(firsts, cond, "left")
             .withColumn(out, F.col("_first").isNotNull())
@@ -49,10 +59,13 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
 
 
 def dropped_repeats(df: DataFrame, keys: list[str], order_col: str = "row_id",
-                    first_col: str = "is_first", out: str = "kept_row_id") -> DataFrame:
-    """The rows ``flag_first`` did not keep, each with the order value of the kept row."""
-    firsts = _renamed_keys(first_rows(df, keys, order_col, out), keys, [out])
-    dups = df.where(~F.col(first_col))
+                    first_col: str = "is_first", out: str = "kept_row_id",
+                    eligible: str | None = None) -> DataFrame:
+    """The eligible rows ``flag_first`` did not keep, each with the order value of the kept row."""
+    ok = F.col(eligible) if eligible else F.lit(True)
+    firsts = df.groupBy(*keys).agg(F.min(F.when(ok, F.col(order_col))).alias(out))
+    firsts = _renamed_keys(firsts.where(F.col(out).isNotNull()), keys, [out])
+    dups = df.where(ok & ~F.col(first_col))
     return dups.join(firsts, _on(dups, firsts, keys), "inner").drop(*[f"_k_{k}" for k in keys])
 
 

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions.dates import parse_date
 from ..functions.text import is_blank_token, norm_code, norm_trim, norm_upper, python_float_text, strip
-from ..functions.values import hmac_sha256_hex, parse_number, recode, recode_arm, standardize_unit
+from ..functions.values import (attach_unit_rules, hmac_sha256_hex, parse_number, recode, recode_arm,
+                               standardize_unit)
 from .dedup import dropped_repeats, flag_first, running_count
+from .joins import spread
 
 ISSUE_COLUMNS = ["source_table", "row_id", "study_id", "subject_id", "column_name", "raw_value",
                  "reason", "action"]
@@ -55,7 +57,7 @@ def _explode_issues(annotated: DataFrame, source: str) -> DataFrame:
 
 
 def annotate_subjects(bronze: DataFrame) -> DataFrame:
-    b = bronze.select("row_id", "study_id", "subject_id", "site_id", "sex", "dob", "arm",
+    b = spread(bronze).select("row_id", "study_id", "subject_id", "site_id", "sex", "dob", "arm",
                       "start_date", norm_code("subject_id").alias("_id"))
     with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True)
     a = with_id.select(
@@ -99,7 +101,7 @@ def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None
 
 
 def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None) -> DataFrame:
-    b = bronze.select("row_id", "study_id", "subject_id", "visitno", "testcode", "resultvalue",
+    b = spread(bronze).select("row_id", "study_id", "subject_id", "visitno", "testcode", "resultvalue",
                       "units", "reflow", "refhigh", "resultdate",
                       norm_code("subject_id").alias("_id"))
     with_id = b.where(F.col("_id").isNotNull()).withColumn(
@@ -111,9 +113,8 @@ def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None) -> D
     v = filled.drop("_visit_n").unionByName(given)
 
     value = parse_number("resultvalue")
-    unit = standardize_unit(norm_code("testcode"), F.col("units"),
-                            [value, parse_number("reflow"), parse_number("refhigh")],
-                            standard_units, conversions)
+    v = attach_unit_rules(v, norm_code("testcode"), F.col("units"), standard_units, conversions)
+    unit = standardize_unit(F.col("units"), [value, parse_number("reflow"), parse_number("refhigh")])
     v = v.select("*", norm_code("testcode").alias("_test"), value.alias("_raw_value"),
                  unit["values"][0].alias("_value"), unit["values"][1].alias("_ref_low"),
                  unit["values"][2].alias("_ref_high"), unit["unit"].alias("_units"),
@@ -140,14 +141,13 @@ def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None) -> D
     v = v.withColumn("_valid", value_ok & F.col("_date").isNotNull())
     # Lab keys include visit, test and date, so even a hot subject spreads over many keys:
     # a window is the cheaper keep-first here.
-    valid = flag_first(v.where("_valid"), ["study_id", "_id", "_visit", "_test", "_date"],
-                       skew_safe=False)
-    invalid = v.where(~F.col("_valid")).withColumn("is_first", F.lit(False))
+    v = flag_first(v, ["study_id", "_id", "_visit", "_test", "_date"], skew_safe=False,
+                   eligible="_valid")
     no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
         "is_first", F.lit(False)).withColumn(
         "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
                                   "reject")))
-    out = valid.unionByName(invalid).unionByName(no_id, allowMissingColumns=True)
+    out = v.unionByName(no_id, allowMissingColumns=True)
     return out.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
@@ -179,7 +179,7 @@ def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = No
 
 
 def annotate_aes(bronze: DataFrame) -> DataFrame:
-    b = bronze.select("row_id", "study_id", "subject_id", "ae_id", "pt_code", "pt_name",
+    b = spread(bronze).select("row_id", "study_id", "subject_id", "ae_id", "pt_code", "pt_name",
                       "severity", "related", "serious", "ae_start_date",
                       norm_code("subject_id").alias("_id"))
     a = b.where(F.col("_id").isNotNull()).select(
@@ -210,13 +210,12 @@ def annotate_aes(bronze: DataFrame) -> DataFrame:
     ))
     # Null AE ids of one subject compare equal, so a subject's id-less AEs form one key:
     # use the skew-safe keep-first.
-    kept = flag_first(a.where("_valid"), ["study_id", "_id", "_ae_id"], skew_safe=True)
-    rejected = a.where(~F.col("_valid")).withColumn("is_first", F.lit(False))
+    a = flag_first(a, ["study_id", "_id", "_ae_id"], skew_safe=True, eligible="_valid")
     no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
         "is_first", F.lit(False)).withColumn(
         "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
                                   "reject")))
-    out = kept.unionByName(rejected).unionByName(no_id, allowMissingColumns=True)
+    out = a.unionByName(no_id, allowMissingColumns=True)
     return out.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
@@ -252,11 +251,12 @@ def quality_issues(subjects_annotated: DataFrame, labs_annotated: DataFrame,
 def duplicate_rows(subjects_annotated: DataFrame, labs_annotated: DataFrame,
                    aes_annotated: DataFrame) -> DataFrame:
     """Bronze rows dropped silently as repeats, each with the row id kept instead."""
-    def dups(a: DataFrame, keys: list[str], where: str, source: str) -> DataFrame:
-        return (dropped_repeats(a.where(where), keys)
+    def dups(a: DataFrame, keys: list[str], eligible: str, source: str) -> DataFrame:
+        return (dropped_repeats(a.where(F.col("_id").isNotNull()), keys, eligible=eligible)
                 .select(F.lit(source).alias("source_table"), "row_id", "study_id",
                         "kept_row_id"))
-    return (dups(subjects_annotated, ["study_id", "_id"], "_id is not null", "subjects")
+    subjects = subjects_annotated.withColumn("_has_id", F.col("_id").isNotNull())
+    return (dups(subjects, ["study_id", "_id"], "_has_id", "subjects")
             .unionByName(dups(labs_annotated, ["study_id", "_id", "_visit", "_test", "_date"],
                               "_valid", "labs"))
             .unionByName(dups(aes_annotated, ["study_id", "_id", "_ae_id"], "_valid", "aes")))
