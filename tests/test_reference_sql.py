@@ -1,0 +1,43 @@
+"""Jobs compared with their DuckDB reference SQL on the stored sf0.01 tables."""
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+import pytest
+
+from safetylake import jobs, reference_sql
+
+TABLES = ["studies", "upload_files", "site_forecasts", "landing_files"]
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):
+        return round(v, 9) if not math.isnan(v) else "nan"
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/sf0.01/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+def test_job_matches_reference_sql(spark, duck, data_dir, name):
+    spark.conf.set("spark.safetylake.defaultStudyId", "1")
+    got_df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    cols = got_df.columns
+    got = Counter(tuple(_norm(v) for v in r) for r in got_df.collect())
+    rel = duck.sql(reference_sql.QUERIES[name])
+    assert [c.lower() for c in rel.columns] == cols
+    want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
+    assert got == want
