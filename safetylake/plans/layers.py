@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import forecast, gold, silver
 from ..sources.tables import Tables
+from .settings import work_root
 
 
 class Layers:
     def __init__(self, spark: SparkSession, folder: str | None, secret: str, as_of: dt.date,
-                 bronze: dict[str, DataFrame] | None = None):
+                 bronze: dict[str, DataFrame] | None = None, cut_lineage: bool = True):
         if not secret:
             raise ValueError("a pseudonymisation secret is required")
         self.spark = spark
+        self.cut_lineage = cut_lineage
         self.tables = Tables(spark, folder) if folder else None
         self.secret = secret
         self.as_of = as_of
@@ -90,9 +92,17 @@ class Layers:
     def subject_activity(self) -> DataFrame:
         return gold.subject_activity(self.gold_subjects, self.gold_labs, self.gold_aes)
 
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a per-site result (bounded by the number of sites, not by the data) so
+        the several branches that read it do not each recompute it from bronze."""
+        if not self.cut_lineage:
+            return df
+        work_root(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def site_summary(self) -> DataFrame:
-        return gold.site_summary(self.gold_subjects, self.gold_labs, self.gold_aes)
+        return self._small(gold.site_summary(self.gold_subjects, self.gold_labs, self.gold_aes))
 
     @cached_property
     def site_predictions(self) -> DataFrame:
@@ -101,7 +111,7 @@ class Layers:
     # forecasting
     @cached_property
     def site_monthly_aes(self) -> DataFrame:
-        return forecast.site_monthly_aes(self.gold_aes, self.gold_subjects)
+        return self._small(forecast.site_monthly_aes(self.gold_aes, self.gold_subjects))
 
     @cached_property
     def forecast_site_aes(self) -> DataFrame:
