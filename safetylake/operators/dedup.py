@@ -18,10 +18,18 @@ def _renamed_keys(df: DataFrame, keys: list[str], extra: list[str]) -> DataFrame
     return df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *extra)
 
 
-def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+def _on(left: DataFrame, right: DataFrame, keys: list[str],
+        nullable: list[str] | None = None) -> Column:
+    """Join condition on ``keys``; keys in ``nullable`` (default: all) compare nulls as equal.
+
+    Plain equality on keys that are never null lets the optimizer carry filters (such as a
+    study filter) across the join into both scans.
+    """
+    safe = set(keys if nullable is None else nullable)
     cond = F.lit(True)
     for k in keys:
-        cond = cond & left[k].eqNullSafe(right[f"_k_{k}"])
+        r = right[f"_k_{k}"]
+        cond = cond & (left[k].eqNullSafe(r) if k in safe else left[k] == r)
     return cond
 
 
@@ -33,7 +41,7 @@ def first_rows(df: DataFrame, keys: list[str], order_col: str = "row_id",
 
 def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
                out: str = "is_first", skew_safe: bool = True,
-               eligible: str | None = None) -> DataFrame:
+               eligible: str | None = None, nullable: list[str] | None = None) -> DataFrame:
     """Add a boolean ``out`` that is true on the first row by ``order_col`` of each key.
 
     With ``eligible`` (a boolean column) only eligible rows compete and only they can be
@@ -47,12 +55,17 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
     ok = F.col(eligible) if eligible else F.lit(True)
     first = F.min(F.when(ok, F.col(order_col)))
     if not skew_safe:
-        w = Window.partitionBy(*keys)
+        parts = [F.col(k) for k in keys]
+        if eligible:
+            # Ineligible rows can never be first; spreading them over buckets of the order
+            # column keeps, say, a hot subject's rejected rows out of a single window task.
+            parts.append(F.when(ok, F.lit(-1)).otherwise(F.pmod(F.col(order_col), F.lit(4096))))
+        w = Window.partitionBy(*parts)
         return df.withColumn(out, F.coalesce(ok & (F.col(order_col) == first.over(w)),
                                              F.lit(False)))
     firsts = df.groupBy(*keys).agg(first.alias("_first")).where(F.col("_first").isNotNull())
     firsts = _renamed_keys(firsts, keys, ["_first"])
-    cond = _on(df, firsts, keys) & (df[order_col] == firsts["_first"])
+    cond = _on(df, firsts, keys, nullable) & (df[order_col] == firsts["_first"])
     return (df.join(firsts, cond, "left")
             .withColumn(out, F.col("_first").isNotNull())
             .drop("_first", *[f"_k_{k}" for k in keys]))
@@ -60,18 +73,20 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
 
 def dropped_repeats(df: DataFrame, keys: list[str], order_col: str = "row_id",
                     first_col: str = "is_first", out: str = "kept_row_id",
-                    eligible: str | None = None) -> DataFrame:
+                    eligible: str | None = None, nullable: list[str] | None = None) -> DataFrame:
     """The eligible rows ``flag_first`` did not keep, each with the order value of the kept row."""
     ok = F.col(eligible) if eligible else F.lit(True)
     firsts = df.groupBy(*keys).agg(F.min(F.when(ok, F.col(order_col))).alias(out))
     firsts = _renamed_keys(firsts.where(F.col(out).isNotNull()), keys, [out])
     dups = df.where(ok & ~F.col(first_col))
-    return dups.join(firsts, _on(dups, firsts, keys), "inner").drop(*[f"_k_{k}" for k in keys])
+    return (dups.join(firsts, _on(dups, firsts, keys, nullable), "inner")
+            .drop(*[f"_k_{k}" for k in keys]))
 
 
 def running_count(df: DataFrame, keys: list[str], order_col: str, out: str,
                   block_width: int = 1 << 16) -> DataFrame:
-    """Number the rows of each key 1, 2, ... in ``order_col`` order (a unique long).
+    """Number the rows of each key 1, 2, ... in ``order_col`` order (a unique long). Keys
+    must not be null.
 
     Rows are grouped into blocks of ``block_width`` consecutive order values, so no task
     sorts more than ``block_width`` rows of one key; per-block counts become offsets through
@@ -86,7 +101,7 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, out: str,
             Window.partitionBy(*keys).orderBy("_blk")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     offsets = _renamed_keys(offsets, keys, [F.col("_blk").alias("_k_blk"), "_off"])
-    cond = _on(within, offsets, keys) & (within["_blk"] == offsets["_k_blk"])
+    cond = _on(within, offsets, keys, nullable=[]) & (within["_blk"] == offsets["_k_blk"])
     return (within.join(offsets, cond, "inner")
             .withColumn(out, (F.col("_off") + F.col("_pos")).cast("long"))
             .drop("_blk", "_pos", "_off", "_k_blk", *[f"_k_{k}" for k in keys]))

@@ -145,13 +145,19 @@ def update_manifest(manifest: DataFrame, study_id: int, action: str) -> DataFram
 
 
 def portfolio_metrics(studies: DataFrame, manifest: DataFrame, forecasts: DataFrame) -> DataFrame:
-    s = studies.agg(F.count(F.lit(1)).alias("n_studies"))
-    m = manifest.agg(F.count(F.lit(1)).alias("n_files"),
-                     F.coalesce(F.sum("record_count"), F.lit(0)).cast("long").alias("n_records"))
+    """Studies, uploaded files, records and prediction runs (distinct dates per study, summed).
+
+    Each source contributes columns to one union, and one aggregate adds them up: no join.
+    """
+    zero = F.lit(0).cast("long")
+    s = studies.select(F.lit(1).cast("long").alias("s"), zero.alias("f"), zero.alias("r"),
+                       zero.alias("n"))
+    m = manifest.select(zero.alias("s"), F.lit(1).cast("long").alias("f"),
+                        F.coalesce(F.col("record_count").cast("long"), zero).alias("r"),
+                        zero.alias("n"))
     runs = (forecasts.where(F.col("study_id").isNotNull())
             .groupBy("study_id").agg(F.count_distinct("prediction_date").alias("n"))
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_runs")))
-    # Three one-row aggregates side by side: a join on a constant key, never a Cartesian product
-    # of data.
-    return (s.withColumn("_k", F.lit(1)).join(m.withColumn("_k", F.lit(1)), "_k")
-            .join(runs.withColumn("_k", F.lit(1)), "_k").drop("_k"))
+            .select(zero.alias("s"), zero.alias("f"), zero.alias("r"), F.col("n").cast("long")))
+    u = s.unionByName(m).unionByName(runs)
+    return u.agg(*[F.coalesce(F.sum(c), zero).alias(name) for c, name in
+                   [("s", "n_studies"), ("f", "n_files"), ("r", "n_records"), ("n", "n_runs")]])

@@ -59,7 +59,8 @@ def _explode_issues(annotated: DataFrame, source: str) -> DataFrame:
 def annotate_subjects(bronze: DataFrame) -> DataFrame:
     b = spread(bronze).select("row_id", "study_id", "subject_id", "site_id", "sex", "dob", "arm",
                       "start_date", norm_code("subject_id").alias("_id"))
-    with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True)
+    with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True,
+                         nullable=[])
     a = with_id.select(
         "*",
         norm_code("site_id").alias("_site"),
@@ -210,7 +211,8 @@ def annotate_aes(bronze: DataFrame) -> DataFrame:
     ))
     # Null AE ids of one subject compare equal, so a subject's id-less AEs form one key:
     # use the skew-safe keep-first.
-    a = flag_first(a, ["study_id", "_id", "_ae_id"], skew_safe=True, eligible="_valid")
+    a = flag_first(a, ["study_id", "_id", "_ae_id"], skew_safe=True, eligible="_valid",
+                   nullable=["_ae_id"])
     no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
         "is_first", F.lit(False)).withColumn(
         "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
@@ -251,12 +253,15 @@ def quality_issues(subjects_annotated: DataFrame, labs_annotated: DataFrame,
 def duplicate_rows(subjects_annotated: DataFrame, labs_annotated: DataFrame,
                    aes_annotated: DataFrame) -> DataFrame:
     """Bronze rows dropped silently as repeats, each with the row id kept instead."""
-    def dups(a: DataFrame, keys: list[str], eligible: str, source: str) -> DataFrame:
-        return (dropped_repeats(a.where(F.col("_id").isNotNull()), keys, eligible=eligible)
+    def dups(a: DataFrame, keys: list[str], eligible: str, source: str,
+             nullable: list[str] | None = None) -> DataFrame:
+        return (dropped_repeats(a.where(F.col("_id").isNotNull()), keys, eligible=eligible,
+                                nullable=nullable or [])
                 .select(F.lit(source).alias("source_table"), "row_id", "study_id",
                         "kept_row_id"))
     subjects = subjects_annotated.withColumn("_has_id", F.col("_id").isNotNull())
     return (dups(subjects, ["study_id", "_id"], "_has_id", "subjects")
             .unionByName(dups(labs_annotated, ["study_id", "_id", "_visit", "_test", "_date"],
                               "_valid", "labs"))
-            .unionByName(dups(aes_annotated, ["study_id", "_id", "_ae_id"], "_valid", "aes")))
+            .unionByName(dups(aes_annotated, ["study_id", "_id", "_ae_id"], "_valid", "aes",
+                              nullable=["_ae_id"])))

@@ -44,17 +44,22 @@ def read_back_tables(spark: SparkSession, path: str, names: list[str]) -> DataFr
     return out
 
 
-def export_issues(issues: DataFrame, path: str) -> None:
-    """The issue log as one CSV file ordered by source and subject, with source labels.
+def export_issues(issues: DataFrame, path: str, single_file: bool = True) -> None:
+    """The issue log as CSV ordered by source and subject, with source labels.
 
-    The global sort is a range-partitioned shuffle; only the final write is single-file.
+    The global sort is a range-partitioned shuffle. With ``single_file`` the sorted parts are
+    concatenated in order by one writer task (one file, as a download needs); without it each
+    sorted range is written by its own task, and the part files in name order are the log in
+    order.
     """
     labelled = issues.select(
         "source_table",
         F.try_element_at(literal_map(rules.SOURCE_LABELS), F.col("source_table")).alias("source_label"),
         "row_id", "study_id", "subject_id", "column_name", "raw_value", "reason", "action")
-    (_as_text(labelled).orderBy("source_table", "subject_id").coalesce(1)
-     .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path))
+    ordered = _as_text(labelled).orderBy("source_table", "subject_id")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_back_issues(spark: SparkSession, path: str) -> DataFrame:
