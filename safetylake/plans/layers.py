@@ -102,7 +102,7 @@ class Layers:
 
     @cached_property
     def site_summary(self) -> DataFrame:
-        return self._small(gold.site_summary(self.gold_subjects, self.gold_labs, self.gold_aes))
+        return gold.site_summary(self.gold_subjects, self.gold_labs, self.gold_aes)
 
     @cached_property
     def site_predictions(self) -> DataFrame:
@@ -111,20 +111,31 @@ class Layers:
     # forecasting
     @cached_property
     def site_monthly_aes(self) -> DataFrame:
-        return self._small(forecast.site_monthly_aes(self.gold_aes, self.gold_subjects))
+        return forecast.site_monthly_aes(self.gold_aes, self.gold_subjects)
 
     @cached_property
     def forecast_site_aes(self) -> DataFrame:
         return forecast.forecast_site_aes(self.site_summary, self.site_monthly_aes)
 
+    # Feature scaling and clustering read the site summary in several branches: they use
+    # checkpointed copies of the per-site inputs so each is computed from bronze once.
+    @cached_property
+    def _shared_summary(self) -> DataFrame:
+        return self._small(self.site_summary)
+
+    @cached_property
+    def _shared_forecast(self) -> DataFrame:
+        return self._small(forecast.forecast_site_aes(self._shared_summary, self.site_monthly_aes))
+
     @cached_property
     def scale_site_features(self) -> DataFrame:
-        return forecast.scale_site_features(self.site_summary, self.forecast_site_aes)
+        return forecast.scale_site_features(self._shared_summary, self._shared_forecast)
 
     @cached_property
     def cluster_site_risk(self) -> DataFrame:
-        return forecast.cluster_site_risk(self.scale_site_features, self.site_summary,
-                                          self.site_predictions, self.forecast_site_aes)
+        return forecast.cluster_site_risk(
+            self.scale_site_features, self._shared_summary,
+            gold.site_predictions(self._shared_summary, self.as_of), self._shared_forecast)
 
     def table(self, name: str) -> DataFrame:
         """A derived table by name (silver_subjects, gold_labs, site_summary, ...)."""
