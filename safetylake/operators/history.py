@@ -161,3 +161,115 @@ def portfolio_metrics(studies: DataFrame, manifest: DataFrame, forecasts: DataFr
     u = s.unionByName(m).unionByName(runs)
     return u.agg(*[F.coalesce(F.sum(c), zero).alias(name) for c, name in
                    [("s", "n_studies"), ("f", "n_files"), ("r", "n_records"), ("n", "n_runs")]])
+
+
+# ------------------------------------------------------------------ DuckDB statements
+# The same results stated as DuckDB SQL over the stored tables as views (upload_files,
+# site_forecasts, studies); tests compare the jobs with them. Session defaults assumed:
+# default study id 1; the manifest update marks study 1 processed.
+
+# Stored predictions: rows with a study id, latest created_at (then highest id) per key.
+STORED_PREDICTIONS_CTE = """
+stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id, site_id, prediction_date
+                                 ORDER BY created_at DESC, forecast_id DESC) AS r
+    FROM site_forecasts WHERE study_id IS NOT NULL) WHERE r = 1)
+"""
+
+FILE_HISTORY_SQL = """
+SELECT study_id,
+       CAST(row_number() OVER (PARTITION BY study_id ORDER BY uploaded_at DESC, file_id DESC) AS INT)
+         AS position,
+       file_id, original_filename, file_type, record_count, processed
+FROM upload_files
+"""
+
+INGEST_SUMMARY_SQL = """
+SELECT study_id, file_type, count(*) AS n_files, coalesce(sum(record_count), 0) AS n_records,
+       count(*) FILTER (WHERE processed) AS n_processed,
+       count(*) FILTER (WHERE NOT processed) AS n_pending,
+       CAST(round_even(CAST(coalesce(sum(file_size), 0) AS DOUBLE) / 1048576.0, 2) AS DOUBLE)
+         AS size_mib
+FROM upload_files
+GROUP BY GROUPING SETS ((study_id, file_type), (study_id))
+"""
+
+INGEST_READINESS_SQL = """
+WITH grid AS (
+  SELECT s.study_id, e.entity FROM studies s,
+         (VALUES ('subjects'), ('labs'), ('aes')) AS e(entity)),
+counts AS (
+  SELECT study_id, file_type AS entity, count(*) AS n_files,
+         count(*) FILTER (WHERE processed) AS n_processed
+  FROM upload_files GROUP BY 1, 2)
+SELECT g.study_id, g.entity, coalesce(c.n_files, 0) AS n_files,
+       coalesce(c.n_processed, 0) AS n_processed,
+       bool_and(coalesce(c.n_processed, 0) >= 1) OVER (PARTITION BY g.study_id) AS ready
+FROM grid g LEFT JOIN counts c USING (study_id, entity)
+"""
+
+PORTFOLIO_METRICS_SQL = """
+SELECT (SELECT count(*) FROM studies) AS n_studies,
+       (SELECT count(*) FROM upload_files) AS n_files,
+       (SELECT coalesce(sum(record_count), 0) FROM upload_files) AS n_records,
+       (SELECT coalesce(sum(n), 0) FROM (
+          SELECT count(DISTINCT prediction_date) AS n FROM site_forecasts
+          WHERE study_id IS NOT NULL GROUP BY study_id)) AS n_runs
+"""
+
+CONFORM_PREDICTION_HISTORY_SQL = """
+SELECT forecast_id, coalesce(study_id, 1) AS study_id, site_id, prediction_date,
+       predicted_total_ae, predicted_total_serious_events, predicted_total_ae_signal_count,
+       predicted_new_subjects, predicted_avg_lab_ratio, predicted_risk_group, created_at
+FROM site_forecasts
+"""
+
+PREDICTED_AES_BY_DATE_SQL = f"""
+WITH {STORED_PREDICTIONS_CTE}
+SELECT study_id, prediction_date, sum(predicted_total_ae) AS total_predicted_ae,
+       count(*) AS n_sites
+FROM stored GROUP BY 1, 2
+"""
+
+LIST_PREDICTIONS_SQL = f"""
+WITH {STORED_PREDICTIONS_CTE}
+SELECT * FROM (
+  SELECT study_id,
+         CAST(row_number() OVER (PARTITION BY study_id ORDER BY site_id, prediction_date DESC)
+              AS INT) AS position,
+         site_id, prediction_date, predicted_total_ae, predicted_risk_group
+  FROM stored) WHERE position <= 20
+"""
+
+# Half-even rounding to one place of a mean, decided on the decimal text of the double
+# (as Spark's bround does).
+RISK_GROUP_SUMMARY_SQL = f"""
+WITH {STORED_PREDICTIONS_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id, site_id ORDER BY prediction_date DESC) AS r2
+    FROM stored) WHERE r2 = 1),
+grouped AS (
+  SELECT study_id,
+         CASE upper(predicted_risk_group) WHEN 'LOW' THEN 'Low' WHEN 'MEDIUM' THEN 'Medium'
+              WHEN 'HIGH' THEN 'High' END AS risk_group,
+         count(*) AS n_sites, avg(predicted_total_ae) AS m
+  FROM latest GROUP BY 1, 2),
+grid AS (
+  SELECT DISTINCT s.study_id, g.risk_group FROM stored s,
+         (VALUES ('Low'), ('Medium'), ('High')) AS g(risk_group))
+SELECT g.study_id, g.risk_group, coalesce(x.n_sites, 0) AS n_sites,
+       coalesce(CAST(CASE WHEN abs(CAST(CAST(x.m AS VARCHAR) AS DECIMAL(38, 20)) * 10) % 2 = 0.5
+                          THEN trunc(CAST(CAST(x.m AS VARCHAR) AS DECIMAL(38, 20)), 1)
+                          ELSE round(CAST(CAST(x.m AS VARCHAR) AS DECIMAL(38, 20)), 1) END
+                     AS DOUBLE), 0.0) AS mean_predicted_ae
+FROM grid g LEFT JOIN grouped x USING (study_id, risk_group)
+"""
+
+UPDATE_MANIFEST_SQL = """
+SELECT file_id, study_id, filename, original_filename, file_type, file_size, file_hash,
+       record_count, CASE WHEN study_id = 1 THEN true ELSE processed END AS processed,
+       bronze_loaded, uploaded_at
+FROM upload_files
+"""

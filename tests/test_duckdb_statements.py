@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference SQL on the stored sf0.01 tables."""
+"""Jobs compared with their DuckDB statements on the stored sf0.01 tables."""
 
 import datetime as dt
 import math
@@ -7,9 +7,23 @@ from collections import Counter
 import duckdb
 import pytest
 
-from safetylake import jobs, reference_sql
+from safetylake import jobs
+from safetylake.operators import history
+from safetylake.sources import landing
 
 TABLES = ["studies", "upload_files", "site_forecasts", "landing_files"]
+STATEMENTS = {
+    "file_history": history.FILE_HISTORY_SQL,
+    "ingest_summary": history.INGEST_SUMMARY_SQL,
+    "ingest_readiness": history.INGEST_READINESS_SQL,
+    "portfolio_metrics": history.PORTFOLIO_METRICS_SQL,
+    "conform_prediction_history": history.CONFORM_PREDICTION_HISTORY_SQL,
+    "predicted_aes_by_date": history.PREDICTED_AES_BY_DATE_SQL,
+    "list_predictions": history.LIST_PREDICTIONS_SQL,
+    "risk_group_summary": history.RISK_GROUP_SUMMARY_SQL,
+    "update_manifest": history.UPDATE_MANIFEST_SQL,
+    "new_landing_files": landing.NEW_LANDING_FILES_SQL,
+}
 
 
 def _norm(v):
@@ -31,13 +45,13 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_job_matches_reference_sql(spark, duck, data_dir, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_duckdb_statement(spark, duck, data_dir, name):
     spark.conf.set("spark.safetylake.defaultStudyId", "1")
     got_df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
     cols = got_df.columns
     got = Counter(tuple(_norm(v) for v in r) for r in got_df.collect())
-    rel = duck.sql(reference_sql.QUERIES[name])
+    rel = duck.sql(STATEMENTS[name])
     assert [c.lower() for c in rel.columns] == cols
     want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
     assert got == want
