@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cohort, history, ingest, metrics, payload
+from .operators import cohort, history, ingest, metrics, payload, silver
 from .plans import export, refresh, report, settings
 from .plans.layers import Layers
 from .plans.store import TableStore
@@ -77,6 +77,10 @@ def subject_activity(spark, folder):
         "study_id", "subject_hash_id", "site_id", "n_labs", "n_aes")
 
 
+def lab_unit_conversions(spark, folder):
+    return silver.lab_unit_conversions(layers(spark, folder).labs_annotated)
+
+
 def normalize_bronze_dates(spark, folder):
     t = _t(spark, folder)
     return payload.normalize_bronze_dates(t.subject_rows, t.lab_rows, t.ae_rows)

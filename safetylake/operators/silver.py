@@ -265,3 +265,21 @@ def duplicate_rows(subjects_annotated: DataFrame, labs_annotated: DataFrame,
                               "_valid", "labs"))
             .unionByName(dups(aes_annotated, ["study_id", "_id", "_ae_id"], "_valid", "aes",
                               nullable=["_ae_id"])))
+
+
+def lab_unit_conversions(labs_annotated: DataFrame) -> DataFrame:
+    """How each (study, test, given unit) was handled by unit standardization.
+
+    Counts the lab rows that reached the unit step (they have an id, a test and a usable
+    value): ``converted`` to the test's standard unit (including the standard unit itself),
+    ``kept`` because the test has no catalogue entry, or ``flagged`` as missing or unknown.
+    An audit of the unit catalogue: a frequent flagged unit is a candidate for a new rule.
+    """
+    reached = labs_annotated.where(F.col("_test").isNotNull() & F.col("_raw_value").isNotNull()
+                                   & (F.col("_raw_value") >= 0))
+    outcome = (F.when(F.col("_unit_unknown"), "flagged")
+               .when(F.col("_r_factor").isNotNull(), "converted").otherwise("kept"))
+    return (reached.groupBy("study_id", F.col("_test").alias("test_code"),
+                            F.col("_given_unit").alias("given_unit"),
+                            F.col("_units").alias("stored_unit"), outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -238,3 +238,15 @@ def test_kmeans_on_separated_sites(spark):
     assert {k: v for k, v in out.items()} == {
         **{f"L{i}": "Low" for i in range(4)}, **{f"M{i}": "Medium" for i in range(4)},
         **{f"H{i}": "High" for i in range(4)}}
+
+
+def test_lab_unit_conversions_audit(spark):
+    ly = layers(spark, subjects(spark, [subject(1, "P1")]), labs(spark, [
+        lab(10, "P1", units="U/L"), lab(11, "P1", units="µkat/L", date="2024-01-11"),
+        lab(12, "P1", units="mg/dL", date="2024-01-12"), lab(13, "P1", test="LDH", units="U/L"),
+        lab(14, "P1", value="-1"),
+    ]))
+    got = {(r.test_code, r.given_unit, r.outcome): r.n_rows
+           for r in silver.lab_unit_conversions(ly.labs_annotated).collect()}
+    assert got == {("ALT", "U/L", "converted"): 1, ("ALT", "µkat/L", "converted"): 1,
+                   ("ALT", "mg/dL", "flagged"): 1, ("LDH", "U/L", "kept"): 1}
