@@ -356,3 +356,147 @@ def issue_summary(issues: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_issues"),
         F.grouping(STUDY).alias("_gs"), F.grouping("source_table").alias("_gt"))
     return agg.where((F.col("_gs") == 0) & (F.col("_gt") == 0)).drop("_gs", "_gt")
+
+
+# ------------------------------------------------------------------ DuckDB statements
+# The subject metrics stated as DuckDB SQL over the stored tables as views (subject_rows,
+# studies): the cleaning rules for subjects written out in SQL, then each metric. Tests
+# compare the jobs with them.
+
+_WS_CLASS = (r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+             r"\x{202f}\x{205f}\x{3000}]")
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g')"
+
+
+def _sql_code(x: str) -> str:
+    return f"nullif(upper(regexp_replace({x}, '{_WS_CLASS}+', '', 'g')), '')"
+
+
+def _sql_in(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def _sql_date(x: str) -> str:
+    from ..functions.dates import layout_shapes
+    fmt = {"yyyy": "%Y", "MMMM": "%B", "MMM": "%b", "MM": "%m", "dd": "%d", "M": "%m", "d": "%d",
+           "HH": "%H", "mm": "%M", "ss": "%S"}
+    s = _sql_strip(x)
+    shape = (f"translate({s}, '0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ', "
+             f"'{'9' * 10 + 'a' * 52}')")
+    tries = []
+    for layout in rules.DATE_LAYOUTS:
+        out, i = "", 0
+        while i < len(layout):
+            for tok in ("yyyy", "MMMM", "MMM", "MM", "dd", "HH", "mm", "ss", "M", "d"):
+                if layout.startswith(tok, i):
+                    out += fmt[tok]
+                    i += len(tok)
+                    break
+            else:
+                out += layout[i]
+                i += 1
+        tries.append(f"CASE WHEN {shape} IN ({_sql_in(layout_shapes(layout))}) "
+                     f"THEN CAST(try_strptime({s}, '{out}') AS DATE) END")
+    blank = _sql_in(rules.BLANK_DATE_TOKENS)
+    return (f"CASE WHEN {x} IS NULL OR lower({s}) IN ({blank}) THEN NULL "
+            f"ELSE coalesce({', '.join(tries)}) END")
+
+
+def _sql_recode(x: str, codes: dict[str, str]) -> str:
+    u = f"upper({_sql_strip(x)})"
+    whens = " ".join(f"WHEN {u} IN ({_sql_in([k for k, v in codes.items() if v == t])}) THEN '{t}'"
+                     for t in dict.fromkeys(codes.values()))
+    return f"CASE {whens} END"
+
+
+def _sql_arm(x: str) -> str:
+    u = f"upper({_sql_strip(x)})"
+    whens = " ".join(
+        f"WHEN {' OR '.join(f'contains({u}, {_sql_in([n])})' for n in needles)} THEN '{target}'"
+        for target, needles in rules.ARM_RULES)
+    return f"CASE {whens} ELSE nullif({u}, '') END"
+
+
+GOLD_SUBJECTS_CTE = f"""
+b AS (SELECT *, {_sql_code('subject_id')} AS id FROM subject_rows),
+first_rows AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY study_id, id ORDER BY row_id) AS rn
+                 FROM b WHERE id IS NOT NULL) WHERE rn = 1),
+cleaned AS (
+  SELECT study_id, id, {_sql_code('site_id')} AS site_id, {_sql_recode('sex', rules.SEX_CODES)} AS sex,
+         {_sql_date('dob')} AS dob, {_sql_arm('arm')} AS arm, {_sql_date('start_date')} AS start_date
+  FROM first_rows),
+gold_subjects AS (
+  SELECT study_id, id, site_id, sex, arm, start_date,
+         CAST(floor(date_diff('day', dob, start_date) / 365.0) AS INT) AS age_at_start
+  FROM cleaned
+  WHERE site_id IS NOT NULL AND sex IS NOT NULL AND dob IS NOT NULL AND arm IS NOT NULL
+    AND start_date IS NOT NULL)
+"""
+
+# Half-even rounding to one place, decided on the decimal text of the double (as bround does).
+_HALF_EVEN_1 = ("CAST(CASE WHEN abs(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)) * 10) % 2 = 0.5 "
+                "THEN trunc(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), 1) "
+                "ELSE round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), 1) END AS DOUBLE)")
+
+ENROLLMENT_BY_SITE_SQL = f"""WITH {GOLD_SUBJECTS_CTE}
+SELECT study_id, coalesce(site_id, 'Unknown') AS site_label, count(*) AS n_subjects
+FROM gold_subjects GROUP BY 1, 2"""
+
+SEX_DISTRIBUTION_SQL = f"""WITH {GOLD_SUBJECTS_CTE}
+SELECT study_id, coalesce(sex, 'Unknown') AS sex_label, count(*) AS n_subjects
+FROM gold_subjects GROUP BY 1, 2"""
+
+ARM_DISTRIBUTION_SQL = f"""WITH {GOLD_SUBJECTS_CTE}
+SELECT study_id, coalesce(arm, 'Unknown') AS arm_label, count(*) AS n_subjects
+FROM gold_subjects GROUP BY 1, 2"""
+
+TOP_SITES_SQL = f"""WITH {GOLD_SUBJECTS_CTE},
+counts AS (SELECT study_id, site_id, count(*) AS n_subjects FROM gold_subjects GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT study_id, CAST(row_number() OVER (PARTITION BY study_id
+                                           ORDER BY n_subjects DESC, site_id) AS INT) AS rank,
+         site_id, n_subjects FROM counts) WHERE rank <= 10"""
+
+STUDY_OVERVIEW_SQL = f"""WITH {GOLD_SUBJECTS_CTE},
+agg AS (SELECT study_id, count(*) AS n_subjects, count(DISTINCT site_id) AS n_sites,
+               list_sort(list_distinct(list(arm))) AS arms, min(start_date) AS first_enrolment,
+               max(start_date) AS last_enrolment FROM gold_subjects GROUP BY 1)
+SELECT s.study_id, 'STUDY-' || lpad(CAST(s.study_id AS VARCHAR), 4, '0') AS study_label,
+       coalesce(a.n_subjects, 0) AS n_subjects, coalesce(a.n_sites, 0) AS n_sites,
+       coalesce(a.arms, CAST([] AS VARCHAR[])) AS arms, a.first_enrolment, a.last_enrolment
+FROM studies s LEFT JOIN agg a USING (study_id)"""
+
+DEMOGRAPHICS_SQL = f"""WITH {GOLD_SUBJECTS_CTE},
+agg AS (SELECT study_id, count(*) FILTER (WHERE sex = 'MALE') AS n_male,
+               count(*) FILTER (WHERE sex = 'FEMALE') AS n_female, avg(age_at_start) AS m,
+               min(age_at_start) AS min_age, max(age_at_start) AS max_age
+        FROM gold_subjects GROUP BY 1)
+SELECT s.study_id, coalesce(n_male, 0) AS n_male, coalesce(n_female, 0) AS n_female,
+       coalesce({_HALF_EVEN_1.format(x='m')}, 0.0) AS mean_age,
+       coalesce(min_age, 0) AS min_age, coalesce(max_age, 0) AS max_age
+FROM studies s LEFT JOIN agg a USING (study_id)"""
+
+AGE_HISTOGRAM_SQL = f"""WITH {GOLD_SUBJECTS_CTE},
+ages AS (SELECT study_id, age_at_start AS age FROM gold_subjects WHERE age_at_start IS NOT NULL),
+rng AS (SELECT study_id, min(age) AS lo, max(age) AS hi FROM ages GROUP BY 1),
+grid AS (
+  SELECT r.study_id, CAST(g.bin AS INT) AS bin, r.lo, r.hi
+  FROM rng r, LATERAL (SELECT unnest(generate_series(1, CASE WHEN r.lo = r.hi THEN 1 ELSE 15 END))
+                       AS bin) g),
+counts AS (
+  SELECT a.study_id,
+         CASE WHEN r.lo = r.hi THEN 1
+              ELSE least(15, CAST(floor(CAST((a.age - r.lo) * 15 AS DOUBLE) / (r.hi - r.lo)) AS INT) + 1)
+         END AS bin, count(*) AS n
+  FROM ages a JOIN rng r USING (study_id) GROUP BY 1, 2)
+SELECT g.study_id, g.bin,
+       CASE WHEN g.lo = g.hi THEN CAST(g.lo AS DOUBLE)
+            ELSE g.lo + (g.bin - 1) * (CAST(g.hi - g.lo AS DOUBLE) / 15) END AS bin_low,
+       CASE WHEN g.lo = g.hi THEN CAST(g.lo AS DOUBLE)
+            ELSE g.lo + g.bin * (CAST(g.hi - g.lo AS DOUBLE) / 15) END AS bin_high,
+       coalesce(c.n, 0) AS n_subjects
+FROM grid g LEFT JOIN counts c USING (study_id, bin)"""

@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from safetylake import jobs
-from safetylake.operators import history
+from safetylake.operators import history, metrics
 from safetylake.sources import landing
 
-TABLES = ["studies", "upload_files", "site_forecasts", "landing_files"]
+TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows"]
 STATEMENTS = {
     "file_history": history.FILE_HISTORY_SQL,
     "ingest_summary": history.INGEST_SUMMARY_SQL,
@@ -23,6 +23,13 @@ STATEMENTS = {
     "risk_group_summary": history.RISK_GROUP_SUMMARY_SQL,
     "update_manifest": history.UPDATE_MANIFEST_SQL,
     "new_landing_files": landing.NEW_LANDING_FILES_SQL,
+    "enrollment_by_site": metrics.ENROLLMENT_BY_SITE_SQL,
+    "sex_distribution": metrics.SEX_DISTRIBUTION_SQL,
+    "arm_distribution": metrics.ARM_DISTRIBUTION_SQL,
+    "top_sites": metrics.TOP_SITES_SQL,
+    "study_overview": metrics.STUDY_OVERVIEW_SQL,
+    "demographics": metrics.DEMOGRAPHICS_SQL,
+    "age_histogram": metrics.AGE_HISTOGRAM_SQL,
 }
 
 
