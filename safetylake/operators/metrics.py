@@ -500,3 +500,88 @@ SELECT g.study_id, g.bin,
             ELSE g.lo + g.bin * (CAST(g.hi - g.lo AS DOUBLE) / 15) END AS bin_high,
        coalesce(c.n, 0) AS n_subjects
 FROM grid g LEFT JOIN counts c USING (study_id, bin)"""
+
+
+def _sql_recode_keep(x: str, codes: dict[str, str]) -> str:
+    return f"coalesce({_sql_recode(x, codes)}, nullif(upper({_sql_strip(x)}), ''))"
+
+
+GOLD_AES_CTE = f"""
+ab AS (SELECT *, {_sql_code('subject_id')} AS id FROM ae_rows),
+ae_cleaned AS (
+  SELECT row_id, study_id, id, nullif({_sql_strip('ae_id')}, '') AS ae_id,
+         {_sql_code('pt_code')} AS pt_code, nullif(upper({_sql_strip('pt_name')}), '') AS pt_name,
+         {_sql_recode_keep('severity', rules.SEVERITY_CODES)} AS severity,
+         {_sql_recode_keep('related', rules.RELATED_CODES)} AS related,
+         {_sql_recode('serious', rules.SERIOUS_CODES)} AS serious_flag,
+         {_sql_date('ae_start_date')} AS ae_start_date
+  FROM ab WHERE id IS NOT NULL),
+gold_aes AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY study_id, id, ae_id ORDER BY row_id) AS rn
+    FROM ae_cleaned
+    WHERE (pt_code IS NOT NULL OR pt_name IS NOT NULL) AND ae_start_date IS NOT NULL)
+  WHERE rn = 1)
+"""
+
+AES_BY_SEVERITY_SQL = f"""WITH {GOLD_AES_CTE}
+SELECT study_id, coalesce(severity, 'Unknown') AS severity_label, count(*) AS n_aes
+FROM gold_aes GROUP BY 1, 2"""
+
+AE_TIMELINE_SQL = f"""WITH {GOLD_AES_CTE}
+SELECT study_id, strftime(ae_start_date, '%Y-%m') AS month, count(*) AS n_aes
+FROM gold_aes GROUP BY 1, 2"""
+
+SERIOUS_SPLIT_SQL = f"""WITH {GOLD_AES_CTE}
+SELECT study_id, CASE WHEN serious_flag = 'Y' THEN 'Serious' ELSE 'Non-Serious' END AS category,
+       count(*) AS n_aes
+FROM gold_aes GROUP BY 1, 2"""
+
+_TERM_COUNTS = """terms AS (
+  SELECT study_id, coalesce(pt_name, pt_code, 'Unknown') AS term, count(*) AS n_aes
+  FROM gold_aes GROUP BY 1, 2),
+ranked AS (
+  SELECT study_id, CAST(row_number() OVER (PARTITION BY study_id ORDER BY n_aes DESC, term)
+                        AS INT) AS rank, term, n_aes FROM terms)"""
+
+TOP_AE_TERMS_SQL = f"""WITH {GOLD_AES_CTE}, {_TERM_COUNTS}
+SELECT * FROM ranked WHERE rank <= 15"""
+
+RECENT_AE_TREND_SQL = f"""WITH {GOLD_AES_CTE},
+months AS (SELECT study_id, strftime(ae_start_date, '%Y-%m') AS month, count(*) AS n_aes
+           FROM gold_aes GROUP BY 1, 2),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY month DESC)
+                                    AS r FROM months) WHERE r <= 12)
+SELECT study_id, month, n_aes,
+       CAST(row_number() OVER (PARTITION BY study_id ORDER BY month) AS INT) AS seq
+FROM latest"""
+
+AE_SUMMARY_SQL = f"""WITH {GOLD_AES_CTE}, {_TERM_COUNTS},
+agg AS (SELECT study_id, count(*) AS n_aes, count(*) FILTER (WHERE serious_flag = 'Y') AS n_serious,
+               count(*) FILTER (WHERE related = 'Y') AS n_related,
+               count(*) FILTER (WHERE severity = 'MODERATE') AS n_moderate,
+               count(*) FILTER (WHERE severity = 'SEVERE') AS n_severe
+        FROM gold_aes GROUP BY 1)
+SELECT s.study_id, coalesce(a.n_aes, 0) AS n_aes, coalesce(a.n_serious, 0) AS n_serious,
+       coalesce(a.n_aes, 0) - coalesce(a.n_serious, 0) AS n_non_serious,
+       coalesce(a.n_related, 0) AS n_related, coalesce(a.n_moderate, 0) AS n_moderate,
+       coalesce(a.n_severe, 0) AS n_severe, coalesce(t.term, 'N/A') AS top_term
+FROM studies s LEFT JOIN agg a USING (study_id)
+LEFT JOIN (SELECT study_id, term FROM ranked WHERE rank = 1) t USING (study_id)"""
+
+AES_BY_SITE_SQL = f"""WITH {GOLD_SUBJECTS_CTE}, {GOLD_AES_CTE}
+SELECT s.study_id, s.site_id, count(*) AS n_aes
+FROM gold_aes a JOIN gold_subjects s ON a.study_id = s.study_id AND a.id = s.id
+GROUP BY 1, 2"""
+
+SERIOUS_AE_SHARE_SQL = f"""WITH {GOLD_SUBJECTS_CTE}, {GOLD_AES_CTE},
+sites AS (SELECT study_id, count(DISTINCT site_id) AS n_sites FROM gold_subjects GROUP BY 1),
+aes AS (SELECT study_id, count(*) AS n_aes, count(*) FILTER (WHERE serious_flag = 'Y') AS n_serious
+        FROM gold_aes GROUP BY 1),
+pct AS (SELECT study_id, CAST(100.0 AS DOUBLE) - CAST(100.0 AS DOUBLE) * n_serious / n_aes AS p
+        FROM aes)
+SELECT st.study_id, coalesce(sites.n_sites, 0) AS n_sites, coalesce(aes.n_serious, 0) AS n_serious,
+       CASE WHEN coalesce(aes.n_aes, 0) > 0 THEN {_HALF_EVEN_1.format(x='pct.p')} ELSE 100.0 END
+         AS non_serious_pct
+FROM studies st LEFT JOIN sites USING (study_id) LEFT JOIN aes USING (study_id)
+LEFT JOIN pct USING (study_id)"""

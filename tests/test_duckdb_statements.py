@@ -11,7 +11,7 @@ from safetylake import jobs
 from safetylake.operators import history, metrics
 from safetylake.sources import landing
 
-TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows"]
+TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows", "ae_rows"]
 STATEMENTS = {
     "file_history": history.FILE_HISTORY_SQL,
     "ingest_summary": history.INGEST_SUMMARY_SQL,
@@ -30,6 +30,14 @@ STATEMENTS = {
     "study_overview": metrics.STUDY_OVERVIEW_SQL,
     "demographics": metrics.DEMOGRAPHICS_SQL,
     "age_histogram": metrics.AGE_HISTOGRAM_SQL,
+    "aes_by_severity": metrics.AES_BY_SEVERITY_SQL,
+    "ae_timeline": metrics.AE_TIMELINE_SQL,
+    "serious_split": metrics.SERIOUS_SPLIT_SQL,
+    "top_ae_terms": metrics.TOP_AE_TERMS_SQL,
+    "recent_ae_trend": metrics.RECENT_AE_TREND_SQL,
+    "ae_summary": metrics.AE_SUMMARY_SQL,
+    "aes_by_site": metrics.AES_BY_SITE_SQL,
+    "serious_ae_share": metrics.SERIOUS_AE_SHARE_SQL,
 }
 
 
