@@ -585,3 +585,217 @@ SELECT st.study_id, coalesce(sites.n_sites, 0) AS n_sites, coalesce(aes.n_seriou
          AS non_serious_pct
 FROM studies st LEFT JOIN sites USING (study_id) LEFT JOIN aes USING (study_id)
 LEFT JOIN pct USING (study_id)"""
+
+
+def _sql_number(x: str) -> str:
+    s = f"regexp_replace({_sql_strip(x)}, '^[<>~]', '')"
+    v = (f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+         f"THEN TRY_CAST({s} AS DOUBLE) END")
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _sql_round(x: str, places: int, half_even: bool) -> str:
+    """Round the decimal text of a double, half-even or half away from zero."""
+    d = f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20))"
+    if half_even:
+        scale = 10 ** places
+        return (f"CAST(CASE WHEN abs({d} * {scale}) % 2 = 0.5 THEN trunc({d}, {places}) "
+                f"ELSE round({d}, {places}) END AS DOUBLE)")
+    return f"CAST(round({d}, {places}) AS DOUBLE)"
+
+
+def _unit_values() -> str:
+    rows = [f"('{t}', '{k}', {float(f)}, {str(op == 'divide').lower()}, '{rules.STANDARD_UNITS[t]}')"
+            for t, units in rules.UNIT_CONVERSIONS.items() for k, (f, op) in units.items()]
+    return ", ".join(rows)
+
+
+GOLD_LABS_CTE = f"""
+lb AS (SELECT *, {_sql_code('subject_id')} AS id,
+              visitno IS NULL OR lower({_sql_strip('visitno')}) IN ({_sql_in(rules.BLANK_VISIT_TOKENS)})
+                AS blank_visit
+       FROM lab_rows),
+lv AS (
+  SELECT *, CASE WHEN blank_visit THEN CAST(sum(CASE WHEN blank_visit THEN 1 ELSE 0 END) OVER (
+                   PARTITION BY study_id, id ORDER BY row_id ROWS UNBOUNDED PRECEDING) AS VARCHAR)
+                 ELSE {_sql_strip('visitno')} END AS visit_no,
+         {_sql_code('testcode')} AS test_code, {_sql_number('resultvalue')} AS raw_value,
+         {_sql_number('reflow')} AS raw_low, {_sql_number('refhigh')} AS raw_high,
+         translate(upper({_sql_strip('units')}), 'Μμ', 'µµ') AS unit_key,
+         coalesce({_sql_strip('units')}, '') AS given_unit, {_sql_date('resultdate')} AS result_date
+  FROM lb WHERE id IS NOT NULL),
+unit_rules(r_test, r_unit, r_factor, r_divide, r_std) AS (VALUES {_unit_values()}),
+lc AS (
+  SELECT lv.*, r.*, coalesce(unit_key, '') <> '' AND r.r_factor IS NOT NULL AS convert,
+         coalesce(unit_key, '') = '' OR (test_code IN ({_sql_in(rules.STANDARD_UNITS)})
+                                         AND r.r_factor IS NULL) AS unit_unknown
+  FROM lv LEFT JOIN unit_rules r ON lv.test_code = r.r_test AND lv.unit_key = r.r_unit),
+lconv AS (
+  SELECT *,
+    {_sql_round("CASE WHEN convert THEN (CASE WHEN r_divide THEN raw_value / r_factor ELSE raw_value * r_factor END) ELSE raw_value END", 4, True)} AS result_value,
+    {_sql_round("CASE WHEN convert THEN (CASE WHEN r_divide THEN raw_low / r_factor ELSE raw_low * r_factor END) ELSE raw_low END", 4, True)} AS ref_low,
+    {_sql_round("CASE WHEN convert THEN (CASE WHEN r_divide THEN raw_high / r_factor ELSE raw_high * r_factor END) ELSE raw_high END", 4, True)} AS ref_high
+  FROM lc
+  WHERE test_code IS NOT NULL AND raw_value IS NOT NULL AND raw_value >= 0 AND result_date IS NOT NULL),
+silver_labs AS (
+  SELECT *, CASE WHEN ref_low IS NOT NULL AND result_value < ref_low THEN 'LOW'
+                 WHEN ref_high IS NOT NULL AND result_value > ref_high THEN 'HIGH'
+                 ELSE 'NORMAL' END AS result_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY study_id, id, visit_no, test_code, result_date
+                                     ORDER BY row_id) AS rn FROM lconv) WHERE rn = 1),
+gold_labs AS (
+  SELECT l.study_id, l.id, l.visit_no, l.test_code, l.result_value, l.ref_high, l.result_status,
+         l.result_date,
+         CASE WHEN l.ref_high > 0 THEN {_sql_round('l.result_value / l.ref_high', 4, False)} END AS uln_ratio,
+         coalesce(l.test_code = 'ALT' AND l.ref_high > 0 AND l.result_value / l.ref_high > 3, false)
+           AS alt_3x_uln_flag,
+         CASE WHEN coalesce(l.test_code = 'ALT' AND l.ref_high > 0
+                            AND l.result_value / l.ref_high > 3, false) THEN 'ALT_CRITICAL'
+              WHEN l.result_status = 'HIGH' THEN 'LAB_HIGH' ELSE 'NORMAL' END AS safety_signal
+  FROM silver_labs l)
+"""
+
+_ALL_GOLD = f"WITH {GOLD_SUBJECTS_CTE}, {GOLD_AES_CTE}, {GOLD_LABS_CTE}"
+
+LAB_SIGNALS_BY_TEST_SQL = f"""{_ALL_GOLD}
+SELECT study_id, test_code, count(*) AS n_labs,
+       count(*) FILTER (WHERE safety_signal <> 'NORMAL') AS n_signals
+FROM gold_labs GROUP BY 1, 2"""
+
+LAB_SIGNALS_BY_SITE_SQL = f"""{_ALL_GOLD}
+SELECT s.study_id, s.site_id, count(*) AS n_labs,
+       count(*) FILTER (WHERE l.safety_signal <> 'NORMAL') AS n_signals
+FROM gold_labs l JOIN gold_subjects s ON l.study_id = s.study_id AND l.id = s.id GROUP BY 1, 2"""
+
+TOP_LAB_TESTS_SQL = f"""{_ALL_GOLD},
+counts AS (SELECT study_id, test_code, count(*) AS n_labs FROM gold_labs GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT study_id, CAST(row_number() OVER (PARTITION BY study_id ORDER BY n_labs DESC, test_code)
+                        AS INT) AS rank, test_code, n_labs FROM counts) WHERE rank <= 10"""
+
+LAB_SUMMARY_SQL = f"""{_ALL_GOLD},
+agg AS (SELECT study_id, count(*) AS n_labs, count(*) FILTER (WHERE result_status = 'NORMAL') AS n_normal,
+               count(*) FILTER (WHERE result_status IN ('HIGH', 'LOW')) AS n_abnormal,
+               count(*) FILTER (WHERE coalesce(safety_signal, '') <> '') AS n_with_signal,
+               count(*) FILTER (WHERE safety_signal <> 'NORMAL') AS n_signals,
+               count(*) FILTER (WHERE test_code = 'ALT') AS n_alt,
+               count(*) FILTER (WHERE test_code = 'AST') AS n_ast
+        FROM gold_labs GROUP BY 1)
+SELECT s.study_id, coalesce(n_labs, 0) AS n_labs, coalesce(n_normal, 0) AS n_normal,
+       coalesce(n_abnormal, 0) AS n_abnormal, coalesce(n_with_signal, 0) AS n_with_signal,
+       coalesce(n_signals, 0) AS n_signals, coalesce(n_alt, 0) AS n_alt, coalesce(n_ast, 0) AS n_ast
+FROM studies s LEFT JOIN agg USING (study_id)"""
+
+_LIVER = """liver AS (
+  SELECT study_id, id,
+         count(*) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) AS alt_rows,
+         count(*) FILTER (WHERE test_code = 'AST' AND uln_ratio >= 3) AS ast_rows,
+         count(*) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) AS tbili_rows
+  FROM gold_labs GROUP BY 1, 2)"""
+
+LIVER_FLAG_ROWS_SQL = f"""{_ALL_GOLD}, {_LIVER},
+agg AS (SELECT study_id, sum(alt_rows) AS alt_rows, sum(ast_rows) AS ast_rows,
+               sum(tbili_rows) AS tbili_rows,
+               sum(CASE WHEN tbili_rows > 0 THEN alt_rows ELSE 0 END) AS hys_law_rows
+        FROM liver GROUP BY 1)
+SELECT s.study_id, CAST(coalesce(alt_rows, 0) AS BIGINT) AS alt_rows,
+       CAST(coalesce(ast_rows, 0) AS BIGINT) AS ast_rows,
+       CAST(coalesce(tbili_rows, 0) AS BIGINT) AS tbili_rows,
+       CAST(coalesce(hys_law_rows, 0) AS BIGINT) AS hys_law_rows
+FROM studies s LEFT JOIN agg USING (study_id)"""
+
+_LIVER_SUBJECTS = f"""{_LIVER},
+ls AS (SELECT s.study_id,
+              coalesce(count(*) FILTER (WHERE alt_rows > 0), 0) AS alt_subjects,
+              coalesce(count(*) FILTER (WHERE ast_rows > 0), 0) AS ast_subjects,
+              coalesce(count(*) FILTER (WHERE tbili_rows > 0), 0) AS tbili_subjects,
+              coalesce(count(*) FILTER (WHERE alt_rows > 0 AND tbili_rows > 0), 0) AS hys_law_subjects
+       FROM studies s LEFT JOIN liver l USING (study_id) GROUP BY 1)"""
+
+LIVER_FLAG_SUBJECTS_SQL = f"""{_ALL_GOLD}, {_LIVER_SUBJECTS}
+SELECT study_id, alt_subjects, ast_subjects, tbili_subjects, hys_law_subjects,
+       alt_subjects + ast_subjects + tbili_subjects + hys_law_subjects AS total_alerts
+FROM ls"""
+
+_EXACT_MEAN_2 = ("CAST(floor((sum(CAST(round(result_value * 10000) AS HUGEINT)) * 200 + count(*) * 10000)"
+                 " / (count(*) * 20000)) AS DOUBLE) / 100")
+
+LAB_MEAN_BY_VISIT_SQL = f"""{_ALL_GOLD}
+SELECT study_id, visit_no, count(*) AS n_labs, {_EXACT_MEAN_2} AS mean_value
+FROM gold_labs WHERE test_code = 'ALT' GROUP BY 1, 2"""
+
+LAB_MEAN_BY_MONTH_SQL = f"""{_ALL_GOLD}
+SELECT study_id, strftime(result_date, '%Y-%m') AS month, count(*) AS n_labs,
+       {_EXACT_MEAN_2} AS mean_value
+FROM gold_labs WHERE test_code = 'ALT' GROUP BY 1, 2"""
+
+_TOTALS = """totals AS (
+  SELECT st.study_id,
+         (SELECT count(*) FROM gold_subjects g WHERE g.study_id = st.study_id) AS n_subjects,
+         (SELECT count(*) FROM gold_labs g WHERE g.study_id = st.study_id) AS n_labs,
+         (SELECT count(*) FROM gold_labs g WHERE g.study_id = st.study_id AND alt_3x_uln_flag)
+           AS n_alt_flagged,
+         (SELECT count(*) FROM gold_aes g WHERE g.study_id = st.study_id) AS n_aes,
+         (SELECT count(*) FROM gold_aes g WHERE g.study_id = st.study_id AND serious_flag = 'Y')
+           AS n_serious_aes
+  FROM studies st)"""
+
+COHORT_OVERVIEW_SQL = f"""{_ALL_GOLD}, {_TOTALS}
+SELECT study_id, n_subjects, n_labs, n_aes, n_serious_aes FROM totals"""
+
+HEADLINE_METRICS_SQL = f"""{_ALL_GOLD}, {_TOTALS}
+SELECT study_id, n_subjects, n_aes, n_serious_aes,
+       CASE WHEN n_labs > 0
+            THEN {_sql_round('CAST(100.0 AS DOUBLE) * n_alt_flagged / n_labs', 1, True)}
+            ELSE 0.0 END AS alt_flag_pct
+FROM totals"""
+
+_ACTIVITY = """activity AS (
+  SELECT s.study_id, s.id, s.site_id,
+         (SELECT count(*) FROM gold_labs l WHERE l.study_id = s.study_id AND l.id = s.id) AS n_labs,
+         (SELECT count(*) FROM gold_labs l WHERE l.study_id = s.study_id AND l.id = s.id
+                                             AND l.safety_signal <> 'NORMAL') AS n_lab_signals,
+         (SELECT count(*) FROM gold_aes a WHERE a.study_id = s.study_id AND a.id = s.id) AS n_aes,
+         (SELECT count(*) FROM gold_aes a WHERE a.study_id = s.study_id AND a.id = s.id
+                                            AND a.serious_flag = 'Y') AS n_serious,
+         (SELECT count(*) FROM gold_aes a WHERE a.study_id = s.study_id AND a.id = s.id
+                                            AND (a.serious_flag = 'Y' OR a.severity = 'SEVERE'))
+           AS n_ae_signals
+  FROM gold_subjects s)"""
+
+SITE_SUMMARY_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SELECT study_id, site_id, count(*) AS total_subjects, sum(n_labs) AS total_lab_tests,
+       sum(n_aes) AS total_adverse_events, sum(n_serious) AS total_serious_events,
+       sum(n_ae_signals) AS total_ae_signal_count
+FROM activity GROUP BY 1, 2"""
+
+SITE_SAFETY_REPORT_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SELECT study_id, site_id, count(*) AS n_subjects, sum(n_aes) AS n_aes, sum(n_serious) AS n_serious,
+       sum(n_labs) AS n_labs_with_signal, sum(n_lab_signals) AS n_signals
+FROM activity GROUP BY 1, 2"""
+
+FILTER_VALUES_SQL = f"""{_ALL_GOLD}
+SELECT DISTINCT * FROM (
+  SELECT study_id, 'site_id' AS field, site_id AS value FROM gold_subjects
+  UNION ALL SELECT study_id, 'arm', arm FROM gold_subjects
+  UNION ALL SELECT study_id, 'test_code', test_code FROM gold_labs
+  UNION ALL SELECT study_id, 'severity', severity FROM gold_aes) WHERE value IS NOT NULL"""
+
+STUDY_RISK_SQL = f"""{_ALL_GOLD}, {_LIVER_SUBJECTS},
+r AS (SELECT st.study_id, ls.alt_subjects, ls.ast_subjects, ls.hys_law_subjects,
+             CASE WHEN n.n > 0 THEN CAST(100.0 AS DOUBLE) * coalesce(a.n_serious, 0) / n.n
+                  ELSE 0.0 END AS serious_rate
+      FROM studies st JOIN ls USING (study_id)
+      LEFT JOIN (SELECT study_id, count(*) FILTER (WHERE serious_flag = 'Y') AS n_serious
+                 FROM gold_aes GROUP BY 1) a USING (study_id)
+      LEFT JOIN (SELECT study_id, count(*) AS n FROM gold_subjects GROUP BY 1) n USING (study_id)),
+risk_levels AS (
+  SELECT *, CASE WHEN alt_subjects > 5 OR hys_law_subjects > 0 OR serious_rate > 10 THEN 'HIGH'
+                 WHEN alt_subjects > 0 OR ast_subjects > 0 OR serious_rate > 5 THEN 'MODERATE'
+                 ELSE 'LOW' END AS risk_level FROM r)
+SELECT study_id, serious_rate, risk_level,
+       CASE risk_level WHEN 'HIGH' THEN 'High Risk' WHEN 'MODERATE' THEN 'Moderate Risk'
+                       ELSE 'Safe' END AS risk_label,
+       CASE WHEN alt_subjects > 0 OR ast_subjects > 0 THEN 'Observed' ELSE 'Not Observed' END
+         AS liver_toxicity
+FROM risk_levels"""

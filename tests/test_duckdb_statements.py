@@ -11,7 +11,7 @@ from safetylake import jobs
 from safetylake.operators import history, metrics
 from safetylake.sources import landing
 
-TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows", "ae_rows"]
+TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows", "ae_rows", "lab_rows"]
 STATEMENTS = {
     "file_history": history.FILE_HISTORY_SQL,
     "ingest_summary": history.INGEST_SUMMARY_SQL,
@@ -38,6 +38,20 @@ STATEMENTS = {
     "ae_summary": metrics.AE_SUMMARY_SQL,
     "aes_by_site": metrics.AES_BY_SITE_SQL,
     "serious_ae_share": metrics.SERIOUS_AE_SHARE_SQL,
+    "lab_signals_by_test": metrics.LAB_SIGNALS_BY_TEST_SQL,
+    "lab_signals_by_site": metrics.LAB_SIGNALS_BY_SITE_SQL,
+    "top_lab_tests": metrics.TOP_LAB_TESTS_SQL,
+    "lab_summary": metrics.LAB_SUMMARY_SQL,
+    "liver_flag_rows": metrics.LIVER_FLAG_ROWS_SQL,
+    "liver_flag_subjects": metrics.LIVER_FLAG_SUBJECTS_SQL,
+    "lab_mean_by_visit": metrics.LAB_MEAN_BY_VISIT_SQL,
+    "lab_mean_by_month": metrics.LAB_MEAN_BY_MONTH_SQL,
+    "cohort_overview": metrics.COHORT_OVERVIEW_SQL,
+    "headline_metrics": metrics.HEADLINE_METRICS_SQL,
+    "site_summary": metrics.SITE_SUMMARY_SQL,
+    "site_safety_report": metrics.SITE_SAFETY_REPORT_SQL,
+    "filter_values": metrics.FILTER_VALUES_SQL,
+    "study_risk": metrics.STUDY_RISK_SQL,
 }
 
 
