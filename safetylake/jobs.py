@@ -97,13 +97,13 @@ def extract_payload_fields(spark, folder):
     return payload.extract_payload_fields(_t(spark, folder).ae_rows)
 
 
-def dag_lab_transform(spark, folder):
+def clean_labs_from_payload(spark, folder):
     t = _t(spark, folder)
-    return payload.dag_lab_transform(t.lab_rows, t.subject_rows)
+    return payload.clean_labs_from_payload(t.lab_rows, t.subject_rows)
 
 
-def dag_subject_pseudonyms(spark, folder):
-    return payload.dag_subject_pseudonyms(_t(spark, folder).subject_rows)
+def subjects_by_short_pseudonym(spark, folder):
+    return payload.subjects_by_short_pseudonym(_t(spark, folder).subject_rows)
 
 
 # ----------------------------------------------------------------- forecasting

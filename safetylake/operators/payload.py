@@ -58,7 +58,7 @@ def subject_payload_ids(subject_rows: DataFrame) -> DataFrame:
             .where(F.col("id").isNotNull() & (F.col("id") != "")).distinct())
 
 
-def dag_lab_transform(lab_rows: DataFrame, subject_rows: DataFrame) -> DataFrame:
+def clean_labs_from_payload(lab_rows: DataFrame, subject_rows: DataFrame) -> DataFrame:
     """Alternative lab cleaning: visit number, enzyme units, integer ceilings, 3 x ULN flag and
     an unkeyed short pseudonym for subjects known from the subject payloads."""
     keys = ["subject_id", "visitno", "testcode", "resultvalue", "units", "reflow", "refhigh",
@@ -94,7 +94,7 @@ def dag_lab_transform(lab_rows: DataFrame, subject_rows: DataFrame) -> DataFrame
     return out.withColumn("above_uln_3x", flag)
 
 
-def dag_subject_pseudonyms(subject_rows: DataFrame) -> DataFrame:
+def subjects_by_short_pseudonym(subject_rows: DataFrame) -> DataFrame:
     """Subjects keyed by an unkeyed short pseudonym; the last row by row id wins."""
     keys = ["subject_id", "site_id", "sex", "arm", "dob", "start_date"]
     p = payload_fields(subject_rows.select("row_id", "study_id", "raw_data"), keys)

@@ -9,7 +9,7 @@ from safetylake import jobs
 READ_ONLY_JOBS = [
     "silver_subjects", "silver_labs", "silver_aes", "quality_issues", "silver_duplicate_rows",
     "gold_subjects", "gold_labs", "gold_aes", "subject_activity", "normalize_bronze_dates",
-    "flag_above_uln", "extract_payload_fields", "dag_lab_transform", "dag_subject_pseudonyms",
+    "flag_above_uln", "extract_payload_fields", "clean_labs_from_payload", "subjects_by_short_pseudonym",
     "filter_subjects", "filter_aes", "filter_labs", "search_issues", "enrollment_by_site",
     "age_histogram", "aes_by_site", "ae_timeline", "lab_mean_by_visit", "lab_signals_by_site",
     "liver_flag_rows", "cohort_overview", "headline_metrics", "filter_values", "study_overview",
