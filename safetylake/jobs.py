@@ -78,7 +78,7 @@ def subject_activity(spark, folder):
 
 
 def lab_unit_conversions(spark, folder):
-    return silver.lab_unit_conversions(layers(spark, folder).labs_annotated)
+    return silver.lab_unit_conversions(layers(spark, folder).labs_checked)
 
 
 def normalize_bronze_dates(spark, folder):

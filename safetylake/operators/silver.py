@@ -101,7 +101,8 @@ def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None
 # --------------------------------------------------------------------------- labs
 
 
-def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None) -> DataFrame:
+def check_labs(bronze: DataFrame, standard_units=None, conversions=None) -> DataFrame:
+    """Every bronze lab row with its cleaned values, validity and issues (no deduplication)."""
     b = spread(bronze).select("row_id", "study_id", "subject_id", "visitno", "testcode", "resultvalue",
                       "units", "reflow", "refhigh", "resultdate",
                       norm_code("subject_id").alias("_id"))
@@ -140,16 +141,21 @@ def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None) -> D
                          "reject")),
     ))
     v = v.withColumn("_valid", value_ok & F.col("_date").isNotNull())
+    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
+        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
+                                  "reject")))
+    return v.unionByName(no_id, allowMissingColumns=True)
+
+
+def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None,
+                  checked: DataFrame | None = None) -> DataFrame:
+    """Checked lab rows plus deduplication: ``is_first`` and ``_passed`` (goes to silver)."""
+    v = checked if checked is not None else check_labs(bronze, standard_units, conversions)
     # Lab keys include visit, test and date, so even a hot subject spreads over many keys:
     # a window is the cheaper keep-first here.
     v = flag_first(v, ["study_id", "_id", "_visit", "_test", "_date"], skew_safe=False,
                    eligible="_valid")
-    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
-        "is_first", F.lit(False)).withColumn(
-        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
-                                  "reject")))
-    out = v.unionByName(no_id, allowMissingColumns=True)
-    return out.withColumn("_passed", F.col("_valid") & F.col("is_first"))
+    return v.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
 def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = None) -> DataFrame:
@@ -179,7 +185,8 @@ def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = No
 # --------------------------------------------------------------------------- adverse events
 
 
-def annotate_aes(bronze: DataFrame) -> DataFrame:
+def check_aes(bronze: DataFrame) -> DataFrame:
+    """Every bronze AE row with its cleaned values, validity and issues (no deduplication)."""
     b = spread(bronze).select("row_id", "study_id", "subject_id", "ae_id", "pt_code", "pt_name",
                       "severity", "related", "serious", "ae_start_date",
                       norm_code("subject_id").alias("_id"))
@@ -209,16 +216,20 @@ def annotate_aes(bronze: DataFrame) -> DataFrame:
                 F.format_string(rules.REASON_BAD_SERIOUS.replace("{}", "%s"),
                                 F.coalesce("serious", F.lit(""))), "warn")),
     ))
+    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
+        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
+                                  "reject")))
+    return a.unionByName(no_id, allowMissingColumns=True)
+
+
+def annotate_aes(bronze: DataFrame, checked: DataFrame | None = None) -> DataFrame:
+    """Checked AE rows plus deduplication: ``is_first`` and ``_passed`` (goes to silver)."""
+    a = checked if checked is not None else check_aes(bronze)
     # Null AE ids of one subject compare equal, so a subject's id-less AEs form one key:
     # use the skew-safe keep-first.
     a = flag_first(a, ["study_id", "_id", "_ae_id"], skew_safe=True, eligible="_valid",
                    nullable=["_ae_id"])
-    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
-        "is_first", F.lit(False)).withColumn(
-        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
-                                  "reject")))
-    out = a.unionByName(no_id, allowMissingColumns=True)
-    return out.withColumn("_passed", F.col("_valid") & F.col("is_first"))
+    return a.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
 def silver_aes(bronze: DataFrame, secret: str, annotated: DataFrame | None = None) -> DataFrame:
@@ -244,7 +255,13 @@ def silver_aes(bronze: DataFrame, secret: str, annotated: DataFrame | None = Non
 
 def quality_issues(subjects_annotated: DataFrame, labs_annotated: DataFrame,
                    aes_annotated: DataFrame) -> DataFrame:
-    """One row per failed check of any bronze row, with reject or warn action."""
+    """One row per failed check of any bronze row, with reject or warn action.
+
+    Lab and AE issues do not depend on deduplication, so the checked frames
+    (``check_labs``, ``check_aes``) serve as well as the annotated ones and spare the
+    deduplication shuffle; subject issues need the annotated frame (only first rows are
+    checked further).
+    """
     return (_explode_issues(subjects_annotated, "subjects")
             .unionByName(_explode_issues(labs_annotated, "labs"))
             .unionByName(_explode_issues(aes_annotated, "aes")))

@@ -44,13 +44,21 @@ class Layers:
     def subjects_annotated(self) -> DataFrame:
         return silver.annotate_subjects(self.bronze("subject_rows"))
 
+    @cached_property
+    def labs_checked(self) -> DataFrame:
+        return silver.check_labs(self.bronze("lab_rows"))
+
+    @cached_property
+    def aes_checked(self) -> DataFrame:
+        return silver.check_aes(self.bronze("ae_rows"))
+
     @cached_property
     def labs_annotated(self) -> DataFrame:
-        return silver.annotate_labs(self.bronze("lab_rows"))
+        return silver.annotate_labs(None, checked=self.labs_checked)
 
     @cached_property
     def aes_annotated(self) -> DataFrame:
-        return silver.annotate_aes(self.bronze("ae_rows"))
+        return silver.annotate_aes(None, checked=self.aes_checked)
 
     # silver
     @cached_property
@@ -67,8 +75,8 @@ class Layers:
 
     @cached_property
     def quality_issues(self) -> DataFrame:
-        return silver.quality_issues(self.subjects_annotated, self.labs_annotated,
-                                     self.aes_annotated)
+        return silver.quality_issues(self.subjects_annotated, self.labs_checked,
+                                     self.aes_checked)
 
     @cached_property
     def duplicate_rows(self) -> DataFrame:
