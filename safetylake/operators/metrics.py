@@ -799,3 +799,62 @@ SELECT study_id, serious_rate, risk_level,
        CASE WHEN alt_subjects > 0 OR ast_subjects > 0 THEN 'Observed' ELSE 'Not Observed' END
          AS liver_toxicity
 FROM risk_levels"""
+
+
+def _sql_hmac(x: str, secret: str) -> str:
+    """HMAC-SHA256 hex of a text column in DuckDB, for one fixed key."""
+    from ..functions.values import _hmac_pads
+    ipad, opad = _hmac_pads(secret)
+    return (f"sha256(unhex('{opad.hex()}') || unhex(sha256(unhex('{ipad.hex()}') || "
+            f"encode({x}))))")
+
+
+def _default_key() -> str:
+    from ..plans.settings import DEMO_SECRET
+    return DEMO_SECRET
+
+
+# Statements of tables that carry the subject hash are written for the key a session uses
+# when spark.safetylake.secret is not set.
+SILVER_SUBJECTS_SQL = f"""WITH {GOLD_SUBJECTS_CTE},
+dob AS (SELECT study_id, id, dob FROM cleaned)
+SELECT g.study_id, {_sql_hmac('g.id', _default_key())} AS subject_hash_id, g.id AS subject_id_raw,
+       g.site_id, g.sex, d.dob, g.arm, g.start_date, g.age_at_start
+FROM gold_subjects g JOIN dob d USING (study_id, id)"""
+
+GOLD_SUBJECTS_SQL = f"""WITH {GOLD_SUBJECTS_CTE}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, site_id, sex, age_at_start,
+       CASE WHEN age_at_start < 30 THEN 'YOUNG' WHEN age_at_start <= 50 THEN 'MIDDLE'
+            ELSE 'SENIOR' END AS age_group,
+       arm, start_date, year(start_date) AS study_year, month(start_date) AS study_month
+FROM gold_subjects"""
+
+SILVER_AES_SQL = f"""WITH {GOLD_AES_CTE}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, id AS subject_id, ae_id,
+       pt_code, pt_name, severity, related, serious_flag, ae_start_date,
+       'VALID' AS data_quality_flag
+FROM gold_aes"""
+
+GOLD_AES_SQL = f"""WITH {GOLD_AES_CTE}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, ae_id, pt_code, pt_name,
+       severity, related, serious_flag, ae_start_date,
+       CASE severity WHEN 'MILD' THEN 1 WHEN 'MODERATE' THEN 2 WHEN 'SEVERE' THEN 3 END
+         AS severity_score,
+       CASE WHEN serious_flag = 'Y' AND severity = 'SEVERE' THEN 'SERIOUS_SEVERE'
+            WHEN serious_flag = 'Y' THEN 'SERIOUS' WHEN severity = 'SEVERE' THEN 'SEVERE_AE'
+            ELSE 'NORMAL' END AS safety_signal
+FROM gold_aes"""
+
+HYS_LAW_SUBJECTS_SQL = f"""{_ALL_GOLD}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id,
+       max(uln_ratio) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) AS max_alt_ratio,
+       max(uln_ratio) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) AS max_tbili_ratio,
+       count(*) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) AS n_alt_rows,
+       count(*) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) AS n_tbili_rows
+FROM gold_labs GROUP BY study_id, id
+HAVING count(*) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) > 0
+   AND count(*) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) > 0"""
+
+SUBJECT_ACTIVITY_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, site_id, n_labs, n_aes
+FROM activity"""

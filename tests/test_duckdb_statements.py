@@ -53,6 +53,15 @@ STATEMENTS = {
     "filter_values": metrics.FILTER_VALUES_SQL,
     "study_risk": metrics.STUDY_RISK_SQL,
 }
+# These carry the keyed subject hash: stated for the key used when no secret is configured.
+KEYED = {
+    "silver_subjects": metrics.SILVER_SUBJECTS_SQL,
+    "gold_subjects": metrics.GOLD_SUBJECTS_SQL,
+    "silver_aes": metrics.SILVER_AES_SQL,
+    "gold_aes": metrics.GOLD_AES_SQL,
+    "hys_law_subjects": metrics.HYS_LAW_SUBJECTS_SQL,
+    "subject_activity": metrics.SUBJECT_ACTIVITY_SQL,
+}
 
 
 def _norm(v):
@@ -84,3 +93,19 @@ def test_job_matches_duckdb_statement(spark, duck, data_dir, name):
     assert [c.lower() for c in rel.columns] == cols
     want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
     assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(KEYED))
+def test_keyed_job_matches_duckdb_statement(spark, duck, data_dir, name):
+    from safetylake.plans.settings import DEMO_SECRET
+    spark.conf.set("spark.safetylake.secret", DEMO_SECRET)
+    try:
+        got_df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+        cols = got_df.columns
+        got = Counter(tuple(_norm(v) for v in r) for r in got_df.collect())
+    finally:
+        spark.conf.set("spark.safetylake.secret", "test-key")
+    rel = duck.sql(KEYED[name])
+    assert [c.lower() for c in rel.columns] == cols
+    want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
+    assert got == want
