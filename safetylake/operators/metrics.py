@@ -858,3 +858,25 @@ HAVING count(*) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) > 0
 SUBJECT_ACTIVITY_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
 SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, site_id, n_labs, n_aes
 FROM activity"""
+
+SILVER_LABS_SQL = f"""{_ALL_GOLD}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, id AS subject_id, visit_no,
+       test_code, result_value, ref_low, ref_high,
+       CASE WHEN convert THEN r_std ELSE given_unit END AS units, result_date, result_status,
+       result_status <> 'NORMAL' AS abnormal_flag, NOT unit_unknown AS unit_validation_flag,
+       CASE WHEN unit_unknown THEN 'UNIT_UNKNOWN' ELSE 'VALID' END AS data_quality_flag
+FROM silver_labs"""
+
+GOLD_LABS_SQL = f"""{_ALL_GOLD}
+SELECT l.study_id, {_sql_hmac('l.id', _default_key())} AS subject_hash_id, l.visit_no, l.test_code,
+       l.result_value, l.ref_low, l.ref_high, l.result_status, l.result_date,
+       CASE WHEN l.convert THEN l.r_std ELSE l.given_unit END AS units,
+       CASE WHEN l.ref_high > 0 THEN {_sql_round('l.result_value / l.ref_high', 4, False)} END
+         AS uln_ratio,
+       coalesce(l.test_code = 'ALT' AND l.ref_high > 0 AND l.result_value / l.ref_high > 3, false)
+         AS alt_3x_uln_flag,
+       CASE WHEN coalesce(l.test_code = 'ALT' AND l.ref_high > 0
+                          AND l.result_value / l.ref_high > 3, false) THEN 'ALT_CRITICAL'
+            WHEN l.result_status = 'HIGH' THEN 'LAB_HIGH' ELSE 'NORMAL' END AS safety_signal,
+       CAST(date_diff('day', s.start_date, l.result_date) AS INT) AS study_day
+FROM silver_labs l LEFT JOIN gold_subjects s ON l.study_id = s.study_id AND l.id = s.id"""

@@ -61,6 +61,8 @@ KEYED = {
     "gold_aes": metrics.GOLD_AES_SQL,
     "hys_law_subjects": metrics.HYS_LAW_SUBJECTS_SQL,
     "subject_activity": metrics.SUBJECT_ACTIVITY_SQL,
+    "silver_labs": metrics.SILVER_LABS_SQL,
+    "gold_labs": metrics.GOLD_LABS_SQL,
 }
 
 
