@@ -880,3 +880,38 @@ SELECT l.study_id, {_sql_hmac('l.id', _default_key())} AS subject_hash_id, l.vis
             WHEN l.result_status = 'HIGH' THEN 'LAB_HIGH' ELSE 'NORMAL' END AS safety_signal,
        CAST(date_diff('day', s.start_date, l.result_date) AS INT) AS study_day
 FROM silver_labs l LEFT JOIN gold_subjects s ON l.study_id = s.study_id AND l.id = s.id"""
+
+
+def _date_rows(table: str, column: str) -> str:
+    return (f"SELECT '{table}' AS table_name, row_id, '{column}' AS column_name, {column} AS raw_value, "
+            f"{_sql_date(column)} AS parsed FROM {table}")
+
+
+NORMALIZE_BRONZE_DATES_SQL = f"""WITH d AS (
+  {_date_rows('subject_rows', 'dob')} UNION ALL {_date_rows('subject_rows', 'start_date')}
+  UNION ALL {_date_rows('lab_rows', 'resultdate')} UNION ALL {_date_rows('ae_rows', 'ae_start_date')})
+SELECT table_name, row_id, column_name, raw_value, parsed,
+       coalesce(strftime(parsed, '%Y-%m-%d'), {_sql_strip('raw_value')}) AS iso_text
+FROM d"""
+
+FLAG_ABOVE_ULN_SQL = f"""{_ALL_GOLD}
+SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, visit_no, test_code,
+       result_date,
+       coalesce(CASE WHEN result_value IS NULL OR ref_high IS NULL OR ref_high = 0 THEN false
+                     ELSE result_value > 3 * ref_high END, false) AS above_uln
+FROM silver_labs"""
+
+SILVER_DUPLICATE_ROWS_SQL = f"""{_ALL_GOLD},
+subject_dups AS (
+  SELECT 'subjects' AS source_table, row_id, study_id,
+         min(row_id) OVER (PARTITION BY study_id, id) AS kept_row_id FROM b WHERE id IS NOT NULL),
+lab_dups AS (
+  SELECT 'labs', row_id, study_id,
+         min(row_id) OVER (PARTITION BY study_id, id, visit_no, test_code, result_date) FROM lconv),
+ae_dups AS (
+  SELECT 'aes', row_id, study_id, min(row_id) OVER (PARTITION BY study_id, id, ae_id)
+  FROM ae_cleaned
+  WHERE (pt_code IS NOT NULL OR pt_name IS NOT NULL) AND ae_start_date IS NOT NULL)
+SELECT * FROM (SELECT * FROM subject_dups UNION ALL SELECT * FROM lab_dups
+               UNION ALL SELECT * FROM ae_dups)
+WHERE row_id <> kept_row_id"""

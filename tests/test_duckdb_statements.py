@@ -52,6 +52,8 @@ STATEMENTS = {
     "site_safety_report": metrics.SITE_SAFETY_REPORT_SQL,
     "filter_values": metrics.FILTER_VALUES_SQL,
     "study_risk": metrics.STUDY_RISK_SQL,
+    "normalize_bronze_dates": metrics.NORMALIZE_BRONZE_DATES_SQL,
+    "silver_duplicate_rows": metrics.SILVER_DUPLICATE_ROWS_SQL,
 }
 # These carry the keyed subject hash: stated for the key used when no secret is configured.
 KEYED = {
@@ -63,6 +65,7 @@ KEYED = {
     "subject_activity": metrics.SUBJECT_ACTIVITY_SQL,
     "silver_labs": metrics.SILVER_LABS_SQL,
     "gold_labs": metrics.GOLD_LABS_SQL,
+    "flag_above_uln": metrics.FLAG_ABOVE_ULN_SQL,
 }
 
 
