@@ -915,3 +915,52 @@ ae_dups AS (
 SELECT * FROM (SELECT * FROM subject_dups UNION ALL SELECT * FROM lab_dups
                UNION ALL SELECT * FROM ae_dups)
 WHERE row_id <> kept_row_id"""
+
+
+# The issue log: every failed check in the same order as the cleaning jobs.
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+_subject_fields = [("site_id", _sql_code("site_id")), ("sex", _sql_recode("sex", rules.SEX_CODES)),
+               ("dob", _sql_date("dob")), ("start_date", _sql_date("start_date")), ("arm", _sql_arm("arm"))]
+_subject_issues = " UNION ALL ".join(
+    f"SELECT 'subjects', row_id, study_id, id, '{f}', coalesce({f}, ''), {_q(rules.REASON_SUBJECT_FIELDS[f])}, 'reject' "
+    f"FROM first_rows WHERE ({expr}) IS NULL" for f, expr in _subject_fields)
+QUALITY_ISSUES_SQL = f"""{_ALL_GOLD},
+ae_raw AS (
+  SELECT ab.*, ({_sql_code('pt_code')} IS NULL AND nullif(upper({_sql_strip('pt_name')}), '') IS NULL) AS no_term,
+         {_sql_date('ae_start_date')} IS NULL AS no_date,
+         {_sql_recode_keep('severity', rules.SEVERITY_CODES)} IS NULL AS bad_sev,
+         {_sql_recode('serious', rules.SERIOUS_CODES)} IS NULL AS bad_ser
+  FROM ab WHERE id IS NOT NULL),
+issues(source_table, row_id, study_id, subject_id, column_name, raw_value, reason, action) AS (
+  SELECT 'subjects', row_id, study_id, '', 'subject_id', coalesce(subject_id, ''), {_q(rules.REASON_NO_SUBJECT)}, 'reject'
+  FROM b WHERE id IS NULL
+  UNION ALL {_subject_issues}
+  UNION ALL SELECT 'labs', row_id, study_id, '', 'subject_id', coalesce(subject_id, ''), {_q(rules.REASON_NO_SUBJECT)}, 'reject'
+  FROM lb WHERE id IS NULL
+  UNION ALL SELECT 'labs', row_id, study_id, id, 'testcode', coalesce(testcode, ''), {_q(rules.REASON_NO_TEST)}, 'reject'
+  FROM lc WHERE test_code IS NULL
+  UNION ALL SELECT 'labs', row_id, study_id, id, 'resultvalue', coalesce(resultvalue, ''), {_q(rules.REASON_NO_VALUE)}, 'reject'
+  FROM lc WHERE test_code IS NOT NULL AND raw_value IS NULL
+  UNION ALL SELECT 'labs', row_id, study_id, id, 'resultvalue', coalesce(resultvalue, ''),
+         'Negative result_value (' || CAST(raw_value AS VARCHAR) || ') is invalid', 'reject'
+  FROM lc WHERE test_code IS NOT NULL AND raw_value < 0
+  UNION ALL SELECT 'labs', row_id, study_id, id, 'units', given_unit,
+         'Unrecognised unit "' || given_unit || '" for test_code ' || test_code, 'warn'
+  FROM lc WHERE test_code IS NOT NULL AND raw_value >= 0 AND unit_unknown
+  UNION ALL SELECT 'labs', row_id, study_id, id, 'resultdate', coalesce(resultdate, ''), {_q(rules.REASON_NO_RESULT_DATE)}, 'reject'
+  FROM lc WHERE test_code IS NOT NULL AND raw_value >= 0 AND result_date IS NULL
+  UNION ALL SELECT 'aes', row_id, study_id, '', 'subject_id', coalesce(subject_id, ''), {_q(rules.REASON_NO_SUBJECT)}, 'reject'
+  FROM ab WHERE id IS NULL
+  UNION ALL SELECT 'aes', row_id, study_id, id, 'pt_name/pt_code', coalesce(pt_code, '') || '/' || coalesce(pt_name, ''),
+         {_q(rules.REASON_NO_TERM)}, 'reject' FROM ae_raw WHERE no_term
+  UNION ALL SELECT 'aes', row_id, study_id, id, 'ae_start_date', coalesce(ae_start_date, ''), {_q(rules.REASON_NO_ONSET)}, 'reject'
+  FROM ae_raw WHERE NOT no_term AND no_date
+  UNION ALL SELECT 'aes', row_id, study_id, id, 'severity', coalesce(severity, ''),
+         'Unrecognised severity value "' || coalesce(severity, '') || '"', 'warn'
+  FROM ae_raw WHERE NOT no_term AND NOT no_date AND bad_sev
+  UNION ALL SELECT 'aes', row_id, study_id, id, 'serious', coalesce(serious, ''),
+         'Unrecognised serious flag "' || coalesce(serious, '') || '"', 'warn'
+  FROM ae_raw WHERE NOT no_term AND NOT no_date AND bad_ser)
+SELECT * FROM issues"""
