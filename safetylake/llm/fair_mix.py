@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from safetylake.llm.frames import ROWS_PER_BUCKET, cut, running_total
@@ -52,11 +52,32 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget
     copies and taken (copies times size). Null and empty texts have size 0 and are taken once,
     as they cost nothing. Documents with null or repeated ids count like others. Reruns agree.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    return _queue(docs, weights, budget_share, max_repeats, seed, doc_id, text, source).drop("turn")
+
+
+def repeat_by_source(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget_share: float = 1.5,
+                     max_repeats: int = 2, seed: int = 17, doc_id: str = "doc_id", text: str = "text",
+                     source: str = "source") -> DataFrame:
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it.
+
+    Rows alike in id and text are taken equally often.
+    """
+    taken = _queue(docs, weights, budget_share, max_repeats, seed, doc_id, text, source)
+    taken = taken.groupBy(F.col("turn").alias("_turn")).agg(F.max("copies").alias("_copies"))
+    return (docs.withColumn("_turn", _turn(seed, doc_id, text)).join(taken.where("_copies > 0"), "_turn")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns))
+
+
+def _turn(seed: int, doc_id: str, text: str) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(doc_id), F.coalesce(F.col(text), F.lit("")))
+
+
+def _queue(docs: DataFrame, weights: Sequence[float], budget_share: float, max_repeats: int, seed: int,
+           doc_id: str, text: str, source: str) -> DataFrame:
     rows = cut(docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-        F.regexp_count(body, F.lit(WORD)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(doc_id), body).alias("turn")))
+        F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        _turn(seed, doc_id, text).alias("turn")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, budget_share, max_repeats)
     targets = cut(targets.withColumn("queue", F.xxhash64(F.col("source").isNull(), "source")))
@@ -74,7 +95,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (3, 1, 2), budget
                          "turn", F.lit(r).alias("round")) <= end).cast("int") for r in range(max_repeats))
     taken = F.when(F.col("size") == 0, 1).when(F.col("target") > 0, F.coalesce(used, F.lit(0))).otherwise(0)
     return (queued.crossJoin(F.broadcast(last)).withColumn("copies", taken)
-            .select("doc_id", "size", "source_size", "target", "copies",
+            .select("doc_id", "turn", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
 
 

@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 50_000
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and stored in the cluster's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors share.
 
-    Only when the session names no such folder (local runs, tests) is a new one made.
+    Only when the session names none (local runs, tests) is a new one made.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-"))
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from safetylake.llm import fair_mix, kd_shards, url_rules
+from safetylake.llm import (fair_mix, kd_shards, neighbours, personal_data, ppm, quality, simhash, templates,
+                            toxicity, url_rules)
 from safetylake.llm.frames import table
 
 # action, host, path: a rule covers the host's subdomains and all paths that start so.
@@ -26,3 +28,38 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of near equal bytes, documents of like source and length together."""
     return kd_shards.shard_documents(table(spark, folder, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, whichever group of people it mentions."""
+    return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped with their near copies by SimHash fingerprints."""
+    return simhash.group_near_copies(table(spark, folder, "documents"))
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is worth training on, from statistics of its text."""
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def find_leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, perhaps with other numbers or names."""
+    return templates.find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, ip addresses, cards and phone numbers in every document."""
+    return personal_data.find_personal_data(table(spark, folder, "documents"))
+
+
+def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a byte-context model of the corpus."""
+    return ppm.score_texts(table(spark, folder, "documents"))
