@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safetylake.llm.frames import cut
+from safetylake.llm.frames import stored
 from safetylake.llm.words import as_bytes, remainder, texts
 
-ORDER = 5  # longest context in bytes; a gram of context and symbol fits six bytes of a long
-BLOCK_BYTES = 12 << 20  # text that one task scores at once
-BLOCK_WORDS = 100_000  # words whose code lengths one task adds up at once
+ORDER = 4  # longest context in bytes
+BLOCK_BYTES = 16 << 20  # text that one task scores at once
+BLOCK_WORDS = 150_000  # words whose code lengths one task adds up at once
+TASK_GRAMS = 100_000  # grams whose code lengths one task works out at once
 RESTART = (30.0, 300.0, 3000.0)  # words from which a text's own dictionary weighs half
 
 
@@ -46,87 +47,94 @@ def shorten(gram: np.ndarray) -> np.ndarray:
     return (gram & (1 << 8 * order) - 1) | order - 1 << 48
 
 
-def _shorter(gram: str) -> Column:
-    """``shorten`` as a column; -1 where there is no shorter context."""
-    return F.expr(f"case when {gram} >> 48 > 0 then ({gram} & (shiftleft(1L, cast(({gram} >> 48) * 8 as int)) - 1)) "
-                  f"| shiftleft(({gram} >> 48) - 1, 48) else -1L end")
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, n) of words with their counts, for contexts of every length."""
-    def out(words: list[bytes], counts: list[int]) -> pa.RecordBatch:
-        gram, word = grams(words)
-        n, parts = np.array(counts, np.int64)[word], []
-        while len(gram):
-            gram, at = np.unique(gram, return_inverse=True)
-            n = np.bincount(at, n).astype(np.int64)
-            parts.append((gram, n))
-            longer = gram >> 48 > 0
-            gram, n = shorten(gram[longer]), n[longer]
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)],
-                                          ["gram", "n"])
-
-    words, counts = [], []
-    for batch in batches:
-        words += batch.column("word").to_pylist()
-        counts += batch.column("n").to_pylist()
-        if len(words) >= BLOCK_WORDS:
-            yield out(words, counts)
-            words, counts = [], []
-    if words:
-        yield out(words, counts)
-
-
-def code_lengths(needed: DataFrame, trie: DataFrame) -> DataFrame:
-    """(gram, cost): log10 probability of each gram's symbol after its context.
-
-    The longest context is tried first. A symbol seen n times there, in N symbols of D kinds,
-    has probability (n - 1/2) / N, which leaves D / 2N for escaping to the context without its
-    first byte. There the symbols that the longer context knew are excluded: their counts and
-    their number are taken from N and D. After the empty context all bytes are equally likely.
+def _block_grams(words: pa.Table) -> pa.Table:
+    """(block, gram, n): the distinct longest grams of a block's words and how often they were seen."""
+    gram, word = grams(words.column("word").to_pylist())
+    gram, at = np.unique(gram, return_inverse=True)
+    n = np.bincount(at, words.column("n").to_numpy()[word]).astype(np.int64)
+    block = pa.array(np.full(len(gram), words.column("block")[0].as_py()))
+    return pa.table({"block": block, "gram": pa.array(gram), "n": pa.array(n)})
+
+
+class Level:
+    """Counts of the grams of one context length, and of the contexts they follow."""
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray, shorter: Level | None):
+        self.gram, at = np.unique(gram, return_inverse=True)
+        self.n = np.bincount(at, n, len(self.gram))
+        self.context, at = np.unique(self.gram >> 8, return_inverse=True)
+        self.total = np.bincount(at, self.n, len(self.context))
+        self.kinds = np.bincount(at, minlength=len(self.context))
+        below = shorter.count(shorten(self.gram)) if shorter else np.zeros(len(self.gram))
+        self.known = np.bincount(at, below, len(self.context))  # counts of these symbols one level down
+
+    def count(self, gram: np.ndarray) -> np.ndarray:
+        return self._find(self.gram, self.n, gram)
+
+    def around(self, gram: np.ndarray) -> tuple[np.ndarray, ...]:
+        return tuple(self._find(self.context, x, gram >> 8) for x in (self.total, self.kinds, self.known))
+
+    @staticmethod
+    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.where(keys[at] == wanted, values[at], 0.0)
+
+
+def code_lengths(gram: np.ndarray, n: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of each gram's symbol after its context.
+
+    ``gram`` and ``n`` hold all longest grams for some last two bytes of the context, unseen ones
+    with n 0, and ``pairs`` the counts of every byte after every other: all that longer contexts
+    do not tell. The longest context is tried first. A symbol seen n times there, in N symbols of
+    D kinds, has probability (n - 1/2) / N, which leaves D / 2N for escaping to the context without
+    its first byte. There the symbols that the longer context knew are excluded: their counts
+    and their number are taken from N and D. After the empty context all bytes are equally likely.
     """
-    context = F.col("gram").bitwiseAND(-256)  # the symbol's byte cleared
-    below = trie.select(F.col("gram").alias("lower"), F.col("n").alias("n_lower"))
-    nodes = cut(trie.withColumn("lower", _shorter("gram")).join(below, "lower", "left")
-                .groupBy(context.alias("context"))
-                .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
-                     F.sum(F.coalesce("n_lower", F.lit(0))).alias("known")))
-    state = needed.select("gram", F.col("gram").alias("at"), F.lit(0.0).alias("cost"), F.lit(False).alias("done"),
-                          F.lit(0).cast("long").alias("out_n"), F.lit(0).cast("long").alias("out_kinds"))
-    for _ in range(ORDER + 1):
-        seen = trie.select(F.col("gram").alias("at"), "n")
-        rows = state.join(seen, "at", "left").withColumn("context", F.col("at").bitwiseAND(-256))
-        rows = rows.join(nodes, "context", "left")
-        total, kinds = F.col("total") - F.col("out_n"), F.col("kinds") - F.col("out_kinds")
-        usable = ~F.col("done") & F.col("total").isNotNull() & (total > 0) & (kinds > 0)
-        step = (F.when(usable & F.col("n").isNotNull(), F.log10((F.col("n") - 0.5) / total))
-                .when(usable, F.log10(kinds / 2 / total)).otherwise(0.0))
-        done = F.col("done") | (usable & F.col("n").isNotNull())
-        here, ended = F.col("total").isNotNull(), F.col("at") < 0
-        state = rows.select(
-            "gram", _shorter("at").alias("at"), (F.col("cost") + step).alias("cost"), done.alias("done"),
-            F.when(here, F.col("known")).otherwise(0).alias("out_n"),
-            F.when(here, F.col("kinds")).when(ended, F.col("out_kinds")).otherwise(0).alias("out_kinds"))
-    rest = F.when(F.col("done"), 0.0).otherwise(-F.log10(F.greatest(F.lit(257) - F.col("out_kinds"), F.lit(1))))
-    return state.select("gram", (F.col("cost") + rest).alias("cost"))
-
-
-def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, gram): the distinct longest grams of each block's words."""
-    for batch in batches:
-        if batch.num_rows:
-            gram, word = grams(batch.column("word").to_pylist())
-            block = batch.column("block").to_numpy()[word]
-            both = np.unique(np.stack([block, gram]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["block", "gram"])
+    before, symbol = np.nonzero(pairs)
+    tables = [Level(symbol, pairs[before, symbol], None)]
+    tables.append(Level(1 << 48 | before << 8 | symbol, pairs[before, symbol], tables[0]))
+    seen, counts = gram[n > 0], n[n > 0]
+    levels = {}
+    for order in range(ORDER, 1, -1):
+        here = seen >> 48 == order
+        levels[order] = seen[here], counts[here]
+        seen = np.concatenate([shorten(seen[here]), seen[~here]])
+        counts = np.concatenate([counts[here], counts[~here]])
+    tables += [Level(*levels[order], None) for order in range(2, ORDER + 1)]
+    for order in range(2, ORDER + 1):
+        tables[order] = Level(*levels[order], tables[order - 1])
+
+    cost, at = np.zeros(len(gram)), gram.copy()
+    todo, out_n, out_kinds = np.ones(len(gram), bool), np.zeros(len(gram)), np.zeros(len(gram))
+    for order in range(ORDER, -1, -1):
+        i = np.flatnonzero(todo & (at >> 48 == order))
+        count, (total, kinds, known) = tables[order].count(at[i]), tables[order].around(at[i])
+        n_left, kinds_left = total - out_n[i], kinds - out_kinds[i]
+        usable = (total > 0) & (n_left > 0) & (kinds_left > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            step = np.log10(np.where(count > 0, count - 0.5, kinds_left / 2) / n_left)
+        cost[i] += np.where(usable, step, 0)
+        todo[i] = ~(usable & (count > 0))
+        out_n[i], out_kinds[i] = known, kinds
+        if order:
+            at[i] = shorten(at[i])
+    return cost - np.where(todo, np.log10(np.maximum(257 - out_kinds, 1)), 0)
+
+
+def _costs_with(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """``code_lengths`` over the rows of one context ending."""
+    def costs(rows: pa.Table) -> pa.Table:
+        cost = code_lengths(rows.column("gram").to_numpy(), rows.column("n").to_numpy(), pairs)
+        return pa.table({"gram": rows.column("gram"), "cost": pa.array(cost)})
+
+    return costs
 
 
 def _word_costs(words: pa.Table, costs: pa.Table) -> pa.Table:
     """Add up the code lengths of each word's symbols."""
-    if not words.num_rows:
-        return pa.table({"word": pa.array([], pa.binary()), "n": pa.array([], pa.int64()),
-                         "cost": pa.array([], pa.float64())})
-    known, order = costs.column("gram").to_numpy(), None
+    known = costs.column("gram").to_numpy()
     order = np.argsort(known)
     gram, word = grams(words.column("word").to_pylist())
     cost = costs.column("cost").to_numpy()[order][np.searchsorted(known[order], gram)]
@@ -136,66 +144,74 @@ def _word_costs(words: pa.Table, costs: pa.Table) -> pa.Table:
 
 # Texts: dealt into blocks of bounded size, each of which gets the words it needs.
 
-def _block_words(block: pa.Table) -> pa.Table:
-    """(block, word, n): distinct words of a block and their number in training texts."""
-    counts, known = Counter(), set()
-    for text, held_out in zip(texts(block.column("text")), block.column("held_out").to_pylist(), strict=True):
-        words = text.lower().split() + [b""]
-        known.update(words) if held_out else counts.update(words)
-    words = [*counts, *(known - counts.keys())]
-    return pa.table({"block": pa.array([block.column("block")[0].as_py()] * len(words), pa.int64()),
-                     "word": pa.array(words, pa.binary()), "n": pa.array([counts[w] for w in words], pa.int64())})
+BLOCK = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
+                   ("places", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())),
+                   ("word", pa.binary()), ("place", pa.int32()), ("n", pa.int64())])
+BLOCK_TYPES = ("block long, doc_id long, held_out boolean, places array<int>, times array<int>, "
+               "word binary, place int, n long")
+
+
+def _read_block(block: pa.Table) -> pa.Table:
+    """One row for each text, and one for each distinct word of the block.
+
+    A text holds the places of its words among the block's and how often each occurs; a word
+    its place and its number in training texts. So no text is moved or cut into words again.
+    """
+    number, place, places, times = block.column("block")[0].as_py(), {}, [], []
+    for text in texts(block.column("text")):
+        counts = Counter(text.lower().split())
+        counts[b""] = 1
+        places.append(np.array([place.setdefault(w, len(place)) for w in counts], np.int32))
+        times.append(np.fromiter(counts.values(), np.int32, len(counts)))
+    learnt = [~np.repeat(held, len(p)) * t for held, p, t in
+              zip(block.column("held_out").to_pylist(), places, times, strict=True)]
+    n = np.bincount(np.concatenate(places), np.concatenate(learnt), len(place)).astype(np.int64)
+    documents = {"block": [number] * len(places), "doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
+                 "places": places, "times": times}
+    words = {"block": [number] * len(place), "word": list(place), "place": np.arange(len(place), dtype=np.int32), "n": n}
+    rows = []
+    for part, size in ((documents, len(places)), (words, len(place))):
+        rows.append(pa.table([part[f.name] if isinstance(part.get(f.name), pa.ChunkedArray)
+                              else pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type)
+                              for f in BLOCK], schema=BLOCK))
+    return pa.concat_tables(rows)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function, by Stirling's series above 8."""
-    lift = np.zeros_like(x)
-    for _ in range(8):
-        small = x < 8
-        lift = lift - np.where(small, np.log(x), 0)
-        x = np.where(small, x + 1, x)
-    return lift + (x - 0.5) * np.log(x) - x + 0.918938533204672742 + 1 / (12 * x) - 1 / (360 * x**3)
+    """Natural logarithm of the gamma function: Stirling's series, moved up by 8."""
+    y = x + 8
+    rising = np.prod([x + i for i in range(8)], axis=0)
+    return (y - 0.5) * np.log(y) - y + 0.918938533204672742 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(rising)
 
 
-def text_score(times: np.ndarray, cost: np.ndarray) -> float:
-    """log10 probability of a text whose distinct words occur ``times`` and cost ``cost``.
+def text_scores(text: np.ndarray, times: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """log10 probability of texts 0, 1, ... whose distinct words occur ``times`` and cost ``cost``.
 
     Each text keeps a dictionary of its own. After i words, the next is drawn from it with
     probability i / (i + r) and from the trie otherwise, so a word that was seen c times has
     probability (c + r p) / (i + r). The product does not depend on the words' order. r is not
-    known beforehand; the text's probability is the mean over the values in ``RESTART``.
+    known beforehand; a text's probability is the mean over the values in ``RESTART``.
     """
-    p, total = np.power(10.0, np.maximum(cost, -290)), times.sum()
-    once, more = times == 1, times > 1
-    scores = []
+    p, total, scores = np.power(10.0, np.maximum(cost, -290)), np.bincount(text, times), []
     for r in RESTART:
-        a = r * p[more]
-        # lgamma(a + m) - lgamma(a), with a taken out first as it may be tiny
-        rises = np.log(r) * more.sum() + np.log(10) * cost[more].sum() + (
-            _log_gamma(a + times[more]) - _log_gamma(a + 1)).sum()
-        ends = _log_gamma(np.array([r + total, r]))
-        scores.append(rises + np.log(r) * once.sum() + np.log(10) * cost[once].sum() - (ends[0] - ends[1]))
-    top = max(scores)
-    return float((top + np.log(np.mean(np.exp(np.array(scores) - top)))) / np.log(10))
+        words = np.log(r) + np.log(10) * cost + _log_gamma(r * p + times) - _log_gamma(r * p + 1)
+        scores.append(np.bincount(text, words) - _log_gamma(r + total) + _log_gamma(np.array(r)))
+    return (np.logaddexp.reduce(scores) - np.log(len(RESTART))) / np.log(10)
 
 
 def _score_block(block: pa.Table, words: pa.Table, total: int, distinct: int) -> pa.Table:
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-    place = {w: i for i, w in enumerate(texts(words.column("word")))}
-    n, cost = words.column("n").to_numpy(), words.column("cost").to_numpy()
+    place = words.column("place").to_numpy()
+    n, cost = np.zeros(len(place), np.int64), np.zeros(len(place))
+    n[place], cost[place] = words.column("n").to_numpy(), words.column("cost").to_numpy()
     base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-    rows = []
-    for text in texts(block.column("text")):
-        counts = Counter(text.lower().split())
-        counts[b""] = 1
-        at = np.fromiter(map(place.__getitem__, counts), np.int64, len(counts))
-        times = np.fromiter(counts.values(), np.int64, len(counts))
-        rows.append((int(times.sum()), int(times[n[at] > 0].sum()), float(times @ base[at]),
-                     text_score(times, cost[at])))
-    columns = list(zip(*rows, strict=True)) or [[]] * 4
-    return pa.table([block.column("doc_id"), block.column("held_out"), pa.array(columns[0], pa.int64()),
-                     pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
-                     pa.array(columns[3], pa.float64())], names)
+    at = block.column("places").combine_chunks()
+    text = np.repeat(np.arange(len(at)), np.diff(at.offsets.to_numpy()))
+    at = at.flatten().to_numpy()
+    times = block.column("times").combine_chunks().flatten().to_numpy().astype(np.int64)
+    whole = lambda x: np.bincount(text, x).astype(np.int64)
+    return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
+                     "n_tokens": whole(times), "n_known": whole(times * (n[at] > 0)),
+                     "base_score": np.bincount(text, times * base[at]), "score": text_scores(text, times, cost[at])})
 
 
 def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: str = "doc_id",
@@ -220,19 +236,28 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
                        (remainder(F.col(doc_id), folds) == held_out).alias("held_out"))
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    found = cut(rows.groupBy("block").applyInArrow(_block_words, "block long, word binary, n long"))
-    words = cut(found.groupBy("word").agg(F.sum("n").alias("n")))
+    read = stored(rows.groupBy("block").applyInArrow(_read_block, BLOCK_TYPES))
+    found = read.where("word is not null").select("block", "word", "place", "n")
+    words = stored(found.groupBy("word").agg(F.sum("n").alias("n")))
     size = words.agg(F.count("*").alias("all"), F.sum("n").alias("total"),
                      F.count_if(F.col("n") > 0).alias("distinct")).first()
-    trie = cut(words.where("n > 0").mapInArrow(_count_grams, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")))
     dealt = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(size["all"] // BLOCK_WORDS + 1)))
-    needed = dealt.select("block", "word").mapInArrow(_needed, "block long, gram long").distinct()
-    costs = code_lengths(needed.select("gram").distinct(), trie)
-    word_costs = (dealt.groupBy("block").cogroup(needed.join(costs, "gram").groupBy("block"))
+    needed = stored(dealt.groupBy("block").applyInArrow(_block_grams, "block long, gram long, n long"))
+    trie = stored(needed.groupBy("gram").agg(F.sum("n").alias("n")))
+    pairs = np.zeros((256, 256), np.int64)  # the last context byte and the symbol: 65,536 at most
+    for row in trie.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"] >> 8, row["pair"] & 255] = row["n"]
+    # Contexts that end in the same two bytes need nothing of the others but these pairs.
+    ending = F.when(F.shiftright("gram", 48) > 1, F.shiftright("gram", 8).bitwiseAND(0xFFFF)).otherwise(-1)
+    costs = (trie.groupBy(F.pmod(F.xxhash64(ending), F.lit(trie.count() // TASK_GRAMS + 1)))
+             .applyInArrow(_costs_with(pairs), "gram long, cost double"))
+    word_costs = (dealt.groupBy("block").cogroup(needed.select("block", "gram").join(costs, "gram").groupBy("block"))
                   .applyInArrow(_word_costs, "word binary, n long, cost double"))
     total = size["total"] or 0
-    scored = (rows.groupBy("block").cogroup(found.select("block", "word").join(word_costs, "word").groupBy("block"))
+    needs = (found.drop("n").join(word_costs, "word")
+             .select(F.col("block").alias("part"), "place", "n", "cost"))
+    scored = (read.where("word is null").select("block", "doc_id", "held_out", "places", "times").groupBy("block")
+              .cogroup(needs.groupBy("part"))
               .applyInArrow(partial(_score_block, total=total, distinct=size["distinct"]),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
