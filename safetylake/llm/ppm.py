@@ -15,8 +15,8 @@ from safetylake.llm.frames import stored
 from safetylake.llm.words import as_bytes, remainder, texts
 
 ORDER = 4  # longest context in bytes
-BLOCK_BYTES = 16 << 20  # text that one task scores at once
-BLOCK_WORDS = 150_000  # words whose code lengths one task adds up at once
+BLOCK_BYTES = 12 << 20  # text that one task scores at once
+BLOCK_WORDS = 100_000  # words whose code lengths one task adds up at once
 TASK_GRAMS = 100_000  # grams whose code lengths one task works out at once
 RESTART = (30.0, 300.0, 3000.0)  # words from which a text's own dictionary weighs half
 
@@ -180,7 +180,9 @@ def _read_block(block: pa.Table) -> pa.Table:
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function: Stirling's series, moved up by 8."""
     y = x + 8
-    rising = np.prod([x + i for i in range(8)], axis=0)
+    rising = x.copy()
+    for i in range(1, 8):
+        rising = rising * (x + i)
     return (y - 0.5) * np.log(y) - y + 0.918938533204672742 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(rising)
 
 
