@@ -142,7 +142,7 @@ def filter_aes(spark, folder, severity=None, site_id=None, arm=None, date_from=N
 def filter_labs(spark, folder, test_code=None, site_id=None, arm=None, date_from=None,
                 date_to=None):
     ly = layers(spark, folder)
-    return cohort.filter_labs(ly.gold_labs, ly.gold_subjects, test_code, site_id, arm, date_from,
+    return cohort.filter_labs(ly.flagged_labs, ly.gold_subjects, test_code, site_id, arm, date_from,
                               date_to)
 
 
@@ -184,40 +184,40 @@ def serious_split(spark, folder):
 
 
 def lab_mean_by_visit(spark, folder, test_code: str = "ALT"):
-    return metrics.lab_mean_by_visit(layers(spark, folder).gold_labs, test_code)
+    return metrics.lab_mean_by_visit(layers(spark, folder).flagged_labs, test_code)
 
 
 def lab_mean_by_month(spark, folder, test_code: str = "ALT"):
-    return metrics.lab_mean_by_month(layers(spark, folder).gold_labs, test_code)
+    return metrics.lab_mean_by_month(layers(spark, folder).flagged_labs, test_code)
 
 
 def lab_signals_by_test(spark, folder):
-    return metrics.lab_signals_by_test(layers(spark, folder).gold_labs)
+    return metrics.lab_signals_by_test(layers(spark, folder).flagged_labs)
 
 
 def lab_signals_by_site(spark, folder):
     ly = layers(spark, folder)
-    return metrics.lab_signals_by_site(ly.gold_labs, ly.gold_subjects)
+    return metrics.lab_signals_by_site(ly.flagged_labs, ly.gold_subjects)
 
 
 def liver_flag_rows(spark, folder):
     ly = layers(spark, folder)
-    return metrics.liver_flag_rows(ly.gold_labs, ly.studies)
+    return metrics.liver_flag_rows(ly.flagged_labs, ly.studies)
 
 
 def cohort_overview(spark, folder):
     ly = layers(spark, folder)
-    return metrics.cohort_overview(ly.gold_subjects, ly.gold_labs, ly.gold_aes, ly.studies)
+    return metrics.cohort_overview(ly.gold_subjects, ly.flagged_labs, ly.gold_aes, ly.studies)
 
 
 def headline_metrics(spark, folder):
     ly = layers(spark, folder)
-    return metrics.headline_metrics(ly.gold_subjects, ly.gold_labs, ly.gold_aes, ly.studies)
+    return metrics.headline_metrics(ly.gold_subjects, ly.flagged_labs, ly.gold_aes, ly.studies)
 
 
 def filter_values(spark, folder):
     ly = layers(spark, folder)
-    return metrics.filter_values(ly.gold_subjects, ly.gold_labs, ly.gold_aes)
+    return metrics.filter_values(ly.gold_subjects, ly.flagged_labs, ly.gold_aes)
 
 
 def study_overview(spark, folder):
@@ -232,16 +232,16 @@ def demographics(spark, folder):
 
 def lab_summary(spark, folder):
     ly = layers(spark, folder)
-    return metrics.lab_summary(ly.gold_labs, ly.studies)
+    return metrics.lab_summary(ly.flagged_labs, ly.studies)
 
 
 def liver_flag_subjects(spark, folder):
     ly = layers(spark, folder)
-    return metrics.liver_flag_subjects(ly.gold_labs, ly.studies)
+    return metrics.liver_flag_subjects(ly.flagged_labs, ly.studies)
 
 
 def hys_law_subjects(spark, folder):
-    return metrics.hys_law_subjects(layers(spark, folder).gold_labs)
+    return metrics.hys_law_subjects(layers(spark, folder).flagged_labs)
 
 
 def ae_summary(spark, folder):
@@ -251,13 +251,13 @@ def ae_summary(spark, folder):
 
 def site_safety_report(spark, folder):
     ly = layers(spark, folder)
-    return metrics.site_safety_report(ly.gold_subjects, ly.gold_labs, ly.gold_aes,
+    return metrics.site_safety_report(ly.gold_subjects, ly.flagged_labs, ly.gold_aes,
                                       ly.subject_activity)
 
 
 def study_risk(spark, folder):
     ly = layers(spark, folder)
-    return metrics.study_risk(metrics.liver_flag_subjects(ly.gold_labs, ly.studies),
+    return metrics.study_risk(metrics.liver_flag_subjects(ly.flagged_labs, ly.studies),
                               metrics.ae_summary(ly.gold_aes, ly.studies), ly.gold_subjects,
                               ly.studies)
 
@@ -276,7 +276,7 @@ def top_sites(spark, folder, k: int = 10):
 
 
 def top_lab_tests(spark, folder, k: int = 10):
-    return metrics.top_lab_tests(layers(spark, folder).gold_labs, k)
+    return metrics.top_lab_tests(layers(spark, folder).flagged_labs, k)
 
 
 def recent_ae_trend(spark, folder, k: int = 12):
@@ -312,7 +312,7 @@ def layer_counts(spark, folder):
              counted(ly.silver_labs, "silver", "labs"),
              counted(ly.silver_aes, "silver", "aes"),
              counted(ly.gold_subjects, "gold", "subjects"),
-             counted(ly.gold_labs, "gold", "labs"),
+             counted(ly.flagged_labs, "gold", "labs"),
              counted(ly.gold_aes, "gold", "aes"),
              ly.gold_subjects.groupBy("study_id").agg(F.count_distinct("site_id").alias("n_rows"))
              .select("study_id", F.lit("gold").alias("layer"), F.lit("sites").alias("entity"),
@@ -351,25 +351,32 @@ def layer_completeness(spark, folder):
                     g.alias("gold_complete"), p.alias("prediction_complete"))
 
 
-def refresh_study(spark, folder):
+# Jobs that write take ``target``, the folder of the tables to create or update. Without it each
+# call writes to a new folder under the session's checkpoint folder.
+
+
+def refresh_study(spark, folder, target=None, studies=None):
+    """Rebuild the derived tables of ``studies`` (ids; all when None) and count every table's rows."""
     ly = layers(spark, folder)
-    store = TableStore(spark, settings.new_run_dir(spark, "refresh"))
+    store = TableStore(spark, target or settings.new_run_dir(spark, "refresh"))
     bronze = {n: ly.bronze(n) for n in ("subject_rows", "lab_rows", "ae_rows")}
-    return refresh.refresh_study(spark, store, bronze, ly.studies.select("study_id"), ly.secret,
-                                 ly.as_of)
+    every = ly.studies.select("study_id")
+    chosen = every if studies is None else every.where(F.col("study_id").isin(*studies))
+    refresh.refresh_studies(store, bronze, chosen, ly.secret, ly.as_of)
+    return refresh.table_counts(spark, store, every)
 
 
-def export_layer(spark, folder):
+def export_layer(spark, folder, target=None):
     ly = layers(spark, folder)
-    path = settings.new_run_dir(spark, "export")
+    path = target or settings.new_run_dir(spark, "export")
     tables = {"gold_subjects": ly.gold_subjects, "gold_labs": ly.gold_labs,
               "gold_aes": ly.gold_aes}
     export.export_tables(tables, path)
     return export.read_back_tables(spark, path, list(tables))
 
 
-def export_issues(spark, folder):
-    path = settings.new_run_dir(spark, "issues") + "/issues.csv"
+def export_issues(spark, folder, target=None):
+    path = (target or settings.new_run_dir(spark, "issues")) + "/issues.csv"
     export.export_issues(layers(spark, folder).quality_issues, path)
     return export.read_back_issues(spark, path)
 
@@ -387,12 +394,13 @@ def _stored(spark, folder):
         _t(spark, folder).site_forecasts.where(F.col("study_id").isNotNull()), 0))
 
 
-def upsert_site_predictions(spark, folder):
+def upsert_site_predictions(spark, folder, target=None):
     ly = layers(spark, folder)
+    store = TableStore(spark, target or settings.new_run_dir(spark, "predictions"))
     hist = history.conform_prediction_history(_t(spark, folder).site_forecasts,
                                               settings.default_study_id(spark))
-    merged = history.upsert_predictions(hist, ly.site_predictions)
-    store = TableStore(spark, settings.new_run_dir(spark, "predictions"))
+    earlier = store.read("site_predictions_history")
+    merged = history.upsert_predictions(hist if earlier is None else earlier, ly.site_predictions)
     store.write("site_predictions_history", merged)
     return store.read("site_predictions_history").select(*history.PREDICTION_KEY,
                                                          *history.PREDICTION_VALUES)
@@ -427,9 +435,11 @@ def ingest_readiness(spark, folder):
     return history.ingest_readiness(t.studies, t.upload_files)
 
 
-def update_manifest(spark, folder, study_id: int = 1, action: str = "processed"):
-    changed = history.update_manifest(_t(spark, folder).upload_files, study_id, action)
-    store = TableStore(spark, settings.new_run_dir(spark, "manifest"))
+def update_manifest(spark, folder, study_id: int = 1, action: str = "processed", target=None):
+    store = TableStore(spark, target or settings.new_run_dir(spark, "manifest"))
+    earlier = store.read("upload_files")
+    files = _t(spark, folder).upload_files if earlier is None else earlier
+    changed = history.update_manifest(files, study_id, action)
     store.write("upload_files", changed, partition_by=None)
     return store.read("upload_files")
 
@@ -471,10 +481,10 @@ def audit_landing_headers(spark, folder):
     return landing.audit_landing_headers(_t(spark, folder).landing_files)
 
 
-def ingest_landing_files(spark, folder):
+def ingest_landing_files(spark, folder, target=None):
     t = _t(spark, folder)
-    log = BatchLog(spark, settings.new_run_dir(spark, "ingest"))
-    load_batch(spark, t.landing_files, t.upload_files, log, 0)
+    log = BatchLog(spark, target or settings.new_run_dir(spark, "ingest"))
+    load_batch(spark, t.landing_files, t.upload_files, log, log.next_batch())
     return loaded_rows(log)
 
 

@@ -87,9 +87,10 @@ def scale_site_features(summary: DataFrame, forecast: DataFrame) -> DataFrame:
     return j.select("study_id", "site_id", *cols)
 
 
-def _kmeans(points: np.ndarray, k: int, seed: int, max_iter: int = 300) -> tuple[np.ndarray, np.ndarray]:
+def _kmeans(points: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's k-means with k-means++ seeding; an emptied cluster is reseeded with the point
-    farthest from its centre, so all k clusters stay non-empty."""
+    farthest from its centre, so all k clusters stay non-empty. Runs until nothing changes; should reseeding
+    ever lead back to an earlier assignment, that is an error rather than a result."""
     rng = np.random.default_rng(seed)
     distinct = np.unique(points, axis=0)
     centres = [distinct[rng.integers(len(distinct))]]
@@ -98,8 +99,8 @@ def _kmeans(points: np.ndarray, k: int, seed: int, max_iter: int = 300) -> tuple
         probs = d2 / d2.sum()
         centres.append(distinct[rng.choice(len(distinct), p=probs)])
     centres = np.array(centres, dtype=float)
-    labels = np.full(len(points), -1)
-    for _ in range(max_iter):
+    labels, seen = np.full(len(points), -1), set()
+    while True:
         d2 = ((points[:, None, :] - centres[None]) ** 2).sum(-1)
         new = d2.argmin(axis=1)
         for c in range(k):
@@ -108,6 +109,9 @@ def _kmeans(points: np.ndarray, k: int, seed: int, max_iter: int = 300) -> tuple
                 new[far] = c
         if (new == labels).all():
             break
+        if new.tobytes() in seen:
+            raise RuntimeError("k-means does not settle on these points")
+        seen.add(new.tobytes())
         labels = new
         centres = np.array([points[labels == c].mean(axis=0) for c in range(k)])
     return labels, centres

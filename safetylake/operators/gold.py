@@ -26,25 +26,30 @@ def gold_subjects(silver_subjects: DataFrame) -> DataFrame:
     )
 
 
-def gold_labs(silver_labs: DataFrame, silver_subjects: DataFrame) -> DataFrame:
-    """Lab rows with ULN ratio, ALT > 3 x ULN flag, safety signal and study day."""
-    starts = silver_subjects.select(*SUBJECT_KEY, F.col("start_date").alias("_start"))
-    j = attach_dimension(silver_labs, starts, SUBJECT_KEY, "left")
+def flagged_labs(silver_labs: DataFrame) -> DataFrame:
+    """Lab rows with ULN ratio, ALT > 3 x ULN flag and safety signal: all that lab metrics need."""
     hi = F.col("ref_high")
     raw_ratio = F.when(hi > 0, F.col("result_value") / hi)
     flag = (F.col("test_code") == "ALT") & F.coalesce(raw_ratio > 3, F.lit(False))
     flag = F.coalesce(flag, F.lit(False))
-    return j.select(
+    return silver_labs.select(
         *SUBJECT_KEY, "visit_no", "test_code", "result_value", "ref_low", "ref_high",
         "result_status", "result_date", "units",
         F.round(raw_ratio, 4).alias("uln_ratio"),
         flag.alias("alt_3x_uln_flag"),
         F.when(flag, "ALT_CRITICAL").when(F.col("result_status") == "HIGH", "LAB_HIGH")
         .otherwise("NORMAL").alias("safety_signal"),
-        F.datediff("result_date", "_start").alias("study_day"),
     )
 
 
+def gold_labs(silver_labs: DataFrame, silver_subjects: DataFrame) -> DataFrame:
+    """``flagged_labs`` and the study day, the only column that needs the subjects."""
+    starts = silver_subjects.select(*SUBJECT_KEY, F.col("start_date").alias("_start"))
+    labs = flagged_labs(silver_labs)
+    return (attach_dimension(labs, starts, SUBJECT_KEY, "left")
+            .select(*labs.columns, F.datediff("result_date", "_start").alias("study_day")))
+
+
 def gold_aes(silver_aes: DataFrame) -> DataFrame:
     """AEs with a severity score and a seriousness/severity signal."""
     serious = F.col("serious_flag") == "Y"

@@ -29,16 +29,3 @@ def attach_dimension(facts: DataFrame, dim: DataFrame, keys: list[str], how: str
     if size is not None and size <= max_broadcast_bytes:
         dim = F.broadcast(dim)
     return facts.join(dim, keys, how)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's parallelism when the scan yields fewer partitions.
-
-    Row cleaning is CPU-heavy; a small input stored as one or two files would otherwise be
-    cleaned by one or two tasks. Large inputs already have many partitions and pass through
-    untouched, so this never adds a shuffle at scale.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)

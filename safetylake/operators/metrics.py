@@ -31,8 +31,12 @@ def _count_label(df: DataFrame, label: Column, name: str, count_name: str) -> Da
 
 
 def _exact_mean(c: str, places: int) -> Column:
-    """Mean of 4-place values summed as decimals (order-independent), rounded half up."""
-    return F.round(F.avg(F.col(c).cast("decimal(38,4)")), places).cast("double")
+    """Mean of 4-place values summed as decimals (order-independent), rounded half up.
+
+    A group with values too large for decimals is averaged in double precision."""
+    exact = F.col(c).try_cast("decimal(28,4)")
+    return F.when(F.count(exact) == F.count(c), F.round(F.avg(exact), places).cast("double")).otherwise(
+        F.round(F.avg(c), places))
 
 
 # ------------------------------------------------------------------ distributions

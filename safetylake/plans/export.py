@@ -14,7 +14,8 @@ from .. import rules
 from ..functions.values import literal_map
 
 CSV_OPTIONS = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "",
-               "emptyValue": "", "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+               "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
 
 
 def _as_text(df: DataFrame) -> DataFrame:

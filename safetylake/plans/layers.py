@@ -88,6 +88,10 @@ class Layers:
     def gold_subjects(self) -> DataFrame:
         return gold.gold_subjects(self.silver_subjects)
 
+    @cached_property
+    def flagged_labs(self) -> DataFrame:
+        return gold.flagged_labs(self.silver_labs)
+
     @cached_property
     def gold_labs(self) -> DataFrame:
         return gold.gold_labs(self.silver_labs, self.silver_subjects)
@@ -98,7 +102,7 @@ class Layers:
 
     @cached_property
     def subject_activity(self) -> DataFrame:
-        return gold.subject_activity(self.gold_subjects, self.gold_labs, self.gold_aes)
+        return gold.subject_activity(self.gold_subjects, self.flagged_labs, self.gold_aes)
 
     def _small(self, df: DataFrame) -> DataFrame:
         """Checkpoint a per-site result (bounded by the number of sites, not by the data) so
@@ -110,7 +114,7 @@ class Layers:
 
     @cached_property
     def site_summary(self) -> DataFrame:
-        return gold.site_summary(self.gold_subjects, self.gold_labs, self.gold_aes)
+        return gold.site_summary(self.gold_subjects, self.flagged_labs, self.gold_aes)
 
     @cached_property
     def site_predictions(self) -> DataFrame:

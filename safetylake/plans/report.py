@@ -27,7 +27,7 @@ def _listed(df: DataFrame, name: str, order: list[str]) -> DataFrame:
 
 
 def safety_report(layers: Layers, manifest: DataFrame) -> DataFrame:
-    gs, gl, ga, studies = layers.gold_subjects, layers.gold_labs, layers.gold_aes, layers.studies
+    gs, gl, ga, studies = layers.gold_subjects, layers.flagged_labs, layers.gold_aes, layers.studies
     liver = metrics.liver_flag_subjects(gl, studies)
     aes = metrics.ae_summary(ga, studies)
     issues = layers.quality_issues.groupBy("study_id").agg(

@@ -3,8 +3,8 @@
 Jobs take their pseudonymisation secret, reporting date and working folder from the
 session configuration, so a deployment sets them once per cluster or per submit:
 
-* ``spark.safetylake.secret`` - HMAC key for subject pseudonyms. When unset, a fixed
-  demonstration key is used and a warning is logged; never run real data that way.
+* ``spark.safetylake.secret`` - HMAC key for subject pseudonyms. Required on a
+  cluster; a local session without it uses a fixed demonstration key and logs a warning.
 * ``spark.safetylake.asOf`` - reporting date (yyyy-MM-dd) for predictions; defaults to
   today's UTC date.
 * ``spark.safetylake.defaultStudyId`` - study id given to legacy prediction rows (default 1).
@@ -28,9 +28,16 @@ log = logging.getLogger(__name__)
 DEMO_SECRET = "safetylake-demonstration-key"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process, as in trials and tests."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def secret(spark: SparkSession) -> str:
     value = spark.conf.get("spark.safetylake.secret", None)
     if not value:
+        if not is_local(spark):
+            raise ValueError("set spark.safetylake.secret: subject pseudonyms need a key of their own")
         log.warning("spark.safetylake.secret is not set; using the demonstration key")
         return DEMO_SECRET
     return value
@@ -53,6 +60,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="safetylake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -7,7 +7,9 @@ Each table is one Parquet dataset under a folder; only the columns a job selects
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ["studies", "upload_files", "subject_rows", "lab_rows", "ae_rows", "landing_files",
@@ -35,3 +37,13 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when the path does not exist yet; other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
