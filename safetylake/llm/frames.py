@@ -36,7 +36,7 @@ def stored(df: DataFrame) -> DataFrame:
     Parquet takes a fraction of a checkpoint's space.
     """
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
