@@ -8,16 +8,18 @@ Secret, reporting date and default study come from the session (see ``plans.sett
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cohort, history, ingest, metrics, payload, silver
+from .operators import arms, audit, browse, cohort, history, ingest, metrics, payload, silver
 from .plans import export, refresh, report, settings
 from .plans.layers import Layers
 from .plans.store import TableStore
 from .sources import landing
 from .sources.tables import Tables
-from .streaming.ingest import load_batch, loaded_rows
+from .streaming.ingest import load_batch, loaded_rows, with_landed_rows
 from .streaming.sink import BatchLog
 
 
@@ -52,6 +54,22 @@ def silver_duplicate_rows(spark, folder):
     return layers(spark, folder).duplicate_rows
 
 
+def dropped_corrections(spark, folder):
+    ly = layers(spark, folder)
+    return audit.dropped_corrections(ly.subjects_annotated, ly.labs_annotated, ly.aes_annotated)
+
+
+def upload_outcomes(spark, folder):
+    ly = layers(spark, folder)
+    return audit.upload_outcomes(_t(spark, folder).upload_files, ly.subjects_annotated, ly.labs_annotated,
+                                 ly.aes_annotated)
+
+
+def site_data_quality(spark, folder):
+    ly = layers(spark, folder)
+    return audit.site_data_quality(ly.subjects_annotated, ly.labs_checked, ly.aes_checked)
+
+
 def gold_subjects(spark, folder):
     return layers(spark, folder).gold_subjects
 
@@ -129,27 +147,68 @@ def cluster_site_risk(spark, folder):
 
 
 def filter_subjects(spark, folder, site_id=None, arm=None, date_from=None, date_to=None):
-    return cohort.filter_subjects(layers(spark, folder).gold_subjects, site_id, arm, date_from,
-                                  date_to)
+    kept = cohort.filter_subjects(layers(spark, folder).gold_subjects, site_id, arm, date_from, date_to)
+    return kept.select("study_id", "subject_hash_id", "site_id", "arm", "start_date")
 
 
 def filter_aes(spark, folder, severity=None, site_id=None, arm=None, date_from=None, date_to=None):
     ly = layers(spark, folder)
-    return cohort.filter_aes(ly.gold_aes, ly.gold_subjects, severity, site_id, arm, date_from,
-                             date_to)
+    kept = cohort.filter_aes(ly.gold_aes, ly.gold_subjects, severity, site_id, arm, date_from, date_to)
+    return kept.select("study_id", "subject_hash_id", "ae_id", "severity", "ae_start_date")
 
 
 def filter_labs(spark, folder, test_code=None, site_id=None, arm=None, date_from=None,
                 date_to=None):
     ly = layers(spark, folder)
-    return cohort.filter_labs(ly.flagged_labs, ly.gold_subjects, test_code, site_id, arm, date_from,
+    kept = cohort.filter_labs(ly.flagged_labs, ly.gold_subjects, test_code, site_id, arm, date_from,
                               date_to)
+    return kept.select("study_id", "subject_hash_id", "visit_no", "test_code", "result_date",
+                       "result_value")
 
 
 def search_issues(spark, folder, text=None, source_table=None, action=None):
     return cohort.search_issues(layers(spark, folder).quality_issues, text, source_table, action)
 
 
+def ae_incidence_by_arm(spark, folder):
+    ly = layers(spark, folder)
+    return arms.ae_incidence_by_arm(ly.gold_subjects, ly.gold_aes)
+
+
+def arm_dashboard(spark, folder, site_id=None, severity=None, test_code=None, date_from=None,
+                  date_to=None):
+    settings.work_root(spark)
+    ly = layers(spark, folder)
+    return arms.arm_dashboard(ly.gold_subjects, ly.flagged_labs, ly.gold_aes, site_id, severity, test_code,
+                              date_from, date_to)
+
+
+def subject_lab_timeline(spark, folder, subject_hash_id=None):
+    settings.work_root(spark)
+    return browse.subject_lab_timeline(layers(spark, folder).gold_labs, subject_hash_id)
+
+
+def preview_table(spark, folder, table_name="silver_labs", page_size=100):
+    """All pages of a bronze, silver, gold or site table, in the order people read ids."""
+    settings.work_root(spark)
+    ly = layers(spark, folder)
+    if table_name in ("subject_rows", "lab_rows", "ae_rows"):
+        rows = ly.bronze(table_name)
+        return browse.preview_table(rows, rows.columns, [F.col("row_id")], page_size)
+    if table_name in ("site_summary", "site_predictions"):
+        rows = ly.table(table_name)
+        return browse.preview_table(rows.withColumn("row_id", F.lit(None).cast("long")), rows.columns,
+                                    [F.col("site_id")], page_size)
+    last = {"subjects": [], "labs": [F.col("result_date")], "aes": [F.coalesce("ae_id", F.lit(""))]}
+    layer, _, entity = table_name.partition("_")
+    if layer not in ("silver", "gold") or entity not in last:
+        raise ValueError(f"no table {table_name!r} to preview")
+    rows = ly.records(table_name)
+    columns = [c for c in rows.columns if c not in ("row_id", "_id")]
+    order = [*browse.natural_order("_id"), *last[entity], F.col("row_id")]
+    return browse.preview_table(rows, columns, order, page_size)
+
+
 def enrollment_by_site(spark, folder):
     return metrics.enrollment_by_site(layers(spark, folder).gold_subjects)
 
@@ -422,7 +481,13 @@ def list_predictions(spark, folder, k: int = 20):
     return history.list_predictions(_stored(spark, folder), k)
 
 
+def search_history(spark, folder, text="01", file_type=None, site_id=None, risk_group=None):
+    return cohort.search_history(_t(spark, folder).upload_files, _stored(spark, folder), text, file_type,
+                                 site_id, risk_group)
+
+
 def file_history(spark, folder):
+    settings.work_root(spark)
     return history.file_history(_t(spark, folder).upload_files)
 
 
@@ -488,6 +553,23 @@ def ingest_landing_files(spark, folder, target=None):
     return loaded_rows(log)
 
 
+def refresh_from_landing(spark, folder, target=None):
+    """Load newly landed files and rebuild all derived tables from stored and landed rows together.
+
+    Returns each site's totals and risk tier. A later run on the same ``target`` loads only new files.
+    """
+    target = target or settings.new_run_dir(spark, "landed")
+    ingest_landing_files(spark, folder, target)
+    ly = layers(spark, folder)
+    bronze = with_landed_rows(BatchLog(spark, target), {
+        n: ly.bronze(n) for n in ("subject_rows", "lab_rows", "ae_rows")})
+    studies = reduce(DataFrame.union, [rows.select("study_id") for rows in bronze.values()])
+    store = TableStore(spark, target)
+    refresh.refresh_studies(store, bronze, studies, ly.secret, ly.as_of)
+    tiers = store.read("site_predictions").select("study_id", "site_id", "predicted_risk_group")
+    return store.read("site_summary").join(tiers, ["study_id", "site_id"], "left")
+
+
 def new_bronze_records(spark, folder):
     t = _t(spark, folder)
     rows = ingest.ingest_rows(t.landing_files, t.upload_files)

@@ -1,4 +1,6 @@
-"""Cohort filters and the issue search.
+"""Cohort filters and searches.
+
+Filters keep all columns of their input, so every metric also works on filtered tables.
 
 Filters are optional and ANDed; an empty value means "no filter" and adds nothing to the
 plan, so Catalyst sees only the predicates that apply and pushes them to the scan.
@@ -43,7 +45,7 @@ def filter_subjects(gs: DataFrame, site_id=None, arm=None, date_from: dt.date |
         cond = cond & (F.col("site_id") == site_id)
     if _given(arm):
         cond = cond & (F.col("arm") == arm)
-    return gs.where(cond).select(*SUBJECT_KEY, "site_id", "arm", "start_date")
+    return gs.where(cond)
 
 
 def restrict_to_cohort(facts: DataFrame, gs: DataFrame, site_id=None, arm=None) -> DataFrame:
@@ -59,8 +61,7 @@ def filter_aes(ga: DataFrame, gs: DataFrame, severity=None, site_id=None, arm=No
     cond = _date_range("ae_start_date", date_from, date_to)
     if _given(severity):
         cond = cond & (F.col("severity") == severity)
-    out = restrict_to_cohort(ga.where(cond), gs, site_id, arm)
-    return out.select(*SUBJECT_KEY, "ae_id", "severity", "ae_start_date")
+    return restrict_to_cohort(ga.where(cond), gs, site_id, arm)
 
 
 def filter_labs(gl: DataFrame, gs: DataFrame, test_code=None, site_id=None, arm=None,
@@ -68,8 +69,7 @@ def filter_labs(gl: DataFrame, gs: DataFrame, test_code=None, site_id=None, arm=
     cond = _date_range("result_date", date_from, date_to)
     if _given(test_code):
         cond = cond & (F.col("test_code") == test_code)
-    out = restrict_to_cohort(gl.where(cond), gs, site_id, arm)
-    return out.select(*SUBJECT_KEY, "visit_no", "test_code", "result_date", "result_value")
+    return restrict_to_cohort(gl.where(cond), gs, site_id, arm)
 
 
 def search_issues(issues: DataFrame, text=None, source_table=None, action=None) -> DataFrame:
@@ -87,3 +87,26 @@ def search_issues(issues: DataFrame, text=None, source_table=None, action=None)
     if _given(action):
         cond = cond & (F.col("action") == action)
     return issues.where(cond).select("source_table", "row_id", "column_name", "reason")
+
+
+def search_history(files: DataFrame, predictions: DataFrame, text=None, file_type=None,
+                   site_id=None, risk_group=None) -> DataFrame:
+    """Uploaded files by name and stored predictions by site, in one list.
+
+    ``text`` is a substring in any case. ``file_type`` filters files alone; ``site_id`` (exact) and
+    ``risk_group`` (any case) filter predictions alone.
+    """
+    def matches(c: str) -> Column:
+        return F.lower(c).contains(F.lower(F.lit(text))) if _given(text) else F.lit(True)
+
+    files = files.where(matches("original_filename"))
+    if _given(file_type):
+        files = files.where(F.col("file_type") == file_type)
+    predictions = predictions.where(matches("site_id"))
+    if _given(site_id):
+        predictions = predictions.where(F.col("site_id") == site_id)
+    if _given(risk_group):
+        predictions = predictions.where(F.lower("predicted_risk_group") == F.lower(F.lit(risk_group)))
+    return (files.select(F.lit("files").alias("source"), F.col("file_id").alias("record_id"), "study_id",
+                         F.col("original_filename").alias("name"))
+            .union(predictions.select(F.lit("predictions"), "forecast_id", "study_id", "site_id")))

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _renamed_keys(df: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
+def renamed_keys(df: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     return df.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *extra)
 
 
-def _on(left: DataFrame, right: DataFrame, keys: list[str],
+def match_keys(left: DataFrame, right: DataFrame, keys: list[str],
         nullable: list[str] | None = None) -> Column:
     """Join condition on ``keys``; keys in ``nullable`` (default: all) compare nulls as equal.
 
@@ -33,12 +33,6 @@ def _on(left: DataFrame, right: DataFrame, keys: list[str],
     return cond
 
 
-def first_rows(df: DataFrame, keys: list[str], order_col: str = "row_id",
-               out: str = "kept_row_id") -> DataFrame:
-    """One row per key (nulls equal) with the smallest ``order_col``."""
-    return df.groupBy(*keys).agg(F.min(order_col).alias(out))
-
-
 def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
                out: str = "is_first", skew_safe: bool = True,
                eligible: str | None = None, nullable: list[str] | None = None) -> DataFrame:
@@ -64,8 +58,8 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
         return df.withColumn(out, F.coalesce(ok & (F.col(order_col) == first.over(w)),
                                              F.lit(False)))
     firsts = df.groupBy(*keys).agg(first.alias("_first")).where(F.col("_first").isNotNull())
-    firsts = _renamed_keys(firsts, keys, ["_first"])
-    cond = _on(df, firsts, keys, nullable) & (df[order_col] == firsts["_first"])
+    firsts = renamed_keys(firsts, keys, ["_first"])
+    cond = match_keys(df, firsts, keys, nullable) & (df[order_col] == firsts["_first"])
     return (df.join(firsts, cond, "left")
             .withColumn(out, F.col("_first").isNotNull())
             .drop("_first", *[f"_k_{k}" for k in keys]))
@@ -77,9 +71,9 @@ def dropped_repeats(df: DataFrame, keys: list[str], order_col: str = "row_id",
     """The eligible rows ``flag_first`` did not keep, each with the order value of the kept row."""
     ok = F.col(eligible) if eligible else F.lit(True)
     firsts = df.groupBy(*keys).agg(F.min(F.when(ok, F.col(order_col))).alias(out))
-    firsts = _renamed_keys(firsts.where(F.col(out).isNotNull()), keys, [out])
+    firsts = renamed_keys(firsts.where(F.col(out).isNotNull()), keys, [out])
     dups = df.where(ok & ~F.col(first_col))
-    return (dups.join(firsts, _on(dups, firsts, keys, nullable), "inner")
+    return (dups.join(firsts, match_keys(dups, firsts, keys, nullable), "inner")
             .drop(*[f"_k_{k}" for k in keys]))
 
 
@@ -100,8 +94,28 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, out: str,
         "_off", F.coalesce(F.sum("_n").over(
             Window.partitionBy(*keys).orderBy("_blk")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = _renamed_keys(offsets, keys, [F.col("_blk").alias("_k_blk"), "_off"])
-    cond = _on(within, offsets, keys, nullable=[]) & (within["_blk"] == offsets["_k_blk"])
+    offsets = renamed_keys(offsets, keys, [F.col("_blk").alias("_k_blk"), "_off"])
+    cond = match_keys(within, offsets, keys, nullable=[]) & (within["_blk"] == offsets["_k_blk"])
     return (within.join(offsets, cond, "inner")
             .withColumn(out, (F.col("_off") + F.col("_pos")).cast("long"))
             .drop("_blk", "_pos", "_off", "_k_blk", *[f"_k_{k}" for k in keys]))
+
+
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], out: str = "position") -> DataFrame:
+    """Number the rows of each key 1, 2, ... by ``order``, which must leave no ties.
+
+    Rows are range-sorted over all tasks, so that a key with very many rows spreads over several,
+    and stored with their place (``checkpoint``, which needs a checkpoint folder). What earlier
+    tasks hold of a key is then added to the places in the next.
+    """
+    stored = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("_at", F.monotonically_increasing_id())
+              .withColumn("_task", F.shiftright("_at", 33)).checkpoint())
+    runs = stored.groupBy(*keys, "_task").agg(F.min("_at").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_task")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    runs = renamed_keys(runs.withColumn("_before", F.coalesce(before, F.lit(0))), [*keys, "_task"],
+                         ["_start", "_before"])
+    place = F.col("_before") + F.col("_at") - F.col("_start") + 1
+    return (stored.join(runs, match_keys(stored, runs, [*keys, "_task"]))
+            .select(*df.columns, place.alias(out)))

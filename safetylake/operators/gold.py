@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,11 @@ from .joins import attach_dimension
 SUBJECT_KEY = ["study_id", "subject_hash_id"]
 
 
-def gold_subjects(silver_subjects: DataFrame) -> DataFrame:
-    """Analysis-ready subjects: no raw id or birth date; age group and enrolment calendar."""
+def gold_subjects(silver_subjects: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Analysis-ready subjects: no raw id or birth date; age group and enrolment calendar.
+
+    ``carry`` names further silver columns to keep, here and in the tables below.
+    """
     age = F.col("age_at_start")
     return silver_subjects.select(
         "study_id", "subject_hash_id", "site_id", "sex", "age_at_start",
@@ -23,10 +27,11 @@ def gold_subjects(silver_subjects: DataFrame) -> DataFrame:
         "arm", "start_date",
         F.year("start_date").alias("study_year"),
         F.month("start_date").alias("study_month"),
+        *carry,
     )
 
 
-def flagged_labs(silver_labs: DataFrame) -> DataFrame:
+def flagged_labs(silver_labs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Lab rows with ULN ratio, ALT > 3 x ULN flag and safety signal: all that lab metrics need."""
     hi = F.col("ref_high")
     raw_ratio = F.when(hi > 0, F.col("result_value") / hi)
@@ -39,18 +44,20 @@ def flagged_labs(silver_labs: DataFrame) -> DataFrame:
         flag.alias("alt_3x_uln_flag"),
         F.when(flag, "ALT_CRITICAL").when(F.col("result_status") == "HIGH", "LAB_HIGH")
         .otherwise("NORMAL").alias("safety_signal"),
+        *carry,
     )
 
 
-def gold_labs(silver_labs: DataFrame, silver_subjects: DataFrame) -> DataFrame:
+def gold_labs(silver_labs: DataFrame, silver_subjects: DataFrame,
+              carry: Sequence[str] = ()) -> DataFrame:
     """``flagged_labs`` and the study day, the only column that needs the subjects."""
     starts = silver_subjects.select(*SUBJECT_KEY, F.col("start_date").alias("_start"))
-    labs = flagged_labs(silver_labs)
+    labs = flagged_labs(silver_labs, carry)
     return (attach_dimension(labs, starts, SUBJECT_KEY, "left")
             .select(*labs.columns, F.datediff("result_date", "_start").alias("study_day")))
 
 
-def gold_aes(silver_aes: DataFrame) -> DataFrame:
+def gold_aes(silver_aes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """AEs with a severity score and a seriousness/severity signal."""
     serious = F.col("serious_flag") == "Y"
     severe = F.col("severity") == "SEVERE"
@@ -61,6 +68,7 @@ def gold_aes(silver_aes: DataFrame) -> DataFrame:
         .cast("int").alias("severity_score"),
         F.when(serious & severe, "SERIOUS_SEVERE").when(serious, "SERIOUS")
         .when(severe, "SEVERE_AE").otherwise("NORMAL").alias("safety_signal"),
+        *carry,
     )
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .dedup import number_rows
+
 PREDICTION_KEY = ["study_id", "site_id", "prediction_date"]
 PREDICTION_VALUES = ["predicted_total_ae", "predicted_total_serious_events",
                      "predicted_total_ae_signal_count", "predicted_new_subjects",
@@ -104,9 +106,11 @@ def list_predictions(stored: DataFrame, k: int = 20) -> DataFrame:
 
 
 def file_history(manifest: DataFrame) -> DataFrame:
-    w = Window.partitionBy("study_id").orderBy(F.desc("uploaded_at"), F.desc("file_id"))
-    return manifest.select("study_id", F.row_number().over(w).alias("position"), "file_id",
-                           "original_filename", "file_type", "record_count", "processed")
+    files = manifest.select("study_id", "file_id", "original_filename", "file_type", "record_count",
+                            "processed", "uploaded_at")
+    return number_rows(files, ["study_id"], [F.desc("uploaded_at"), F.desc("file_id")]).select(
+        "study_id", F.col("position").cast("int"), "file_id", "original_filename", "file_type",
+        "record_count", "processed")
 
 
 def ingest_summary(manifest: DataFrame) -> DataFrame:

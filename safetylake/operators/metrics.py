@@ -142,12 +142,20 @@ def _liver(gl: DataFrame) -> DataFrame:
         F.max(F.when(alt, r)).alias("max_alt_ratio"), F.max(F.when(tbili, r)).alias("max_tbili_ratio"))
 
 
-def liver_flag_rows(gl: DataFrame, studies: DataFrame) -> DataFrame:
-    """Rows over liver thresholds, and ALT rows of subjects who also have raised bilirubin."""
-    per = _liver(gl).groupBy(STUDY).agg(
+def liver_flag_rows(gl: DataFrame, studies: DataFrame, all_labs: DataFrame | None = None) -> DataFrame:
+    """Rows over liver thresholds, and ALT rows of subjects who also have raised bilirubin.
+
+    Where ``gl`` is a filtered table, ``all_labs`` is the whole one, in which to look for raised
+    bilirubin.
+    """
+    subjects, raised = _liver(gl), F.col("tbili_rows") > 0
+    if all_labs is not None:
+        known = _liver(all_labs).select(*SUBJECT_KEY, raised.alias("raised"))
+        subjects, raised = subjects.join(known, SUBJECT_KEY, "left"), F.col("raised")
+    per = subjects.groupBy(STUDY).agg(
         F.sum("alt_rows").alias("alt_rows"), F.sum("ast_rows").alias("ast_rows"),
         F.sum("tbili_rows").alias("tbili_rows"),
-        F.sum(F.when(F.col("tbili_rows") > 0, F.col("alt_rows")).otherwise(0)).alias("hys_law_rows"))
+        F.sum(F.when(raised, F.col("alt_rows")).otherwise(0)).alias("hys_law_rows"))
     return _per_study(studies, per, ["alt_rows", "ast_rows", "tbili_rows", "hys_law_rows"])
 
 

@@ -17,6 +17,8 @@ Order of checks (a reject ends a row's checks, a warning does not):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def _explode_issues(annotated: DataFrame, source: str) -> DataFrame:
 
 
 def annotate_subjects(bronze: DataFrame) -> DataFrame:
-    b = bronze.select("row_id", "study_id", "subject_id", "site_id", "sex", "dob", "arm",
+    b = bronze.select("row_id", "study_id", "file_id", "subject_id", "site_id", "sex", "dob", "arm",
                       "start_date", norm_code("subject_id").alias("_id"))
     with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True,
                          nullable=[])
@@ -81,8 +83,12 @@ def annotate_subjects(bronze: DataFrame) -> DataFrame:
     return a.unionByName(no_id, allowMissingColumns=True)
 
 
-def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None = None) -> DataFrame:
-    """One row per (study, subject): the first row of each id, if its fields are all valid."""
+def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None = None,
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (study, subject): the first row of each id, if its fields are all valid.
+
+    ``carry`` names further columns of the annotated rows to keep, here and in the tables below.
+    """
     a = annotated if annotated is not None else annotate_subjects(bronze)
     return a.where("_passed").select(
         "study_id",
@@ -94,6 +100,7 @@ def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None
         F.col("_arm").alias("arm"),
         F.col("_start").alias("start_date"),
         F.floor(F.datediff("_start", "_dob") / F.lit(365)).cast("int").alias("age_at_start"),
+        *carry,
     )
 
 
@@ -102,7 +109,7 @@ def silver_subjects(bronze: DataFrame, secret: str, annotated: DataFrame | None
 
 def check_labs(bronze: DataFrame, standard_units=None, conversions=None) -> DataFrame:
     """Every bronze lab row with its cleaned values, validity and issues (no deduplication)."""
-    b = bronze.select("row_id", "study_id", "subject_id", "visitno", "testcode", "resultvalue",
+    b = bronze.select("row_id", "study_id", "file_id", "subject_id", "visitno", "testcode", "resultvalue",
                       "units", "reflow", "refhigh", "resultdate",
                       norm_code("subject_id").alias("_id"))
     with_id = b.where(F.col("_id").isNotNull()).withColumn(
@@ -157,7 +164,8 @@ def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None,
     return v.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
-def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = None) -> DataFrame:
+def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = None,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned lab results, one per (study, subject, visit, test, date)."""
     a = annotated if annotated is not None else annotate_labs(bronze)
     status = (F.when(F.col("_ref_low").isNotNull() & (F.col("_value") < F.col("_ref_low")), "LOW")
@@ -178,6 +186,7 @@ def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = No
         (status != "NORMAL").alias("abnormal_flag"),
         (~F.col("_unit_unknown")).alias("unit_validation_flag"),
         F.when(F.col("_unit_unknown"), "UNIT_UNKNOWN").otherwise("VALID").alias("data_quality_flag"),
+        *carry,
     )
 
 
@@ -186,7 +195,7 @@ def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = No
 
 def check_aes(bronze: DataFrame) -> DataFrame:
     """Every bronze AE row with its cleaned values, validity and issues (no deduplication)."""
-    b = bronze.select("row_id", "study_id", "subject_id", "ae_id", "pt_code", "pt_name",
+    b = bronze.select("row_id", "study_id", "file_id", "subject_id", "ae_id", "pt_code", "pt_name",
                       "severity", "related", "serious", "ae_start_date",
                       norm_code("subject_id").alias("_id"))
     a = b.where(F.col("_id").isNotNull()).select(
@@ -231,7 +240,8 @@ def annotate_aes(bronze: DataFrame, checked: DataFrame | None = None) -> DataFra
     return a.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 
-def silver_aes(bronze: DataFrame, secret: str, annotated: DataFrame | None = None) -> DataFrame:
+def silver_aes(bronze: DataFrame, secret: str, annotated: DataFrame | None = None,
+               carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned adverse events, one per (study, subject, AE id)."""
     a = annotated if annotated is not None else annotate_aes(bronze)
     return a.where("_passed").select(
@@ -246,6 +256,7 @@ def silver_aes(bronze: DataFrame, secret: str, annotated: DataFrame | None = Non
         F.col("_serious").alias("serious_flag"),
         F.col("_date").alias("ae_start_date"),
         F.lit("VALID").alias("data_quality_flag"),
+        *carry,
     )
 
 

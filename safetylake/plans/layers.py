@@ -152,3 +152,15 @@ class Layers:
     def table(self, name: str) -> DataFrame:
         """A derived table by name (silver_subjects, gold_labs, site_summary, ...)."""
         return getattr(self, name)
+
+    def records(self, name: str) -> DataFrame:
+        """A silver or gold table with the bronze ``row_id`` and cleaned subject id (``_id``) of each row."""
+        carry = ["row_id", "_id"]
+        layer, _, entity = name.partition("_")
+        annotated = getattr(self, f"{entity}_annotated")
+        rows = getattr(silver, f"silver_{entity}")(None, self.secret, annotated, carry)
+        if layer == "silver":
+            return rows
+        if entity == "labs":
+            return gold.gold_labs(rows, self.silver_subjects, carry)
+        return getattr(gold, name)(rows, carry)
