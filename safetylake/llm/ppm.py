@@ -8,10 +8,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from safetylake.llm.frames import stored
+from safetylake.llm.frames import cut, stored
 from safetylake.llm.words import as_bytes, remainder, texts
 
 ORDER = 4  # longest context in bytes
@@ -19,6 +19,7 @@ BLOCK_BYTES = 12 << 20  # text that one task scores at once
 BLOCK_WORDS = 100_000  # words whose code lengths one task adds up at once
 TASK_GRAMS = 100_000  # grams whose code lengths one task works out at once
 RESTART = (30.0, 300.0, 3000.0)  # words from which a text's own dictionary weighs half
+LANGUAGES = 8  # dictionaries: one for each of the largest languages but the last, which all others share
 
 
 # The trie: every word is read with a blank before and after it, and a context never reaches
@@ -47,11 +48,21 @@ def shorten(gram: np.ndarray) -> np.ndarray:
     return (gram & (1 << 8 * order) - 1) | order - 1 << 48
 
 
+def _by_language(words: pa.Table) -> np.ndarray:
+    """The column ``n`` as one row per word and one column per language."""
+    n = words.column("n").combine_chunks()
+    return n.flatten().to_numpy().reshape(len(n), -1)
+
+
 def _block_grams(words: pa.Table) -> pa.Table:
-    """(block, gram, n): the distinct longest grams of a block's words and how often they were seen."""
+    """(block, gram, n): the distinct longest grams of a block's words and how many known words have them.
+
+    Every known word counts once, however frequent: the trie is asked for words that no dictionary has.
+    """
     gram, word = grams(words.column("word").to_pylist())
     gram, at = np.unique(gram, return_inverse=True)
-    n = np.bincount(at, words.column("n").to_numpy()[word]).astype(np.int64)
+    known = _by_language(words).any(axis=1)
+    n = np.bincount(at, known[word]).astype(np.int64)
     block = pa.array(np.full(len(gram), words.column("block")[0].as_py()))
     return pa.table({"block": block, "gram": pa.array(gram), "n": pa.array(n)})
 
@@ -127,7 +138,7 @@ def _costs_with(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     """``code_lengths`` over the rows of one context ending."""
     def costs(rows: pa.Table) -> pa.Table:
         cost = code_lengths(rows.column("gram").to_numpy(), rows.column("n").to_numpy(), pairs)
-        return pa.table({"gram": rows.column("gram"), "cost": pa.array(cost)})
+        return pa.table({"gram": rows.column("gram"), "cost": pa.array(cost, pa.float32())})
 
     return costs
 
@@ -139,7 +150,19 @@ def _word_costs(words: pa.Table, costs: pa.Table) -> pa.Table:
     gram, word = grams(words.column("word").to_pylist())
     cost = costs.column("cost").to_numpy()[order][np.searchsorted(known[order], gram)]
     return pa.table({"word": words.column("word"), "n": words.column("n"),
-                     "cost": np.bincount(word, cost, words.num_rows)})
+                     "cost": pa.array(np.bincount(word, cost, words.num_rows), pa.float32())})
+
+
+def dictionary_costs(n: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """log10 probability of words (rows) by the dictionary of each language (columns).
+
+    A dictionary is the longest context of all, a whole word. Escapes are estimated as in the trie:
+    a word seen n times, in N words of D kinds, has (n - 1/2) / N, and D / 2N is left for the trie.
+    """
+    total = np.maximum(tokens, 1)
+    escape = np.where(tokens > 0, kinds / 2 / total, 1.0)
+    seen = np.maximum(n - 0.5, 0) / total + escape * np.power(10.0, np.maximum(cost, -290.0))[:, None]
+    return np.where(n > 0, np.log10(seen), np.log10(escape) + cost[:, None])
 
 
 # Texts: dealt into blocks of bounded size, each of which gets the words it needs.
@@ -190,7 +213,7 @@ def text_scores(text: np.ndarray, times: np.ndarray, cost: np.ndarray) -> np.nda
     """log10 probability of texts 0, 1, ... whose distinct words occur ``times`` and cost ``cost``.
 
     Each text keeps a dictionary of its own. After i words, the next is drawn from it with
-    probability i / (i + r) and from the trie otherwise, so a word that was seen c times has
+    probability i / (i + r) and from the corpus otherwise, so a word that was seen c times has
     probability (c + r p) / (i + r). The product does not depend on the words' order. r is not
     known beforehand; a text's probability is the mean over the values in ``RESTART``.
     """
@@ -201,48 +224,72 @@ def text_scores(text: np.ndarray, times: np.ndarray, cost: np.ndarray) -> np.nda
     return (np.logaddexp.reduce(scores) - np.log(len(RESTART))) / np.log(10)
 
 
-def _score_block(block: pa.Table, words: pa.Table, total: int, distinct: int) -> pa.Table:
-    place = words.column("place").to_numpy()
-    n, cost = np.zeros(len(place), np.int64), np.zeros(len(place))
-    n[place], cost[place] = words.column("n").to_numpy(), words.column("cost").to_numpy()
-    base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
+def _score_block(block: pa.Table, words: pa.Table, tokens: np.ndarray, kinds: np.ndarray,
+                 distinct: int) -> pa.Table:
+    """Score a block's texts. Each names the dictionary that suits it best, then its words."""
+    place = np.argsort(words.column("place").to_numpy())
+    by_language = _by_language(words)[place]
+    costs = dictionary_costs(by_language, words.column("cost").to_numpy()[place].astype(float), tokens, kinds)
+    n = by_language.sum(axis=1)
+    base = np.log10((n + 0.5) / (tokens.sum() + 0.5 * (distinct + 1)))
     at = block.column("places").combine_chunks()
     text = np.repeat(np.arange(len(at)), np.diff(at.offsets.to_numpy()))
     at = at.flatten().to_numpy()
     times = block.column("times").combine_chunks().flatten().to_numpy().astype(np.int64)
     whole = lambda x: np.bincount(text, x).astype(np.int64)
+    best = np.argmax([np.bincount(text, times * c[at]) for c in costs.T], axis=0)
+    score = text_scores(text, times, costs[at, best[text]]) - np.log10(len(tokens))
     return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
                      "n_tokens": whole(times), "n_known": whole(times * (n[at] > 0)),
-                     "base_score": np.bincount(text, times * base[at]), "score": text_scores(text, times, cost[at])})
+                     "base_score": np.bincount(text, times * base[at]), "score": score})
+
+
+def _languages(rows: DataFrame) -> tuple[Column, list[int]]:
+    """The number of each row's language, and how many blocks the texts of each number fill."""
+    sizes = cut(rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")))
+    largest = (sizes.where("lang is not null").orderBy(F.desc("bytes"), "lang").limit(LANGUAGES - 1).collect())
+    others = (sizes.agg(F.sum("bytes")).first()[0] or 0) - sum(r["bytes"] for r in largest)
+    names = F.array(*[F.lit(r["lang"]) for r in largest]).cast("array<string>")
+    number = F.coalesce(F.array_position(names, F.col("lang")), F.lit(0)).cast("int")
+    return number, [size // BLOCK_BYTES + 1 for size in (others, *[r["bytes"] for r in largest])]
 
 
 def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
+                text: str = "text", lang: str = "lang") -> DataFrame:
     """Log10 probability of every whole text under a byte-context model of the others.
 
     Texts are read with A-Z in lower case, as words between blanks and one end. The model learns
     from all texts whose id is not in the fold ``held_out``: a trie of byte contexts with escapes
-    and symbol exclusion gives every word its code length, also words never seen; each text is
-    then scored with these and with a dictionary of its own that grows as it is read.
+    and symbol exclusion gives every word its code length, also words never seen. Dictionaries of
+    the languages of the training texts stand above it. Each text is scored with the one that
+    suits its words best, whatever its own ``lang`` says, at the cost of naming it, and with a
+    dictionary of its own that grows as it is read.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training texts),
     train_tokens, base_score (smoothed unigram log10 probability) and score. Null and empty
     texts consist of the end alone. Rows with null or repeated ids count one by one. An empty
-    table gives no rows; without training texts all bytes are equally likely.
+    table gives no rows; without training texts all bytes are equally likely. Null and rare
+    languages share a dictionary.
 
     Words and contexts are counted in Spark. What a task needs of these tables, which grow with
     the corpus, is joined to its block of texts by key, so none is sent to every task.
     """
-    raw = as_bytes(text)
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), raw.alias("text"),
-                       (remainder(F.col(doc_id), folds) == held_out).alias("held_out"))
-    blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), as_bytes(text).alias("text"),
+                       (remainder(F.col(doc_id), folds) == held_out).alias("held_out"),
+                       F.col(lang).cast("string").alias("lang"))
+    # Texts of one language share most of their words, so a block of them needs fewer.
+    number, blocks = _languages(rows)
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.element_at(F.array(*map(F.lit, blocks)), number + 1))
+    rows = rows.select("doc_id", "text", "held_out", (part * len(blocks) + number).cast("long").alias("block"))
     read = stored(rows.groupBy("block").applyInArrow(_read_block, BLOCK_TYPES))
     found = read.where("word is not null").select("block", "word", "place", "n")
-    words = stored(found.groupBy("word").agg(F.sum("n").alias("n")))
-    size = words.agg(F.count("*").alias("all"), F.sum("n").alias("total"),
-                     F.count_if(F.col("n") > 0).alias("distinct")).first()
+    of_language = [F.sum(F.when(F.col("block") % len(blocks) == i, F.col("n")).otherwise(0)) for i in range(len(blocks))]
+    words = stored(found.groupBy("word").agg(F.array(*of_language).alias("n")))
+    counts = [F.col("n")[i] for i in range(len(blocks))]
+    size = words.agg(F.count("*").alias("all"), F.count_if(F.exists("n", lambda n: n > 0)).alias("distinct"),
+                     F.array(*[F.coalesce(F.sum(n), F.lit(0)) for n in counts]).alias("tokens"),
+                     F.array(*[F.count_if(n > 0) for n in counts]).alias("kinds")).first()
+    tokens, kinds = np.array(size["tokens"], np.int64), np.array(size["kinds"], np.int64)
     dealt = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(size["all"] // BLOCK_WORDS + 1)))
     needed = stored(dealt.groupBy("block").applyInArrow(_block_grams, "block long, gram long, n long"))
     trie = stored(needed.groupBy("gram").agg(F.sum("n").alias("n")))
@@ -252,15 +299,14 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
     # Contexts that end in the same two bytes need nothing of the others but these pairs.
     ending = F.when(F.shiftright("gram", 48) > 1, F.shiftright("gram", 8).bitwiseAND(0xFFFF)).otherwise(-1)
     costs = (trie.groupBy(F.pmod(F.xxhash64(ending), F.lit(trie.count() // TASK_GRAMS + 1)))
-             .applyInArrow(_costs_with(pairs), "gram long, cost double"))
+             .applyInArrow(_costs_with(pairs), "gram long, cost float"))
     word_costs = (dealt.groupBy("block").cogroup(needed.select("block", "gram").join(costs, "gram").groupBy("block"))
-                  .applyInArrow(_word_costs, "word binary, n long, cost double"))
-    total = size["total"] or 0
+                  .applyInArrow(_word_costs, "word binary, n array<long>, cost float"))
     needs = (found.drop("n").join(word_costs, "word")
              .select(F.col("block").alias("part"), "place", "n", "cost"))
     scored = (read.where("word is null").select("block", "doc_id", "held_out", "places", "times").groupBy("block")
               .cogroup(needs.groupBy("part"))
-              .applyInArrow(partial(_score_block, total=total, distinct=size["distinct"]),
+              .applyInArrow(partial(_score_block, tokens=tokens, kinds=kinds, distinct=size["distinct"]),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),
                          "base_score", "score")

@@ -247,6 +247,22 @@ def test_code_lengths_follow_the_plain_definition():
         assert math.isclose(found[i], plain, abs_tol=1e-9), text
 
 
+def test_a_dictionary_and_its_escape_share_all_probability():
+    n, trie = np.array([[3, 0], [1, 0], [0, 0], [0, 0]]), np.log10([0.5, 0.25, 0.125, 0.125])
+    costs = ppm.dictionary_costs(n, trie, n.sum(axis=0), (n > 0).sum(axis=0))
+    assert np.allclose((10**costs).sum(axis=0), 1) and np.allclose(costs[:, 1], trie) and costs[0, 0] > costs[1, 0]
+
+
+def test_likelihood_of_unseen_texts_beats_word_frequencies(spark):
+    rng = random.Random(11)
+    stock = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(300)]
+             for lang, letters in (("aa", "aeiourst"), ("bb", "yäöklmnp"), (None, "xqzwvhg"))}
+    rows = [(i, " ".join(rng.choices(stock[lang], k=80)), lang) for i, lang in enumerate([*stock] * 100)]
+    found = ppm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    held = [r for r in found if r.held_out]
+    assert len(found) == 300 and np.mean([r.score > r.base_score for r in held]) > 0.9
+
+
 def test_likelihood_counts_and_base_score(spark):
     texts = prose(60, seed=9) + [None, "", "Zebra zebra ZEBRA"]
     rows = {r.doc_id: r for r in ppm.score_texts(documents(spark, texts)).collect()}
