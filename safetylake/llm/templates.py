@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,42 +23,49 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl dl l gal s sec min h
          "gram grams kilogram kilograms pound pounds ounce ounces litre litres liter liters gallon gallons "
          "dollar dollars cent cents euro euros degree degrees percent")
 KINDS = {"number": 1, "unit": 2, "name": 3}
-EDGES = b"\"'()[]{}<>.,;:!?*"
-NUMBER = re.compile(rb"[+-]?[$\xc2\xa3\xe2\x82\xac]*[0-9][0-9.,:/]*%?$")
+EDGES = punctuation + "£€¿¡«»“”„‘’…"  # what may stand around a word without being part of it
+NUMBER = re.compile("[0-9][0-9.,:/]*$")
 FILTER_BITS = 24  # the window filter is 2 MB, however many windows there are
 MOST_KNOWN = 200_000  # words a task remembers the code of
 
 
+def bare(raw: bytes) -> str:
+    return raw.decode(errors="ignore").strip(EDGES)
+
+
 class Codes(dict):
     """Code of a raw word: its hash with the low four bits free for what the word is.
 
-    Bits 0 and 1 hold the placeholder kind, bit 2 is set when the word starts with a capital,
-    bit 3 when it ends a sentence.
+    Bits 0 and 1 hold the placeholder kind, bit 2 is set when the word starts with a capital
+    and goes on in lower case, bit 3 when it ends a sentence.
     """
 
-    units = frozenset(UNITS.encode().split())
+    units = frozenset(UNITS.split())
 
     def __missing__(self, raw: bytes) -> int:
         if len(self) > MOST_KNOWN:
             self.clear()
-        word = raw.strip(EDGES)
-        kind = KINDS["number"] if NUMBER.match(word) else KINDS["unit"] if word.lower() in self.units else 0
-        capital = word[:1].isupper() or (word[:1] == b"\xc3" and b"\x80" <= word[1:2] <= b"\x9e")
+        word = bare(raw)
+        folded = word.casefold()
+        kind = KINDS["number"] if NUMBER.match(word) else KINDS["unit"] if folded in self.units else 0
+        capital = word[:1].isupper() and not word.isupper()
         ends = raw.rstrip(b"\"')]")[-1:] in (b".", b"!", b"?", b":")
-        code = xxhash.xxh64_intdigest(word.lower()) & ~15 | kind | capital << 2 | ends << 3
+        code = xxhash.xxh64_intdigest(folded) & ~15 | kind | capital << 2 | ends << 3
         self[raw] = code
         return code
 
 
-def canonical(words: list[bytes], codes: Codes) -> tuple[np.ndarray, np.ndarray]:
+def canonical(words: list[bytes], codes: Codes, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(code, kind) of each word; numbers, units and names of one kind share a code.
 
-    A name is a capitalised word that does not begin a sentence.
+    A name is a capitalised word that does not begin a sentence. Without ``names`` it is a word
+    like any other, as it must be in texts all in capitals or all in lower case.
     """
     raw = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     kind = (raw & np.uint64(3)).astype(np.int8)
-    begins = np.concatenate([[True], (raw[:-1] & np.uint64(8)) > 0])
-    kind[((raw & np.uint64(4)) > 0) & ~begins & (kind == 0)] = KINDS["name"]
+    begins = np.concatenate([[True], (raw[:-1] & np.uint64(8)) > 0])[:len(raw)]
+    if names:
+        kind[((raw & np.uint64(4)) > 0) & ~begins & (kind == 0)] = KINDS["name"]
     return np.where(kind > 0, kind.astype(np.uint64), raw >> np.uint64(4) << np.uint64(4)), kind
 
 
@@ -71,20 +80,24 @@ def windows(code: np.ndarray, width: int) -> np.ndarray:
 
 def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
              known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """(id, hash, at, total, slots) of windows; ``slots`` are the words behind placeholders.
+    """(id, reading, hash, at, total, slots) of windows; ``slots`` are the words behind placeholders.
 
     With ``known``, a bit for each hash prefix, only windows that may be in the benchmark are
     passed on, and windows of the widths in ``shorter`` too. Without it, texts are benchmark
-    items: all windows are passed on, and an item below ``width`` words is one window.
+    items: all windows are passed on, and an item below ``width`` words is one window. Items with
+    names are read a second time with the names as ordinary words.
     Windows with fewer than two ordinary words say too little and are left out.
     """
     codes = Codes()
     for batch in batches:
-        out = [[] for _ in range(5)]
+        out = [[] for _ in range(6)]
         for key, text in zip(batch.column("id"), texts(batch.column("text")), strict=True):
             words = text.split()
-            code, kind = canonical(words, codes) if words else (np.zeros(0, np.uint64), np.zeros(0, np.int8))
-            for w in [width, *shorter] if known is not None else [min(width, max(len(words), 1))]:
+            readings = [canonical(words, codes)]
+            if known is None and (readings[0][1] == KINDS["name"]).any():
+                readings.append(canonical(words, codes, names=False))
+            widths = [width, *shorter] if known is not None else [min(width, max(len(words), 1))]
+            for (reading, (code, kind)), w in product(enumerate(readings), widths):
                 hashes = windows(code, w)
                 if known is not None:
                     place = hashes >> np.uint64(64 - FILTER_BITS)
@@ -94,14 +107,14 @@ def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
                 plain = np.concatenate([[0], np.cumsum(kind == 0)])
                 at = at[plain[at + w] - plain[at] >= min(2, w)]
                 for i in at.tolist():
-                    slots = [words[i + j].strip(EDGES).lower() for j in np.flatnonzero(kind[i:i + w])]
-                    for column, value in zip(out, (key.as_py(), int(hashes[i].view(np.int64)), i, len(at), slots),
+                    slots = [bare(words[i + j]).casefold() for j in np.flatnonzero(kind[i:i + w])]
+                    for column, value in zip(out, (key.as_py(), reading, int(hashes[i].view(np.int64)), i, len(at), slots),
                                              strict=True):
                         column.append(value)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.int32(),
-                                                  pa.list_(pa.binary())), strict=True)],
-            ["id", "hash", "at", "total", "slots"])
+            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(),
+                                                  pa.list_(pa.string())), strict=True)],
+            ["id", "reading", "hash", "at", "total", "slots"])
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, similarity: float = 0.8,
@@ -113,14 +126,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int =
     its runs occur in the document. Runs in the same relative place must fill the slots
     consistently: one value in the item always stands for one value in the document and the
     reverse, or that place does not count. So a question asked with other numbers is found, and
-    text that only looks like it is not.
+    text that only looks like it is not. Texts in capitals or in lower case do not show their
+    names; there an item is found with the names it has.
 
     Corpus windows first pass a filter of fixed size that holds a bit for each benchmark
     window's hash prefix, so only likely matches are shuffled. Null and empty texts hold
     nothing; rows with a repeated doc_id count as one document, as do those with a null one.
     Items without ordinary words, or below two words, are not looked for.
     """
-    schema = "id long, hash long, at int, total int, slots array<binary>"
+    schema = "id long, reading int, hash long, at int, total int, slots array<string>"
     items = benchmark.select(F.col(item_id).cast("long").alias("id"), as_bytes(text).alias("text")).distinct()
     items = cut(items.where(F.size(F.split(F.trim(F.col("text").cast("string")), r"\s+")) > 1)
                 .mapInArrow(partial(_matches, width=width, shorter=[], known=None), schema))
@@ -138,13 +152,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int =
     met = (seen.select(F.col("id").alias("doc"), "hash", F.col("at").alias("there"), F.col("slots").alias("values"))
            .join(items.withColumnRenamed("id", "item"), "hash").withColumn("shift", F.col("there") - F.col("at")))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("values").alias("b")))))
-    places = (met.groupBy("doc", "item", "shift")
+    places = (met.groupBy("doc", "item", "reading", "shift")
               .agg(pairs.alias("pairs"), F.collect_set("at").alias("found"), F.max("total").alias("total")))
     one_to_one = ((F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))) == F.size("pairs"))
                   & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["b"]))) == F.size("pairs")))
     found = F.size(F.array_distinct(F.flatten(F.collect_set("found"))))
-    return (places.where(one_to_one).groupBy("doc", "item").agg((found / F.max("total")).alias("coverage"))
-            .where(F.col("coverage") >= similarity)
+    return (places.where(one_to_one).groupBy("doc", "item", "reading").agg((found / F.max("total")).alias("coverage"))
+            .where(F.col("coverage") >= similarity).groupBy("doc", "item").agg(F.max("coverage").alias("coverage"))
             .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage"))
 
 

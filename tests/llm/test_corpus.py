@@ -121,10 +121,11 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     other = "A train leaves with 52 people and then Bella counts 9 bags before 52 people sit down again."
     mixed = "A train leaves with 52 people and then Bella counts 9 bags before 61 people sit down again."
     filler = prose(6, seed=8)
-    docs = documents(spark, [filler[0] + " " + item, other + " " + filler[1], mixed, filler[2], None, "", "short one", "x " * 50_000])
-    bench = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "1 2 3 4 5 6 7")], "item_id long, text string")
+    docs = documents(spark, [filler[0] + " " + item, other + " " + filler[1], mixed, filler[2], None, "", "short one", "x " * 50_000,
+                             "BUY!! " + item.upper() + "!! NOW!!", item.lower(), "¡¡Straße ñandú!! " + filler[3]])
+    bench = spark.createDataFrame([(1, item), (2, "short one"), (3, None), (4, "1 2 3 4 5 6 7"), (5, "straße Ñandú")], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in templates.find_benchmark_items(docs, bench).collect()}
-    assert found == {(0, 1), (1, 1), (6, 2)}
+    assert found == {(0, 1), (1, 1), (6, 2), (8, 1), (9, 1), (10, 5)}
     assert {r.doc_id for r in templates.drop_contaminated(docs, bench).collect()} == {2, 3, 4, 5, 7}
 
 
