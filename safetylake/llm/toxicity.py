@@ -23,9 +23,14 @@ MOST_WORDS = 500_000  # distinct words a task counts before it passes them on
 
 
 def words_of(text: bytes) -> set[bytes]:
-    """A text's words, and the first four bytes of each, starred, which inflected forms share."""
+    """A text's words and stems.
+
+    A stem, the first four bytes of a word, has a star, and one more if several of its forms occur:
+    insults come in many forms, and one form alone may be an innocent word.
+    """
     words = set(text.lower().translate(BREAKS).split())
-    return words | {w[:4] + b"*" for w in words}
+    stems = Counter(w[:4] for w in words)
+    return words | {s + b"*" for s in stems} | {s + b"**" for s, forms in stems.items() if forms > 1}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
