@@ -14,32 +14,46 @@ from pyspark.sql import functions as F
 from safetylake.llm.frames import cut, stored
 from safetylake.llm.words import as_bytes, remainder, texts
 
-ORDER = 4  # longest context in bytes
-BLOCK_BYTES = 12 << 20  # text that one task scores at once
-BLOCK_WORDS = 100_000  # words whose code lengths one task adds up at once
+ORDER = 5  # longest context in bytes; with the symbol it fills six bytes of a long
+BLOCK_BYTES = 24 << 20  # text that one task reads at once
+PIECE = 2 << 20  # symbols whose grams a task holds at once
 TASK_GRAMS = 100_000  # grams whose code lengths one task works out at once
 RESTART = (30.0, 300.0, 3000.0)  # words from which a text's own dictionary weighs half
 LANGUAGES = 8  # dictionaries: one for each of the largest languages but the last, which all others share
 
 
-# The trie: every word is read with a blank before and after it, and a context never reaches
-# back over the blank before. The end of a text is the empty word.
+# The trie: a text is read as its words with one blank between them, and contexts reach back over
+# blanks to the text's start. The end of a text is the empty word, a blank after a blank.
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(gram, word) for every symbol of every word: its longest context, then the symbol.
+def line_of(text: bytes) -> bytes:
+    """The text's words in order, A-Z in lower case, each with a blank after it."""
+    return b" ".join([*text.lower().split(), b""])
 
-    The top two bytes of a gram hold the context's length, the others its bytes.
+
+def grams(lines: list[bytes], first: int = 0, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(gram, line) for every symbol of every line: its longest context, then the symbol.
+
+    Every line gets a blank before and after it. The top two bytes of a gram hold the context's
+    length, the others its bytes. ``first`` and ``last`` bound the symbols, counted over all lines.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    raw = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8).astype(np.int64)
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = np.arange(len(raw)) - starts
-    code = raw.copy()
+    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 2)
+    starts = np.concatenate([[0], ends[:-1]])
+    last = min(ends[-1], ends[-1] if last is None else last)
+    raw = np.frombuffer(bytes(ORDER) + b"".join([b" %b " % x for x in lines]), np.uint8)[first:last + ORDER].astype(np.int64)
+    line = np.repeat(np.arange(len(lines)), np.maximum(np.minimum(ends, last) - np.maximum(starts, first), 0))
+    place = np.minimum(np.arange(first, last) - starts[line], ORDER)
+    code = raw[ORDER:].copy()
     for back in range(1, ORDER + 1):
-        code[back:] |= np.where(place[back:] >= back, raw[:-back] << 8 * back, 0)
-    code |= np.minimum(place, ORDER) << 48
+        code |= raw[ORDER - back:-back] << 8 * back
+    code &= (1 << 8 * (place + 1)) - 1
+    code |= place << 48
     inner = place > 0
-    return code[inner], np.repeat(np.arange(len(words)), sizes)[inner]
+    return code[inner], line[inner]
+
+
+def _pieces(lines: list[bytes]) -> list[tuple[int, int]]:
+    size = sum(map(len, lines)) + 2 * len(lines)
+    return [(first, first + PIECE) for first in range(0, size, PIECE)]
 
 
 def shorten(gram: np.ndarray) -> np.ndarray:
@@ -48,25 +62,6 @@ def shorten(gram: np.ndarray) -> np.ndarray:
     return (gram & (1 << 8 * order) - 1) | order - 1 << 48
 
 
-def _by_language(words: pa.Table) -> np.ndarray:
-    """The column ``n`` as one row per word and one column per language."""
-    n = words.column("n").combine_chunks()
-    return n.flatten().to_numpy().reshape(len(n), -1)
-
-
-def _block_grams(words: pa.Table) -> pa.Table:
-    """(block, gram, n): the distinct longest grams of a block's words and how many known words have them.
-
-    Every known word counts once, however frequent: the trie is asked for words that no dictionary has.
-    """
-    gram, word = grams(words.column("word").to_pylist())
-    gram, at = np.unique(gram, return_inverse=True)
-    known = _by_language(words).any(axis=1)
-    n = np.bincount(at, known[word]).astype(np.int64)
-    block = pa.array(np.full(len(gram), words.column("block")[0].as_py()))
-    return pa.table({"block": block, "gram": pa.array(gram), "n": pa.array(n)})
-
-
 class Level:
     """Counts of the grams of one context length, and of the contexts they follow."""
 
@@ -143,16 +138,6 @@ def _costs_with(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     return costs
 
 
-def _word_costs(words: pa.Table, costs: pa.Table) -> pa.Table:
-    """Add up the code lengths of each word's symbols."""
-    known = costs.column("gram").to_numpy()
-    order = np.argsort(known)
-    gram, word = grams(words.column("word").to_pylist())
-    cost = costs.column("cost").to_numpy()[order][np.searchsorted(known[order], gram)]
-    return pa.table({"word": words.column("word"), "n": words.column("n"),
-                     "cost": pa.array(np.bincount(word, cost, words.num_rows), pa.float32())})
-
-
 def dictionary_costs(n: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """log10 probability of words (rows) by the dictionary of each language (columns).
 
@@ -165,83 +150,88 @@ def dictionary_costs(n: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds:
     return np.where(n > 0, np.log10(seen), np.log10(escape) + cost[:, None])
 
 
-# Texts: dealt into blocks of bounded size, each of which gets the words it needs.
+# Texts: dealt into blocks of bounded size, each of which gets the grams and words it needs.
 
-BLOCK = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-                   ("places", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())),
-                   ("word", pa.binary()), ("place", pa.int32()), ("n", pa.int64())])
-BLOCK_TYPES = ("block long, doc_id long, held_out boolean, places array<int>, times array<int>, "
-               "word binary, place int, n long")
+FACTS = pa.schema([("block", pa.int64()), ("gram", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
 
 
 def _read_block(block: pa.Table) -> pa.Table:
-    """One row for each text, and one for each distinct word of the block.
+    """The distinct longest grams and the distinct words of a block, with their number in training texts."""
+    lines, words = ([], []), (Counter(), set())
+    for text, held_out in zip(texts(block.column("text")), block.column("held_out").to_pylist(), strict=True):
+        line = line_of(text)
+        lines[held_out].append(line)
+        words[held_out].update(line.split(b" "))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for held_out in (0, 1):
+        for first, last in _pieces(lines[held_out]):
+            gram, n = np.unique(grams(lines[held_out], first, last)[0], return_counts=True)
+            found.append((gram, n * (1 - held_out)))
+    gram, n = map(np.concatenate, zip(*found, strict=True))
+    gram, at = np.unique(gram, return_inverse=True)
+    n = np.bincount(at, n, len(gram)).astype(np.int64)
+    word = [*words[0], *(words[1] - words[0].keys())]
+    number = lambda size: pa.array(np.full(size, block.column("block")[0].as_py(), np.int64))
+    return pa.concat_tables([
+        pa.table([number(len(gram)), pa.array(gram), pa.nulls(len(gram), pa.binary()), pa.array(n)], schema=FACTS),
+        pa.table([number(len(word)), pa.nulls(len(word), pa.int64()), pa.array(word, pa.binary()),
+                  pa.array([words[0][w] for w in word], pa.int64())], schema=FACTS)])
 
-    A text holds the places of its words among the block's and how often each occurs; a word
-    its place and its number in training texts. So no text is moved or cut into words again.
-    """
-    number, place, places, times = block.column("block")[0].as_py(), {}, [], []
-    for text in texts(block.column("text")):
-        counts = Counter(text.lower().split())
-        counts[b""] = 1
-        places.append(np.array([place.setdefault(w, len(place)) for w in counts], np.int32))
-        times.append(np.fromiter(counts.values(), np.int32, len(counts)))
-    learnt = [~np.repeat(held, len(p)) * t for held, p, t in
-              zip(block.column("held_out").to_pylist(), places, times, strict=True)]
-    n = np.bincount(np.concatenate(places), np.concatenate(learnt), len(place)).astype(np.int64)
-    documents = {"block": [number] * len(places), "doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
-                 "places": places, "times": times}
-    words = {"block": [number] * len(place), "word": list(place), "place": np.arange(len(place), dtype=np.int32), "n": n}
-    rows = []
-    for part, size in ((documents, len(places)), (words, len(place))):
-        rows.append(pa.table([part[f.name] if isinstance(part.get(f.name), pa.ChunkedArray)
-                              else pa.array(part[f.name], f.type) if f.name in part else pa.nulls(size, f.type)
-                              for f in BLOCK], schema=BLOCK))
-    return pa.concat_tables(rows)
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function: Stirling's series, moved up by 8."""
-    y = x + 8
-    rising = x.copy()
-    for i in range(1, 8):
-        rising = rising * (x + i)
-    return (y - 0.5) * np.log(y) - y + 0.918938533204672742 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(rising)
-
-
-def text_scores(text: np.ndarray, times: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """log10 probability of texts 0, 1, ... whose distinct words occur ``times`` and cost ``cost``.
-
-    Each text keeps a dictionary of its own. After i words, the next is drawn from it with
-    probability i / (i + r) and from the corpus otherwise, so a word that was seen c times has
-    probability (c + r p) / (i + r). The product does not depend on the words' order. r is not
-    known beforehand; a text's probability is the mean over the values in ``RESTART``.
+
+def text_score(n: np.ndarray, word: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray) -> float:
+    """log10 probability of a text from its words' costs in the running text, in order.
+
+    ``n`` holds each word's number in training texts of every language, ``word`` numbers equal
+    words alike. A word is foretold half by the contexts before it and half by a dictionary, the
+    one that suits the text best, which the text pays for naming.
+
+    Each text also keeps a dictionary of its own. After i words, the next is drawn from it with
+    probability i / (i + r), so a word that was seen c times has probability (c + r p) / (i + r). r
+    is not known beforehand; a text's probability is the mean over the values in ``RESTART``.
     """
-    p, total, scores = np.power(10.0, np.maximum(cost, -290)), np.bincount(text, times), []
-    for r in RESTART:
-        words = np.log(r) + np.log(10) * cost + _log_gamma(r * p + times) - _log_gamma(r * p + 1)
-        scores.append(np.bincount(text, words) - _log_gamma(r + total) + _log_gamma(np.array(r)))
-    return (np.logaddexp.reduce(scores) - np.log(len(RESTART))) / np.log(10)
-
-
-def _score_block(block: pa.Table, words: pa.Table, tokens: np.ndarray, kinds: np.ndarray,
-                 distinct: int) -> pa.Table:
-    """Score a block's texts. Each names the dictionary that suits it best, then its words."""
-    place = np.argsort(words.column("place").to_numpy())
-    by_language = _by_language(words)[place]
-    costs = dictionary_costs(by_language, words.column("cost").to_numpy()[place].astype(float), tokens, kinds)
-    n = by_language.sum(axis=1)
-    base = np.log10((n + 0.5) / (tokens.sum() + 0.5 * (distinct + 1)))
-    at = block.column("places").combine_chunks()
-    text = np.repeat(np.arange(len(at)), np.diff(at.offsets.to_numpy()))
-    at = at.flatten().to_numpy()
-    times = block.column("times").combine_chunks().flatten().to_numpy().astype(np.int64)
-    whole = lambda x: np.bincount(text, x).astype(np.int64)
-    best = np.argmax([np.bincount(text, times * c[at]) for c in costs.T], axis=0)
-    score = text_scores(text, times, costs[at, best[text]]) - np.log10(len(tokens))
+    by_dictionary = dictionary_costs(n, cost, tokens, kinds)
+    both = np.logaddexp(np.log(10) * by_dictionary, np.log(10) * cost[:, None]) - np.log(2)
+    log_p = both[:, both.sum(axis=0).argmax()]
+    order, i = np.argsort(word, kind="stable"), np.arange(len(word))
+    starts = np.concatenate([[True], np.diff(word[order]) != 0])
+    seen = np.empty(len(word))
+    seen[order] = i - np.maximum.accumulate(np.where(starts, i, 0))
+    log_seen = np.log(np.where(seen > 0, seen, 1e-300))
+    scores = [np.where(seen > 0, np.logaddexp(log_seen, np.log(r) + log_p), np.log(r) + log_p).sum() - np.log(i + r).sum()
+              for r in RESTART]
+    return (np.logaddexp.reduce(scores) - np.log(len(RESTART) * len(tokens))) / np.log(10)
+
+
+def _score_block(block: pa.Table, facts: pa.Table, tokens: np.ndarray, kinds: np.ndarray, distinct: int) -> pa.Table:
+    """Cost every symbol of the block's texts after its context, then every text."""
+    known, words = facts.filter(facts.column("gram").is_valid()), facts.filter(facts.column("word").is_valid())
+    order = np.argsort(known.column("gram").to_numpy())
+    gram, symbol_cost = known.column("gram").to_numpy()[order], known.column("cost").to_numpy()[order]
+    place = {word: i for i, word in enumerate(words.column("word").to_pylist())}
+    by_language = words.column("n").combine_chunks().flatten().to_numpy().reshape(len(place), -1)
+    lines = [line_of(text) for text in texts(block.column("text"))]
+    sizes = [line.count(b" ") + 1 for line in lines]
+    cost, at = np.zeros(sum(sizes) + 1), 0
+    for first, last in _pieces(lines):
+        asked = grams(lines, first, last)[0]
+        ends = (asked & 255) == 32  # a blank ends each word
+        word = np.cumsum(ends) - ends
+        found = np.bincount(word, symbol_cost[np.searchsorted(gram, asked)])
+        cost[at:at + len(found)] += found
+        at += np.count_nonzero(ends)
+    rows, at = [], 0
+    for line, size in zip(lines, sizes, strict=True):
+        word = np.fromiter(map(place.__getitem__, line.split(b" ")), np.int64, size)
+        n = by_language[word]
+        times = n.sum(axis=1)
+        rows.append((size, np.count_nonzero(times),
+                     np.log10((times + 0.5) / (tokens.sum() + 0.5 * (distinct + 1))).sum(),
+                     text_score(n, word, cost[at:at + size], tokens, kinds)))
+        at += size
+    n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ([], [], [], [])
     return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
-                     "n_tokens": whole(times), "n_known": whole(times * (n[at] > 0)),
-                     "base_score": np.bincount(text, times * base[at]), "score": score})
+                     "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
+                     "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
 
 
 def _languages(rows: DataFrame) -> tuple[Column, list[int]]:
@@ -259,11 +249,12 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
     """Log10 probability of every whole text under a byte-context model of the others.
 
     Texts are read with A-Z in lower case, as words between blanks and one end. The model learns
-    from all texts whose id is not in the fold ``held_out``: a trie of byte contexts with escapes
-    and symbol exclusion gives every word its code length, also words never seen. Dictionaries of
-    the languages of the training texts stand above it. Each text is scored with the one that
-    suits its words best, whatever its own ``lang`` says, at the cost of naming it, and with a
-    dictionary of its own that grows as it is read.
+    from all texts whose id is not in the fold ``held_out``: a trie of the contexts of up to
+    ``ORDER`` bytes before every symbol of the running text, across blanks, with escapes and symbol
+    exclusion, so a text's score depends on which words follow each other. Beside it stand
+    dictionaries of the languages of the training texts. Each text is scored with the one that
+    suits it best, whatever its own ``lang`` says, and with a dictionary of its own that grows as
+    it is read (see ``text_score``).
 
     Returns doc_id, held_out, n_tokens, n_known (tokens that occur in training texts),
     train_tokens, base_score (smoothed unigram log10 probability) and score. Null and empty
@@ -277,21 +268,19 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), as_bytes(text).alias("text"),
                        (remainder(F.col(doc_id), folds) == held_out).alias("held_out"),
                        F.col(lang).cast("string").alias("lang"))
-    # Texts of one language share most of their words, so a block of them needs fewer.
+    # Texts of one language share most of their words and contexts, so a block of them needs fewer.
     number, blocks = _languages(rows)
     part = F.pmod(F.xxhash64("doc_id", "text"), F.element_at(F.array(*map(F.lit, blocks)), number + 1))
     rows = rows.select("doc_id", "text", "held_out", (part * len(blocks) + number).cast("long").alias("block"))
-    read = stored(rows.groupBy("block").applyInArrow(_read_block, BLOCK_TYPES))
-    found = read.where("word is not null").select("block", "word", "place", "n")
+    read = stored(rows.groupBy("block").applyInArrow(_read_block, "block long, gram long, word binary, n long"))
+    needed, found = read.where("gram is not null"), read.where("word is not null")
     of_language = [F.sum(F.when(F.col("block") % len(blocks) == i, F.col("n")).otherwise(0)) for i in range(len(blocks))]
     words = stored(found.groupBy("word").agg(F.array(*of_language).alias("n")))
     counts = [F.col("n")[i] for i in range(len(blocks))]
-    size = words.agg(F.count("*").alias("all"), F.count_if(F.exists("n", lambda n: n > 0)).alias("distinct"),
+    size = words.agg(F.count_if(F.exists("n", lambda n: n > 0)).alias("distinct"),
                      F.array(*[F.coalesce(F.sum(n), F.lit(0)) for n in counts]).alias("tokens"),
                      F.array(*[F.count_if(n > 0) for n in counts]).alias("kinds")).first()
     tokens, kinds = np.array(size["tokens"], np.int64), np.array(size["kinds"], np.int64)
-    dealt = words.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(size["all"] // BLOCK_WORDS + 1)))
-    needed = stored(dealt.groupBy("block").applyInArrow(_block_grams, "block long, gram long, n long"))
     trie = stored(needed.groupBy("gram").agg(F.sum("n").alias("n")))
     pairs = np.zeros((256, 256), np.int64)  # the last context byte and the symbol: 65,536 at most
     for row in trie.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
@@ -300,12 +289,11 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
     ending = F.when(F.shiftright("gram", 48) > 1, F.shiftright("gram", 8).bitwiseAND(0xFFFF)).otherwise(-1)
     costs = (trie.groupBy(F.pmod(F.xxhash64(ending), F.lit(trie.count() // TASK_GRAMS + 1)))
              .applyInArrow(_costs_with(pairs), "gram long, cost float"))
-    word_costs = (dealt.groupBy("block").cogroup(needed.select("block", "gram").join(costs, "gram").groupBy("block"))
-                  .applyInArrow(_word_costs, "word binary, n array<long>, cost float"))
-    needs = (found.drop("n").join(word_costs, "word")
-             .select(F.col("block").alias("part"), "place", "n", "cost"))
-    scored = (read.where("word is null").select("block", "doc_id", "held_out", "places", "times").groupBy("block")
-              .cogroup(needs.groupBy("part"))
+    of_grams = needed.select("block", "gram").join(costs, "gram").selectExpr(
+        "block as part", "gram", "cost", "cast(null as binary) as word", "cast(null as array<long>) as n")
+    of_words = found.select("block", "word").join(words, "word").selectExpr(
+        "block as part", "cast(null as long) as gram", "cast(null as float) as cost", "word", "n")
+    scored = (rows.groupBy("block").cogroup(of_grams.unionByName(of_words).groupBy("part"))
               .applyInArrow(partial(_score_block, tokens=tokens, kinds=kinds, distinct=size["distinct"]),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),

@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -264,6 +265,27 @@ def test_likelihood_of_unseen_texts_beats_word_frequencies(spark):
     assert len(found) == 300 and np.mean([r.score > r.base_score for r in held]) > 0.9
 
 
+def test_likelihood_depends_on_the_order_of_words(spark):
+    rng = random.Random(12)
+    stock = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 6))) for _ in range(60)]
+    follows = {w: rng.sample(stock, 2) for w in stock}
+
+    def fluent():
+        words = [rng.choice(stock)]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]))
+        return words
+
+    fluents = [fluent() for _ in range(400)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(fluents)]
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == 1]
+    free = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 5 == 1]
+    twin = dict(zip(held, free))
+    rows += [(twin[i], " ".join(rng.sample(fluents[i], 60))) for i in held]
+    score = {r.doc_id: r.score for r in ppm.score_texts(documents(spark, [t for _, t in rows], [i for i, _ in rows])).collect()}
+    assert held and all(score[i] > score[twin[i]] + 10 for i in held)
+
+
 def test_likelihood_counts_and_base_score(spark):
     texts = prose(60, seed=9) + [None, "", "Zebra zebra ZEBRA"]
     rows = {r.doc_id: r for r in ppm.score_texts(documents(spark, texts)).collect()}
