@@ -11,7 +11,7 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safetylake.llm.frames import cut
@@ -80,7 +80,7 @@ def windows(code: np.ndarray, width: int) -> np.ndarray:
 
 def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
              known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """(id, reading, hash, at, total, slots) of windows; ``slots`` are the words behind placeholders.
+    """(id, key, reading, hash, at, total, slots) of windows; ``slots`` are the words behind placeholders.
 
     With ``known``, a bit for each hash prefix, only windows that may be in the benchmark are
     passed on, and windows of the widths in ``shorter`` too. Without it, texts are benchmark
@@ -90,8 +90,8 @@ def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
     """
     codes = Codes()
     for batch in batches:
-        out = [[] for _ in range(6)]
-        for key, text in zip(batch.column("id"), texts(batch.column("text")), strict=True):
+        out = [[] for _ in range(7)]
+        for number, key, text in zip(batch.column("id"), batch.column("key"), texts(batch.column("text")), strict=True):
             words = text.split()
             readings = [canonical(words, codes)]
             if known is None and (readings[0][1] == KINDS["name"]).any():
@@ -108,13 +108,18 @@ def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
                 at = at[plain[at + w] - plain[at] >= min(2, w)]
                 for i in at.tolist():
                     slots = [bare(words[i + j]).casefold() for j in np.flatnonzero(kind[i:i + w])]
-                    for column, value in zip(out, (key.as_py(), reading, int(hashes[i].view(np.int64)), i, len(at), slots),
+                    for column, value in zip(out, (number.as_py(), key.as_py(), reading, int(hashes[i].view(np.int64)), i, len(at), slots),
                                              strict=True):
                         column.append(value)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(),
+            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(),
                                                   pa.list_(pa.string())), strict=True)],
-            ["id", "reading", "hash", "at", "total", "slots"])
+            ["id", "key", "reading", "hash", "at", "total", "slots"])
+
+
+def _row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart that share an id or have none; rows alike in both are one document."""
+    return F.xxhash64(F.col(doc_id).cast("long"), as_bytes(text))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, similarity: float = 0.8,
@@ -131,13 +136,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int =
 
     Corpus windows first pass a filter of fixed size that holds a bit for each benchmark
     window's hash prefix, so only likely matches are shuffled. Null and empty texts hold
-    nothing; rows with a repeated doc_id count as one document, as do those with a null one.
-    Items without ordinary words, or below two words, are not looked for.
+    nothing. Rows with a null or repeated doc_id are documents of their own unless their texts are
+    equal too. Items without ordinary words, or below two words, are not looked for.
     """
-    schema = "id long, reading int, hash long, at int, total int, slots array<string>"
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), as_bytes(text).alias("text")).distinct()
+    found = _find(docs, benchmark, width, similarity, doc_id, item_id, text)
+    return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage")
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, width: int, similarity: float, doc_id: str, item_id: str,
+          text: str) -> DataFrame:
+    """(key, doc, item, coverage): what ``find_benchmark_items`` returns, with the key of each row."""
+    schema = "id long, key long, reading int, hash long, at int, total int, slots array<string>"
+    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.lit(0).cast("long").alias("key"),
+                             as_bytes(text).alias("text")).distinct()
     items = cut(items.where(F.size(F.split(F.trim(F.col("text").cast("string")), r"\s+")) > 1)
-                .mapInArrow(partial(_matches, width=width, shorter=[], known=None), schema))
+                .mapInArrow(partial(_matches, width=width, shorter=[], known=None), schema)).drop("key")
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     bits = (items.groupBy(F.shiftright(place, 6).alias("i"))
             .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(hash, {64 - FILTER_BITS}) & 63 as int)))").alias("b")))
@@ -147,23 +160,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int =
     sizes = benchmark.select(F.size(F.split(F.trim(F.col(text)), r"\s+")).alias("n")).where(F.col("n").between(2, width - 1))
     shorter = sorted(r["n"] for r in sizes.distinct().collect())
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), as_bytes(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), _row_key(doc_id, text).alias("key"), as_bytes(text).alias("text"))
     seen = rows.mapInArrow(partial(_matches, width=width, shorter=shorter, known=known.view(np.uint64)), schema)
-    met = (seen.select(F.col("id").alias("doc"), "hash", F.col("at").alias("there"), F.col("slots").alias("values"))
+    met = (seen.select("key", F.col("id").alias("doc"), "hash", F.col("at").alias("there"), F.col("slots").alias("values"))
            .join(items.withColumnRenamed("id", "item"), "hash").withColumn("shift", F.col("there") - F.col("at")))
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("values").alias("b")))))
-    places = (met.groupBy("doc", "item", "reading", "shift")
+    places = (met.groupBy("key", "doc", "item", "reading", "shift")
               .agg(pairs.alias("pairs"), F.collect_set("at").alias("found"), F.max("total").alias("total")))
     one_to_one = ((F.size(F.array_distinct(F.transform("pairs", lambda p: p["a"]))) == F.size("pairs"))
                   & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["b"]))) == F.size("pairs")))
     found = F.size(F.array_distinct(F.flatten(F.collect_set("found"))))
-    return (places.where(one_to_one).groupBy("doc", "item", "reading").agg((found / F.max("total")).alias("coverage"))
-            .where(F.col("coverage") >= similarity).groupBy("doc", "item").agg(F.max("coverage").alias("coverage"))
-            .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "coverage"))
+    return (places.where(one_to_one).groupBy("key", "doc", "item", "reading").agg((found / F.max("total")).alias("coverage"))
+            .where(F.col("coverage") >= similarity).groupBy("key", "doc", "item").agg(F.max("coverage").alias("coverage")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, width: int = 5, similarity: float = 0.8,
+                      doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark item (see ``find_benchmark_items``)."""
-    found = find_benchmark_items(docs, benchmark, doc_id=doc_id, **options)
-    found = found.select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("_found")), "left_anti")
+    found = _find(docs, benchmark, width, similarity, doc_id, item_id, text)
+    found = found.select(F.col("key").alias("_found")).distinct()
+    return docs.join(found, _row_key(doc_id, text) == F.col("_found"), "left_anti")

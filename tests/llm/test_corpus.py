@@ -130,6 +130,17 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in templates.drop_contaminated(docs, bench).collect()} == {2, 3, 4, 5, 7}
 
 
+def test_documents_without_an_id_are_judged_one_by_one(spark):
+    words = "where does the old river bend before it meets the quiet northern sea again today".split()
+    texts = [" ".join(words), " ".join(words[:10]), " ".join(words[5:]), prose(1, seed=13)[0]]
+    bench = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    for number in (None, 7):
+        docs = documents(spark, texts, [number] * 4)
+        assert {r.text for r in templates.drop_contaminated(docs, bench).collect()} == set(texts[1:])
+        docs = documents(spark, texts[1:], [number] * 3)
+        assert templates.find_benchmark_items(docs, bench).count() == 0
+
+
 def test_url_rules_and_aliases(spark):
     urls = ["https://a.Example.com/en/1?x=1", "http://b.org/p/", "https://www.b.org/p", "http://b.org/q", "nonsense", None,
             "http://c.org/1", "http://c.org/1"]
