@@ -38,24 +38,28 @@ def nearest_axes(x: np.ndarray, table: int, seed: int, probes: int) -> np.ndarra
     x = np.pad(x / np.linalg.norm(x, axis=1, keepdims=True), ((0, 0), (0, width - x.shape[1])))
     y = rotate(x, np.random.default_rng([seed, table]).choice([-1.0, 1.0], (3, width)))
     signed = np.concatenate([y, -y], axis=1)
+    if probes >= 2 * width:
+        return np.tile(np.arange(2 * width), (len(x), 1))
     if probes == 1:
         return signed.argmax(axis=1)[:, None]
     return np.argpartition(-signed, probes, axis=1)[:, :probes]
 
 
 def _hashed(batches: Iterator[pa.RecordBatch], tables: int, seed: int, probes: int) -> Iterator[pa.RecordBatch]:
-    """(bucket, id, vector) for every table and probe; vectors travel as bytes of doubles."""
+    """(size, bucket, id, vector) for every table and probe; vectors travel as bytes of doubles."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        x = np.array(batch.column("vector").to_pylist(), float)
-        raw = pa.array([v.tobytes() for v in x], pa.binary())
-        for table in range(tables):
-            axes = nearest_axes(x, table, seed, probes)
-            for probe in range(axes.shape[1]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((axes[:, probe] * tables + table).astype(np.int32)), batch.column("id"), raw],
-                    ["bucket", "id", "vector"])
+        vectors, ids = batch.column("vector").to_pylist(), batch.column("id").to_numpy()
+        sizes = np.fromiter(map(len, vectors), np.int32, len(vectors))
+        for size in np.unique(sizes):
+            at = np.flatnonzero(sizes == size)
+            x = np.array([vectors[i] for i in at], float)
+            raw = pa.array([v.tobytes() for v in x], pa.binary())
+            for table in range(tables):
+                axes = nearest_axes(x, table, seed, probes)
+                for probe in range(axes.shape[1]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(sizes[at]), pa.array((axes[:, probe] * tables + table).astype(np.int32)),
+                         pa.array(ids[at]), raw], ["size", "bucket", "id", "vector"])
 
 
 def _rerank(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -85,29 +89,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, *, k: int = 10, tab
     hashed, so vectors should be of about equal length. On isotropic 64-dimensional unit vectors
     12 tables and 8 probes find over nine tenths of the true neighbours.
 
-    Null and zero vectors, vectors with null or non-finite parts, null ids, and vectors shorter
-    than the longest take no part. Rows that repeat an id and a vector count once. Buckets of
+    Vectors are compared with those of their own length. Null and zero vectors, vectors with null
+    or non-finite parts, and null ids take no part. Rows that repeat an id and a vector count once. Buckets of
     over ``LARGEST_PART`` rows are dealt to several tasks.
     """
     v = F.col("vector")
-    rows = vectors.select(F.col(vec_id).alias("id"), F.transform(F.col(vector), lambda x: x.cast("double")).alias("vector"),
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.transform(F.col(vector), lambda x: x.cast("double")).alias("vector"),
                           is_query.alias("asks"))
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     rows = rows.where(F.col("id").isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    rows = cut(rows.where(F.size("vector") == longest).distinct())
-    schema = "bucket int, id long, vector binary"
+    rows = cut(rows.distinct())
+    schema = "size int, bucket int, id long, vector binary"
     hashed = partial(_hashed, tables=tables, seed=seed)
     data = rows.select("id", "vector").mapInArrow(partial(hashed, probes=1), schema)
     asked = rows.where("asks").select("id", "vector").mapInArrow(partial(hashed, probes=probes), schema)
     # Two buckets for each padded dimension and table: a small table whatever the number of rows.
-    parts = cut(data.groupBy("bucket").agg(F.ceil(F.count("*") / LARGEST_PART).cast("int").alias("parts")))
-    data = (data.join(F.broadcast(parts), "bucket")
+    parts = cut(data.groupBy("size", "bucket").agg(F.ceil(F.count("*") / LARGEST_PART).cast("int").alias("parts")))
+    data = (data.join(F.broadcast(parts), ["size", "bucket"])
             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")))
-    asked = (asked.join(F.broadcast(parts), "bucket")
+    asked = (asked.join(F.broadcast(parts), ["size", "bucket"])
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    near = (asked.select("bucket", "part", "id", "vector").groupBy("bucket", "part")
-            .cogroup(data.select("bucket", "part", "id", "vector").groupBy("bucket", "part"))
+    near = (asked.select("size", "bucket", "part", "id", "vector").groupBy("size", "bucket", "part")
+            .cogroup(data.select("size", "bucket", "part", "id", "vector").groupBy("size", "bucket", "part"))
             .applyInPandas(lambda q, d: _rerank(q, d, k), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (near.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

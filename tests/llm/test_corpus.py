@@ -194,6 +194,14 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert hits >= 0.9 * 300
 
 
+def test_a_longer_vector_removes_only_itself(spark):
+    x = np.random.default_rng(2).normal(size=(200, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(x / np.linalg.norm(x, axis=1, keepdims=True))]
+    make = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    search = lambda rows: sorted(neighbours.nearest_neighbours(make(rows), F.col("vec_id") % 20 == 0).collect())
+    assert search(rows) and search(rows + [(900, [1.0] * 17), (920, [1.0])]) == search(rows)
+
+
 def test_fixed_personal_data_matches_plain_patterns():
     digits, luhn = personal_data.digits, personal_data.passes_luhn
     plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
