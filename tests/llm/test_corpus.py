@@ -202,6 +202,17 @@ def test_a_longer_vector_removes_only_itself(spark):
     assert search(rows) and search(rows + [(900, [1.0] * 17), (920, [1.0])]) == search(rows)
 
 
+def test_few_or_uneven_vectors_find_their_neighbours(spark):
+    x = np.random.default_rng(3).normal(size=(600, 32))
+    x *= (np.random.default_rng(4).uniform(0.1, 1, 600) / np.linalg.norm(x, axis=1))[:, None]
+    make = lambda x: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    few = neighbours.nearest_neighbours(make(x[:8]), F.lit(True)).collect()
+    assert {(r.query_id, r.vec_id) for r in few} == set(itertools.permutations(range(8), 2)) and len(few) == 56
+    found = neighbours.nearest_neighbours(make(x), F.col("vec_id") % 10 == 0).collect()
+    near = {(q, v) for q in range(0, 600, 10) for v in np.argsort(((x - x[q]) ** 2).sum(axis=1))[1:11].tolist()}
+    assert len(near & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(near)
+
+
 def test_fixed_personal_data_matches_plain_patterns():
     digits, luhn = personal_data.digits, personal_data.passes_luhn
     plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
