@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from safetylake.llm import (fair_mix, kd_shards, neighbours, personal_data, ppm, quality, simhash, templates,
-                            toxicity, url_rules)
+from safetylake.llm import (byte_bpe, fair_mix, kd_shards, neighbours, personal_data, ppm, quality, ranked_search,
+                            simhash, templates, toxicity, url_rules)
 from safetylake.llm.frames import table
 
 # action, host, path: a rule covers the host's subdomains and all paths that start so.
@@ -63,3 +65,18 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a byte-context model of the corpus."""
     return ppm.score_texts(table(spark, folder, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Length and digests of every document's token ids, and of what they decode to.
+
+    ``ranks`` is a rank file; by default the multilingual one in the folder TOKENIZER_DIR.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.token_digests(table(spark, folder, "documents"), byte_bpe.read_ranks(ranks))
+
+
+def search_benchmark_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    index = ranked_search.build_index(table(spark, folder, "documents"))
+    return ranked_search.search(index, table(spark, folder, "benchmark"))
