@@ -223,16 +223,13 @@ def search(index: DataFrame, items: DataFrame, *, k: int = 50, item_id: str = "i
     documents, occurrences = whole[0] or 0, whole[1] or 1
     asked = items.select(F.col(item_id).cast("long").alias("item_id"), as_bytes(text).alias("text"))
     asked = cut(asked.mapInArrow(_item_terms, "item_id long, term binary").distinct())
-    known = index.join(asked.select("term").distinct(), "term").groupBy("term").agg(F.sum("documents").alias("df"))
-    weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2) / (2 * F.col("df") + 1)))
-    asked = cut(asked.join(known.select("term", weight.alias("weight")), "term"))
-
+    weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2) / (2 * F.sum("documents") + 1)))
     passes = asked.count() // MOST_TERMS + 1
     found = None
     for number in range(passes):
         terms = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
-        wanted = Wanted(terms.collect())
-        postings = index.join(terms.select("term").distinct(), "term", "left_semi")
+        postings = index.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
+        wanted = Wanted(terms.join(postings.groupBy("term").agg(weight.alias("weight")), "term").collect())
         blocks = postings.unionByName(index.where("term is null")).repartition("block").sortWithinPartitions("block")
         rows = blocks.mapInArrow(partial(_best, wanted=wanted, k=k, documents=documents, occurrences=occurrences),
                                  "item_id long, doc_id long, score long")
