@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from safetylake import jobs
 from safetylake.operators import metrics
 from safetylake.plans import export
+from safetylake.plans import log as logs
 from safetylake.plans.store import TableStore
 from safetylake.sources import landing
 from safetylake.streaming.sink import BatchLog
@@ -55,7 +56,7 @@ def test_an_unreadable_log_is_an_error_and_not_an_empty_table(spark, scratch, mo
     def fails(*_):
         raise AnalysisException("listing failed", errorClass="CANNOT_READ_FILE_FOOTER", messageParameters={"file": ""})
 
-    monkeypatch.setattr(type(spark.read), "text", fails)
+    monkeypatch.setattr(type(spark.read), "load", fails)
     monkeypatch.setattr(type(spark.read), "parquet", fails)
     with pytest.raises(AnalysisException):
         store.replace_studies("t", rows_of(spark, [(2, "b")]), [2])
@@ -64,6 +65,37 @@ def test_an_unreadable_log_is_an_error_and_not_an_empty_table(spark, scratch, mo
         log.committed(0)
 
 
+def test_a_long_log_is_read_from_few_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(logs, "FILES", 4)
+    store = TableStore(spark, scratch)
+    store.write("t", rows_of(spark, [(s, "old") for s in range(5)]))
+    for i in range(11):
+        store.replace_studies("t", rows_of(spark, [(i % 3, f"v{i}")]), {i % 3: f"mark {i}"})
+    assert {(r.study_id, r.v) for r in store.read("t").collect()} == {(0, "v9"), (1, "v10"), (2, "v8"), (3, "old"), (4, "old")}
+    assert store.marks("t") == {0: "mark 9", 1: "mark 10", 2: "mark 8"}
+    entries = store._log("t").read()
+    assert len({r[0] for r in entries.select(F.input_file_name()).collect()}) <= 4 and entries.count() <= 8
+
+
+def test_entries_added_while_a_log_is_shortened_are_kept(spark, scratch, monkeypatch):
+    monkeypatch.setattr(logs, "FILES", 2)
+    log, other = (logs.AppendLog(spark, scratch + "/log", "n int") for _ in range(2))
+    log.append([(1,)])
+    log.append([(2,)])
+    add = logs.AppendLog._add
+
+    def interrupted(self, generation, entries):
+        """The other writer adds its entry to the old generation just before the new one appears."""
+        if self is log and generation == 1 and not log.__dict__.get("met"):
+            log.met = True
+            add(other, 0, [(3,)])
+        add(self, generation, entries)
+
+    monkeypatch.setattr(logs.AppendLog, "_add", interrupted)
+    log.append([(4,)])
+    assert {r.n for r in log.read().collect()} == {1, 2, 3, 4}
+
+
 def test_mean_of_values_beyond_decimals(spark):
     labs = spark.createDataFrame([(1, "1", "ALT", 1e40), (1, "1", "ALT", 1.0), (1, "2", "ALT", 1.005), (1, "2", "ALT", 1.005)],
                                  "study_id int, visit_no string, test_code string, result_value double")

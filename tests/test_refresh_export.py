@@ -1,4 +1,5 @@
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -36,6 +37,37 @@ def test_refresh_replaces_only_the_refreshed_study(spark, scratch):
     assert store.read("silver_subjects").where("study_id = 2").count() == 1
 
 
+def versions(folder):
+    """Every version folder of every table, with the newest file in it."""
+    return {str(p) for p in pathlib.Path(folder).glob("*/v0*/**/*.parquet")}
+
+
+def test_a_refresh_writes_only_what_changed(spark, scratch):
+    store, both = TableStore(spark, scratch), studies(spark, [1, 2])
+    subject_rows = [(i, i, 1, f"P{i}", "S1", "M", "1990-01-01", "Drug A", "2024-01-01") for i in (1, 2)]
+    lab_rows = [(1, 1, 1, "P1", "1", "ALT", "50", "U/L", None, "40", "2024-01-05")]
+    ae_rows = [(1, 2, 1, "P2", "A1", None, "Headache", "MILD", "Y", "N", "2024-01-05")]
+    tables = lambda *more: {"subject_rows": subjects(spark, subject_rows), "lab_rows": labs(spark, lab_rows),
+                            "ae_rows": aes(spark, [*ae_rows, *more])}
+    first = refresh.refresh_studies(store, tables(), both, "k", AS_OF)
+    assert first == dict.fromkeys(refresh.REFRESH_TABLES, [1, 2])
+    before = versions(scratch)
+    counts = sorted(refresh.refresh_study(spark, store, tables(), both, "k", AS_OF).collect())
+    assert versions(scratch) == before
+    assert {r.table_name: r.row_count for r in counts if r.study_id == 1}["gold_labs"] == 1
+
+    new = (2, 2, 1, "P2", "A2", None, "Rash", "SEVERE", "Y", "Y", "2024-01-06")
+    changed = refresh.refresh_studies(store, tables(new), both, "k", AS_OF)
+    assert {t for t, ids in changed.items() if ids} == {"silver_aes", "quality_issues", "gold_aes", "site_summary", "site_predictions"}
+    assert all(ids in ([], [2]) for ids in changed.values())
+    assert store.read("site_summary").where("study_id = 2").first().total_serious_events == 1
+
+    later = refresh.refresh_studies(store, tables(new), both, "k", dt.date(2026, 10, 1))
+    assert {t for t, ids in later.items() if ids} == {"site_predictions"}
+    assert refresh.refresh_studies(store, tables(new), both, "other", AS_OF)["gold_labs"] == [1, 2]
+    assert refresh.refresh_studies(store, tables(new), both, "other", AS_OF, rebuild=True)["site_summary"] == [1, 2]
+
+
 def test_gold_export_round_trip(spark, scratch, data_dir):
     ly = Layers(spark, f"{data_dir}/sf0.001", "k", AS_OF)
     tables = {"gold_aes": ly.gold_aes, "gold_subjects": ly.gold_subjects}
