@@ -104,8 +104,12 @@ def subject_activity(gold_subjects_df: DataFrame, gold_labs_df: DataFrame,
 def site_summary(gold_subjects_df: DataFrame, gold_labs_df: DataFrame,
                  gold_aes_df: DataFrame) -> DataFrame:
     """Per (study, site) of gold subjects: subjects, labs, AEs, serious AEs and AE signals."""
-    act = subject_activity(gold_subjects_df, gold_labs_df, gold_aes_df)
-    return act.groupBy("study_id", "site_id").agg(
+    return summarize_sites(subject_activity(gold_subjects_df, gold_labs_df, gold_aes_df))
+
+
+def summarize_sites(activity: DataFrame) -> DataFrame:
+    """``site_summary`` from the activity of each subject."""
+    return activity.groupBy("study_id", "site_id").agg(
         F.count(F.lit(1)).alias("total_subjects"),
         F.sum("n_labs").cast("long").alias("total_lab_tests"),
         F.sum("n_aes").cast("long").alias("total_adverse_events"),
