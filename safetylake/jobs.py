@@ -188,6 +188,14 @@ def subject_lab_timeline(spark, folder, subject_hash_id=None):
     return browse.subject_lab_timeline(layers(spark, folder).gold_labs, subject_hash_id)
 
 
+def list_issues(spark, folder, page_size=100):
+    """All pages of the issue log."""
+    settings.work_root(spark)
+    ly = layers(spark, folder)
+    bronze = {"subjects": ly.bronze("subject_rows"), "labs": ly.bronze("lab_rows"), "aes": ly.bronze("ae_rows")}
+    return browse.list_issues(ly.quality_issues, bronze, _t(spark, folder).upload_files, page_size)
+
+
 def preview_table(spark, folder, table_name="silver_labs", page_size=100):
     """All pages of a bronze, silver, gold or site table, in the order people read ids."""
     settings.work_root(spark)
@@ -357,38 +365,22 @@ def safety_report(spark, folder):
 # ----------------------------------------------------------------- layers as a whole
 
 
-def layer_counts(spark, folder):
-    ly = layers(spark, folder)
+def layer_counts(spark, folder, target=None):
+    """Rows of every layer per study, counted in the stored tables under ``target``.
 
-    def counted(df: DataFrame, layer: str, entity: str) -> DataFrame:
-        return df.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            "study_id", F.lit(layer).alias("layer"), F.lit(entity).alias("entity"), "n_rows")
-
-    parts = [counted(ly.bronze("subject_rows"), "bronze", "subjects"),
-             counted(ly.bronze("lab_rows"), "bronze", "labs"),
-             counted(ly.bronze("ae_rows"), "bronze", "aes"),
-             counted(ly.silver_subjects, "silver", "subjects"),
-             counted(ly.silver_labs, "silver", "labs"),
-             counted(ly.silver_aes, "silver", "aes"),
-             counted(ly.gold_subjects, "gold", "subjects"),
-             counted(ly.flagged_labs, "gold", "labs"),
-             counted(ly.gold_aes, "gold", "aes"),
-             ly.gold_subjects.groupBy("study_id").agg(F.count_distinct("site_id").alias("n_rows"))
-             .select("study_id", F.lit("gold").alias("layer"), F.lit("sites").alias("entity"),
-                     "n_rows"),
-             counted(ly.site_predictions, "prediction", "sites")]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    names = [("bronze", "subjects"), ("bronze", "labs"), ("bronze", "aes"), ("silver", "subjects"),
-             ("silver", "labs"), ("silver", "aes"), ("gold", "subjects"), ("gold", "labs"),
-             ("gold", "aes"), ("gold", "sites"), ("prediction", "sites")]
-    grid = ly.studies.select("study_id", F.explode(F.array(*[
-        F.struct(F.lit(a).alias("layer"), F.lit(b).alias("entity")) for a, b in names])).alias("g"))
-    grid = grid.select("study_id", "g.layer", "g.entity")
-    return (grid.join(counts, ["study_id", "layer", "entity"], "left")
-            .select("study_id", "layer", "entity",
-                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))
+    They are brought up to date first, which builds each layer once, or not at all when bronze has
+    not changed since.
+    """
+    ly = layers(spark, folder)
+    store = TableStore(spark, target or settings.new_run_dir(spark, "layers"))
+    bronze = {n: ly.bronze(n) for n in ("subject_rows", "lab_rows", "ae_rows")}
+    refresh.refresh_studies(store, bronze, ly.studies, ly.secret, ly.as_of)
+    tables = {("bronze", entity): rows for entity, rows in zip(("subjects", "labs", "aes"), bronze.values(), strict=True)}
+    tables |= {(layer, entity): store.read(f"{layer}_{entity}")
+               for layer in ("silver", "gold") for entity in ("subjects", "labs", "aes")}
+    tables["gold", "sites"] = store.read("gold_subjects").select("study_id", "site_id").distinct()
+    tables["prediction", "sites"] = store.read("site_predictions")
+    return metrics.layer_counts(ly.studies, tables)
 
 
 def layer_completeness(spark, folder):
@@ -435,6 +427,7 @@ def export_layer(spark, folder, target=None):
 
 
 def export_issues(spark, folder, target=None):
+    settings.work_root(spark)
     path = (target or settings.new_run_dir(spark, "issues")) + "/issues.csv"
     export.export_issues(layers(spark, folder).quality_issues, path)
     return export.read_back_issues(spark, path)

@@ -1,10 +1,12 @@
-"""Reading tables record by record: pages of a table, and a subject's results over time."""
+"""Reading tables record by record: pages of a table or of the issue log, and a subject's results over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .. import rules
+from ..functions.values import literal_map
 from .dedup import number_rows
 
 
@@ -41,3 +43,28 @@ def subject_lab_timeline(gl: DataFrame, subject_hash_id: str | None = None) -> D
                            [F.col("result_date"), F.col("visit_no")])
     return numbered.select("study_id", "subject_hash_id", "test_code", F.col("position").cast("int"),
                            *rows.columns[3:])
+
+
+def list_issues(issues: DataFrame, bronze: dict[str, DataFrame], uploads: DataFrame,
+                page_size: int = 100) -> DataFrame:
+    """The issue log as data managers read it: ordered, labelled and paged within each study.
+
+    Every issue comes with its source file and the source record it was found in. ``bronze`` maps
+    subjects, labs and aes to their bronze rows. Issues are numbered before they are joined with
+    the records, which are long, so only positions are sorted.
+    """
+    if page_size < 1:
+        raise ValueError("a page holds at least one issue")
+    order = [F.col(c) for c in ("source_table", "subject_id", "row_id", "column_name")]
+    numbered = number_rows(issues, ["study_id"], order)
+    records = None
+    for source, rows in bronze.items():
+        part = rows.select(F.lit(source).alias("source_table"), "row_id", "file_id", F.col("raw_data").alias("row_data"))
+        records = part if records is None else records.unionByName(part)
+    names = uploads.select("file_id", F.col("original_filename").alias("file_name"))
+    shown = lambda c: F.when(F.col(c) == "", "\u2014").otherwise(F.col(c)).alias(c)
+    page = F.floor((F.col("position") - 1) / page_size) + 1
+    return (numbered.join(records, ["source_table", "row_id"], "left").join(names, "file_id", "left")
+            .select("study_id", "position", page.cast("long").alias("page"),
+                    F.try_element_at(literal_map(rules.SOURCE_LABELS), F.col("source_table")).alias("source"), "row_id",
+                    shown("subject_id"), "column_name", shown("raw_value"), "reason", "action", "file_name", "row_data"))

@@ -370,6 +370,19 @@ def issue_summary(issues: DataFrame) -> DataFrame:
     return agg.where((F.col("_gs") == 0) & (F.col("_gt") == 0)).drop("_gs", "_gt")
 
 
+def layer_counts(studies: DataFrame, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Rows per study of each (layer, entity), 0 when none."""
+    counts = None
+    for (layer, entity), rows in tables.items():
+        part = rows.groupBy(STUDY).count().select(STUDY, F.lit(layer).alias("layer"), F.lit(entity).alias("entity"),
+                                                  F.col("count").alias("n_rows"))
+        counts = part if counts is None else counts.unionByName(part)
+    names = F.array(*[F.struct(F.lit(layer).alias("layer"), F.lit(entity).alias("entity")) for layer, entity in tables])
+    grid = studies.select(STUDY, F.inline(names))
+    return (grid.join(counts, [STUDY, "layer", "entity"], "left")
+            .select(STUDY, "layer", "entity", F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
+
+
 # ------------------------------------------------------------------ DuckDB statements
 # The subject metrics stated as DuckDB SQL over the stored tables as views (subject_rows,
 # studies): the cleaning rules for subjects written out in SQL, then each metric. Tests
@@ -976,3 +989,21 @@ issues(source_table, row_id, study_id, subject_id, column_name, raw_value, reaso
          'Unrecognised serious flag "' || coalesce(serious, '') || '"', 'warn'
   FROM ae_raw WHERE NOT no_term AND NOT no_date AND bad_ser)
 SELECT * FROM issues"""
+
+# The issue log in pages of 100, with each issue's file and source record.
+LIST_ISSUES_SQL = f"""
+WITH log AS ({QUALITY_ISSUES_SQL}),
+records(source_table, row_id, file_id, row_data) AS (
+  SELECT 'subjects', row_id, file_id, raw_data FROM subject_rows
+  UNION ALL SELECT 'labs', row_id, file_id, raw_data FROM lab_rows
+  UNION ALL SELECT 'aes', row_id, file_id, raw_data FROM ae_rows),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY study_id ORDER BY source_table, subject_id, row_id, column_name) AS position
+  FROM log)
+SELECT study_id, position, (position - 1) // 100 + 1 AS page,
+       CASE source_table WHEN 'subjects' THEN 'Subjects' WHEN 'labs' THEN 'Labs' ELSE 'Adverse Events' END AS source,
+       row_id, CASE subject_id WHEN '' THEN '\u2014' ELSE subject_id END AS subject_id, column_name,
+       CASE raw_value WHEN '' THEN '\u2014' ELSE raw_value END AS raw_value, reason, action,
+       original_filename AS file_name, row_data
+FROM placed LEFT JOIN records USING (source_table, row_id) LEFT JOIN (SELECT file_id, original_filename FROM upload_files) USING (file_id)
+"""

@@ -118,8 +118,15 @@ def check_labs(bronze: DataFrame, standard_units=None, conversions=None) -> Data
     filled = running_count(with_id.where("_blank_visit"), ["study_id", "_id"], "row_id",
                            "_visit_n").withColumn("_visit", F.col("_visit_n").cast("string"))
     given = with_id.where(~F.col("_blank_visit")).withColumn("_visit", strip("visitno"))
-    v = filled.drop("_visit_n").unionByName(given)
+    v = clean_results(filled.drop("_visit_n").unionByName(given), standard_units, conversions)
+    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
+        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
+                                  "reject")))
+    return v.unionByName(no_id, allowMissingColumns=True)
+
 
+def clean_results(v: DataFrame, standard_units=None, conversions=None) -> DataFrame:
+    """Lab rows that have a subject id, with cleaned values, validity and issues; each row by itself."""
     value = parse_number("resultvalue")
     v = attach_unit_rules(v, norm_code("testcode"), F.col("units"), standard_units, conversions)
     unit = standardize_unit(F.col("units"), [value, parse_number("reflow"), parse_number("refhigh")])
@@ -146,11 +153,7 @@ def check_labs(bronze: DataFrame, standard_units=None, conversions=None) -> Data
         (no_date, _issue("resultdate", F.col("resultdate"), rules.REASON_NO_RESULT_DATE,
                          "reject")),
     ))
-    v = v.withColumn("_valid", value_ok & F.col("_date").isNotNull())
-    no_id = b.where(F.col("_id").isNull()).withColumn("_valid", F.lit(False)).withColumn(
-        "_issues", F.array(_issue("subject_id", F.col("subject_id"), rules.REASON_NO_SUBJECT,
-                                  "reject")))
-    return v.unionByName(no_id, allowMissingColumns=True)
+    return v.withColumn("_valid", value_ok & F.col("_date").isNotNull())
 
 
 def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None,

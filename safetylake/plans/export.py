@@ -48,10 +48,10 @@ def read_back_tables(spark: SparkSession, path: str, names: list[str]) -> DataFr
 def export_issues(issues: DataFrame, path: str, single_file: bool = True) -> None:
     """The issue log as CSV ordered by source and subject, with source labels.
 
-    The global sort is a range-partitioned shuffle. With ``single_file`` the sorted parts are
-    concatenated in order by one writer task (one file, as a download needs); without it each
-    sorted range is written by its own task, and the part files in name order are the log in
-    order.
+    The global sort is a range-partitioned shuffle over many tasks. With ``single_file`` its ranges
+    are stored (``checkpoint``, which needs a checkpoint folder), and one task only writes them out
+    one after the other, as a download needs; without it each range is written by its own task, and
+    the part files in name order are the log in order.
     """
     labelled = issues.select(
         "source_table",
@@ -59,7 +59,7 @@ def export_issues(issues: DataFrame, path: str, single_file: bool = True) -> Non
         "row_id", "study_id", "subject_id", "column_name", "raw_value", "reason", "action")
     ordered = _as_text(labelled).orderBy("source_table", "subject_id")
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = ordered.checkpoint().coalesce(1)
     ordered.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 

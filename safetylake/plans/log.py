@@ -7,10 +7,11 @@ Readers open the files of the latest generation only. Nothing is ever deleted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.tables import read_existing
 
@@ -31,17 +32,12 @@ class AppendLog:
         self.still_valid = still_valid
 
     def _latest(self) -> tuple[int, int]:
-        """(number, files) of the latest generation; (0, 0) before the first write.
-
-        The source lists files; it would read them only for their content.
-        """
-        listed = read_existing(lambda: self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                               .option("pathGlobFilter", "*.parquet").load(self.path).select("path"))
-        if listed is None:
-            return 0, 0
-        number = F.regexp_extract("path", r"/generation=(\d+)/[^/]*$", 1).cast("int").alias("number")
-        last = listed.groupBy(number).count().orderBy(F.desc("number")).first()
-        return (0, 0) if last is None else (last["number"], last["count"])
+        """(number, files) of the latest generation; (0, 0) before the first write."""
+        files = read_existing(lambda: self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                              .option("pathGlobFilter", "*.parquet").load(self.path))
+        paths = [] if files is None else files.inputFiles()  # listed, not read
+        numbers = [int(re.search(r"/generation=(\d+)/[^/]*$", unquote(path))[1]) for path in paths]
+        return (max(numbers), numbers.count(max(numbers))) if numbers else (0, 0)
 
     def _entries(self, generation: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/generation={generation}")

@@ -55,6 +55,7 @@ STATEMENTS = {
     "normalize_bronze_dates": metrics.NORMALIZE_BRONZE_DATES_SQL,
     "silver_duplicate_rows": metrics.SILVER_DUPLICATE_ROWS_SQL,
     "quality_issues": metrics.QUALITY_ISSUES_SQL,
+    "list_issues": metrics.LIST_ISSUES_SQL,
 }
 # These carry the keyed subject hash: stated for the key used when no secret is configured.
 KEYED = {
