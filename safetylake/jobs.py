@@ -451,11 +451,7 @@ def upsert_site_predictions(spark, folder, target=None):
     store = TableStore(spark, target or settings.new_run_dir(spark, "predictions"))
     hist = history.conform_prediction_history(_t(spark, folder).site_forecasts,
                                               settings.default_study_id(spark))
-    earlier = store.read("site_predictions_history")
-    merged = history.upsert_predictions(hist if earlier is None else earlier, ly.site_predictions)
-    store.write("site_predictions_history", merged)
-    return store.read("site_predictions_history").select(*history.PREDICTION_KEY,
-                                                         *history.PREDICTION_VALUES)
+    return history.merge_predictions(store, "site_predictions_history", hist, ly.site_predictions)
 
 
 def risk_group_summary(spark, folder):

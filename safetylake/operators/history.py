@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.store import TableStore
 from .dedup import number_rows
 
 PREDICTION_KEY = ["study_id", "site_id", "prediction_date"]
@@ -61,6 +62,25 @@ def upsert_predictions(history: DataFrame, updates: DataFrame) -> DataFrame:
             .select(*PREDICTION_KEY, *PREDICTION_VALUES))
 
 
+def merge_predictions(store: TableStore, table: str, history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the stored history, which begins with ``history``; returns its rows.
+
+    The history is stored by study and prediction date. Only the parts that updates fall in are read
+    and written anew, one date of each study for a usual run, so a run's cost does not grow with the
+    length of the history.
+    """
+    keyed = lambda rows: rows.withColumn("part", F.concat_ws(" ", "study_id", "prediction_date"))
+    stored = store.read(table)
+    if stored is None:
+        store.write(table, keyed(upsert_predictions(history, updates)), "part")
+    else:
+        parts = [r["part"] for r in keyed(updates).select("part").distinct().collect()]
+        old = stored.where(F.col("part").isin(*parts)).select(
+            "*", F.lit(None).cast("timestamp").alias("created_at"), F.lit(None).cast("long").alias("forecast_id"))
+        store.replace(table, keyed(upsert_predictions(old, updates)), dict.fromkeys(parts), "part")
+    return store.read(table).select(*PREDICTION_KEY, *PREDICTION_VALUES)
+
+
 def _group_label():
     g = F.upper(F.col("predicted_risk_group"))
     return (F.when(g == "LOW", "Low").when(g == "MEDIUM", "Medium").when(g == "HIGH", "High"))

@@ -72,7 +72,7 @@ def test_a_long_log_is_read_from_few_files(spark, scratch, monkeypatch):
     for i in range(11):
         store.replace_studies("t", rows_of(spark, [(i % 3, f"v{i}")]), {i % 3: f"mark {i}"})
     assert {(r.study_id, r.v) for r in store.read("t").collect()} == {(0, "v9"), (1, "v10"), (2, "v8"), (3, "old"), (4, "old")}
-    assert store.marks("t") == {0: "mark 9", 1: "mark 10", 2: "mark 8"}
+    assert store.marks("t") == {"0": "mark 9", "1": "mark 10", "2": "mark 8"}
     entries = store._log("t").read()
     assert len({r[0] for r in entries.select(F.input_file_name()).collect()}) <= 4 and entries.count() <= 8
 

@@ -114,3 +114,20 @@ def test_upsert_prefers_updates_then_latest_history(spark):
     merged = {r.site_id: (r.predicted_total_ae, r.predicted_risk_group)
               for r in history.upsert_predictions(conformed, upd).collect()}
     assert merged == {"S1": (9, "high"), "S2": (1, "Medium")}
+
+
+def test_a_merge_rewrites_only_the_dates_it_touches(spark, scratch):
+    prediction = lambda study, site, day, aes: (study, site, dt.date(2024, 1, day), aes, 0, 0, 1, 1.0, "Low")
+    schema = ("study_id int, site_id string, prediction_date date, predicted_total_ae int, "
+              "predicted_total_serious_events int, predicted_total_ae_signal_count int, predicted_new_subjects int, "
+              "predicted_avg_lab_ratio double, predicted_risk_group string")
+    frame = lambda *rows: spark.createDataFrame(list(rows), schema)
+    stored = history.conform_prediction_history(frame(prediction(1, "S1", 1, 5), prediction(1, "S1", 2, 6), prediction(2, "S1", 1, 7)), 1)
+    store = TableStore(spark, scratch)
+    merge = lambda *rows: {(r.study_id, r.site_id, r.prediction_date.day): r.predicted_total_ae
+                           for r in history.merge_predictions(store, "h", stored, frame(*rows)).collect()}
+    assert merge(prediction(1, "S2", 2, 1)) == {(1, "S1", 1): 5, (1, "S1", 2): 6, (1, "S2", 2): 1, (2, "S1", 1): 7}
+    assert merge(prediction(1, "S1", 2, 8), prediction(1, "S1", 3, 9)) == {
+        (1, "S1", 1): 5, (1, "S1", 2): 8, (1, "S2", 2): 1, (1, "S1", 3): 9, (2, "S1", 1): 7}
+    versions_written = sorted(pathlib.Path(scratch, "h").glob("v0*"))
+    assert {p.name for p in versions_written[-1].glob("part=*")} == {"part=1 2024-01-02", "part=1 2024-01-03"}

@@ -1,6 +1,7 @@
 """Audits, arm comparisons, paging and landed files up to site risk, on rows made up for the tests."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,5 +161,9 @@ def test_landed_files_reach_site_risk(spark, scratch):
                           "arrived_at timestamp").write.parquet(f"{stored}/landing_files.parquet")
     want = {("S1", 1, 1, 0, "Low"), ("S2", 1, 6, 6, "High")}
     columns = ["site_id", "total_subjects", "total_adverse_events", "total_serious_events", "predicted_risk_group"]
-    for _ in range(2):
+    written = None
+    for _ in range(2):  # the second run finds nothing new and writes nothing
         assert rows(jobs.refresh_from_landing(spark, stored, f"{scratch}/out"), *columns) == want
+        files = sorted(map(str, pathlib.Path(scratch, "out").rglob("*.parquet")))
+        assert written in (None, files)
+        written = files
