@@ -175,6 +175,16 @@ def ae_incidence_by_arm(spark, folder):
     return arms.ae_incidence_by_arm(ly.gold_subjects, ly.gold_aes)
 
 
+def lab_shift_table(spark, folder):
+    ly = layers(spark, folder)
+    return arms.lab_shift_table(ly.gold_subjects, ly.gold_labs)
+
+
+def time_to_serious_ae(spark, folder):
+    ly = layers(spark, folder)
+    return arms.time_to_serious_ae(ly.gold_subjects, ly.gold_labs, ly.gold_aes)
+
+
 def arm_dashboard(spark, folder, site_id=None, severity=None, test_code=None, date_from=None,
                   date_to=None):
     settings.work_root(spark)

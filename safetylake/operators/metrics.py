@@ -680,25 +680,25 @@ gold_labs AS (
   FROM silver_labs l)
 """
 
-_ALL_GOLD = f"WITH {GOLD_SUBJECTS_CTE}, {GOLD_AES_CTE}, {GOLD_LABS_CTE}"
+ALL_GOLD = f"WITH {GOLD_SUBJECTS_CTE}, {GOLD_AES_CTE}, {GOLD_LABS_CTE}"
 
-LAB_SIGNALS_BY_TEST_SQL = f"""{_ALL_GOLD}
+LAB_SIGNALS_BY_TEST_SQL = f"""{ALL_GOLD}
 SELECT study_id, test_code, count(*) AS n_labs,
        count(*) FILTER (WHERE safety_signal <> 'NORMAL') AS n_signals
 FROM gold_labs GROUP BY 1, 2"""
 
-LAB_SIGNALS_BY_SITE_SQL = f"""{_ALL_GOLD}
+LAB_SIGNALS_BY_SITE_SQL = f"""{ALL_GOLD}
 SELECT s.study_id, s.site_id, count(*) AS n_labs,
        count(*) FILTER (WHERE l.safety_signal <> 'NORMAL') AS n_signals
 FROM gold_labs l JOIN gold_subjects s ON l.study_id = s.study_id AND l.id = s.id GROUP BY 1, 2"""
 
-TOP_LAB_TESTS_SQL = f"""{_ALL_GOLD},
+TOP_LAB_TESTS_SQL = f"""{ALL_GOLD},
 counts AS (SELECT study_id, test_code, count(*) AS n_labs FROM gold_labs GROUP BY 1, 2)
 SELECT * FROM (
   SELECT study_id, CAST(row_number() OVER (PARTITION BY study_id ORDER BY n_labs DESC, test_code)
                         AS INT) AS rank, test_code, n_labs FROM counts) WHERE rank <= 10"""
 
-LAB_SUMMARY_SQL = f"""{_ALL_GOLD},
+LAB_SUMMARY_SQL = f"""{ALL_GOLD},
 agg AS (SELECT study_id, count(*) AS n_labs, count(*) FILTER (WHERE result_status = 'NORMAL') AS n_normal,
                count(*) FILTER (WHERE result_status IN ('HIGH', 'LOW')) AS n_abnormal,
                count(*) FILTER (WHERE coalesce(safety_signal, '') <> '') AS n_with_signal,
@@ -718,7 +718,7 @@ _LIVER = """liver AS (
          count(*) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) AS tbili_rows
   FROM gold_labs GROUP BY 1, 2)"""
 
-LIVER_FLAG_ROWS_SQL = f"""{_ALL_GOLD}, {_LIVER},
+LIVER_FLAG_ROWS_SQL = f"""{ALL_GOLD}, {_LIVER},
 agg AS (SELECT study_id, sum(alt_rows) AS alt_rows, sum(ast_rows) AS ast_rows,
                sum(tbili_rows) AS tbili_rows,
                sum(CASE WHEN tbili_rows > 0 THEN alt_rows ELSE 0 END) AS hys_law_rows
@@ -737,7 +737,7 @@ ls AS (SELECT s.study_id,
               coalesce(count(*) FILTER (WHERE alt_rows > 0 AND tbili_rows > 0), 0) AS hys_law_subjects
        FROM studies s LEFT JOIN liver l USING (study_id) GROUP BY 1)"""
 
-LIVER_FLAG_SUBJECTS_SQL = f"""{_ALL_GOLD}, {_LIVER_SUBJECTS}
+LIVER_FLAG_SUBJECTS_SQL = f"""{ALL_GOLD}, {_LIVER_SUBJECTS}
 SELECT study_id, alt_subjects, ast_subjects, tbili_subjects, hys_law_subjects,
        alt_subjects + ast_subjects + tbili_subjects + hys_law_subjects AS total_alerts
 FROM ls"""
@@ -745,11 +745,11 @@ FROM ls"""
 _EXACT_MEAN_2 = ("CAST(floor((sum(CAST(round(result_value * 10000) AS HUGEINT)) * 200 + count(*) * 10000)"
                  " / (count(*) * 20000)) AS DOUBLE) / 100")
 
-LAB_MEAN_BY_VISIT_SQL = f"""{_ALL_GOLD}
+LAB_MEAN_BY_VISIT_SQL = f"""{ALL_GOLD}
 SELECT study_id, visit_no, count(*) AS n_labs, {_EXACT_MEAN_2} AS mean_value
 FROM gold_labs WHERE test_code = 'ALT' GROUP BY 1, 2"""
 
-LAB_MEAN_BY_MONTH_SQL = f"""{_ALL_GOLD}
+LAB_MEAN_BY_MONTH_SQL = f"""{ALL_GOLD}
 SELECT study_id, strftime(result_date, '%Y-%m') AS month, count(*) AS n_labs,
        {_EXACT_MEAN_2} AS mean_value
 FROM gold_labs WHERE test_code = 'ALT' GROUP BY 1, 2"""
@@ -765,10 +765,10 @@ _TOTALS = """totals AS (
            AS n_serious_aes
   FROM studies st)"""
 
-COHORT_OVERVIEW_SQL = f"""{_ALL_GOLD}, {_TOTALS}
+COHORT_OVERVIEW_SQL = f"""{ALL_GOLD}, {_TOTALS}
 SELECT study_id, n_subjects, n_labs, n_aes, n_serious_aes FROM totals"""
 
-HEADLINE_METRICS_SQL = f"""{_ALL_GOLD}, {_TOTALS}
+HEADLINE_METRICS_SQL = f"""{ALL_GOLD}, {_TOTALS}
 SELECT study_id, n_subjects, n_aes, n_serious_aes,
        CASE WHEN n_labs > 0
             THEN {_sql_round('CAST(100.0 AS DOUBLE) * n_alt_flagged / n_labs', 1, True)}
@@ -788,25 +788,25 @@ _ACTIVITY = """activity AS (
            AS n_ae_signals
   FROM gold_subjects s)"""
 
-SITE_SUMMARY_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SITE_SUMMARY_SQL = f"""{ALL_GOLD}, {_ACTIVITY}
 SELECT study_id, site_id, count(*) AS total_subjects, sum(n_labs) AS total_lab_tests,
        sum(n_aes) AS total_adverse_events, sum(n_serious) AS total_serious_events,
        sum(n_ae_signals) AS total_ae_signal_count
 FROM activity GROUP BY 1, 2"""
 
-SITE_SAFETY_REPORT_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SITE_SAFETY_REPORT_SQL = f"""{ALL_GOLD}, {_ACTIVITY}
 SELECT study_id, site_id, count(*) AS n_subjects, sum(n_aes) AS n_aes, sum(n_serious) AS n_serious,
        sum(n_labs) AS n_labs_with_signal, sum(n_lab_signals) AS n_signals
 FROM activity GROUP BY 1, 2"""
 
-FILTER_VALUES_SQL = f"""{_ALL_GOLD}
+FILTER_VALUES_SQL = f"""{ALL_GOLD}
 SELECT DISTINCT * FROM (
   SELECT study_id, 'site_id' AS field, site_id AS value FROM gold_subjects
   UNION ALL SELECT study_id, 'arm', arm FROM gold_subjects
   UNION ALL SELECT study_id, 'test_code', test_code FROM gold_labs
   UNION ALL SELECT study_id, 'severity', severity FROM gold_aes) WHERE value IS NOT NULL"""
 
-STUDY_RISK_SQL = f"""{_ALL_GOLD}, {_LIVER_SUBJECTS},
+STUDY_RISK_SQL = f"""{ALL_GOLD}, {_LIVER_SUBJECTS},
 r AS (SELECT st.study_id, ls.alt_subjects, ls.ast_subjects, ls.hys_law_subjects,
              CASE WHEN n.n > 0 THEN CAST(100.0 AS DOUBLE) * coalesce(a.n_serious, 0) / n.n
                   ELSE 0.0 END AS serious_rate
@@ -870,7 +870,7 @@ SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, ae_id, pt
             ELSE 'NORMAL' END AS safety_signal
 FROM gold_aes"""
 
-HYS_LAW_SUBJECTS_SQL = f"""{_ALL_GOLD}
+HYS_LAW_SUBJECTS_SQL = f"""{ALL_GOLD}
 SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id,
        max(uln_ratio) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) AS max_alt_ratio,
        max(uln_ratio) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) AS max_tbili_ratio,
@@ -880,11 +880,11 @@ FROM gold_labs GROUP BY study_id, id
 HAVING count(*) FILTER (WHERE test_code = 'ALT' AND uln_ratio >= 3) > 0
    AND count(*) FILTER (WHERE test_code = 'TBILI' AND uln_ratio >= 2) > 0"""
 
-SUBJECT_ACTIVITY_SQL = f"""{_ALL_GOLD}, {_ACTIVITY}
+SUBJECT_ACTIVITY_SQL = f"""{ALL_GOLD}, {_ACTIVITY}
 SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, site_id, n_labs, n_aes
 FROM activity"""
 
-SILVER_LABS_SQL = f"""{_ALL_GOLD}
+SILVER_LABS_SQL = f"""{ALL_GOLD}
 SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, id AS subject_id, visit_no,
        test_code, result_value, ref_low, ref_high,
        CASE WHEN convert THEN r_std ELSE given_unit END AS units, result_date, result_status,
@@ -892,7 +892,7 @@ SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, id AS sub
        CASE WHEN unit_unknown THEN 'UNIT_UNKNOWN' ELSE 'VALID' END AS data_quality_flag
 FROM silver_labs"""
 
-GOLD_LABS_SQL = f"""{_ALL_GOLD}
+GOLD_LABS_SQL = f"""{ALL_GOLD}
 SELECT l.study_id, {_sql_hmac('l.id', _default_key())} AS subject_hash_id, l.visit_no, l.test_code,
        l.result_value, l.ref_low, l.ref_high, l.result_status, l.result_date,
        CASE WHEN l.convert THEN l.r_std ELSE l.given_unit END AS units,
@@ -919,14 +919,14 @@ SELECT table_name, row_id, column_name, raw_value, parsed,
        coalesce(strftime(parsed, '%Y-%m-%d'), {_sql_strip('raw_value')}) AS iso_text
 FROM d"""
 
-FLAG_ABOVE_ULN_SQL = f"""{_ALL_GOLD}
+FLAG_ABOVE_ULN_SQL = f"""{ALL_GOLD}
 SELECT study_id, {_sql_hmac('id', _default_key())} AS subject_hash_id, visit_no, test_code,
        result_date,
        coalesce(CASE WHEN result_value IS NULL OR ref_high IS NULL OR ref_high = 0 THEN false
                      ELSE result_value > 3 * ref_high END, false) AS above_uln
 FROM silver_labs"""
 
-SILVER_DUPLICATE_ROWS_SQL = f"""{_ALL_GOLD},
+SILVER_DUPLICATE_ROWS_SQL = f"""{ALL_GOLD},
 subject_dups AS (
   SELECT 'subjects' AS source_table, row_id, study_id,
          min(row_id) OVER (PARTITION BY study_id, id) AS kept_row_id FROM b WHERE id IS NOT NULL),
@@ -951,7 +951,7 @@ _subject_fields = [("site_id", _sql_code("site_id")), ("sex", _sql_recode("sex",
 _subject_issues = " UNION ALL ".join(
     f"SELECT 'subjects', row_id, study_id, id, '{f}', coalesce({f}, ''), {_q(rules.REASON_SUBJECT_FIELDS[f])}, 'reject' "
     f"FROM first_rows WHERE ({expr}) IS NULL" for f, expr in _subject_fields)
-QUALITY_ISSUES_SQL = f"""{_ALL_GOLD},
+QUALITY_ISSUES_SQL = f"""{ALL_GOLD},
 ae_raw AS (
   SELECT ab.*, ({_sql_code('pt_code')} IS NULL AND nullif(upper({_sql_strip('pt_name')}), '') IS NULL) AS no_term,
          {_sql_date('ae_start_date')} IS NULL AS no_date,

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from safetylake import jobs
-from safetylake.operators import history, metrics
+from safetylake.operators import arms, history, metrics
 from safetylake.sources import landing
 
 TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows", "ae_rows", "lab_rows"]
@@ -56,6 +56,8 @@ STATEMENTS = {
     "silver_duplicate_rows": metrics.SILVER_DUPLICATE_ROWS_SQL,
     "quality_issues": metrics.QUALITY_ISSUES_SQL,
     "list_issues": metrics.LIST_ISSUES_SQL,
+    "lab_shift_table": arms.LAB_SHIFT_TABLE_SQL,
+    "time_to_serious_ae": arms.TIME_TO_SERIOUS_AE_SQL,
 }
 # These carry the keyed subject hash: stated for the key used when no secret is configured.
 KEYED = {
