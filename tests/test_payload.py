@@ -87,11 +87,11 @@ def test_layers_of_stored_tables_are_complete_in_order(spark, data_dir):
 
 
 def test_site_features_are_scaled_within_their_study(spark):
-    row = lambda study, site, x: (study, site, *(x if f == forecast.FEATURES[0] else 3 for f in forecast.FEATURES if f != "forecast_ae"))
+    row = lambda study, site, x: (study, site, *(x if f == forecast.FEATURES[1] else 3 for f in forecast.FEATURES if f != "forecast_ae"))
     names = [f for f in forecast.FEATURES if f != "forecast_ae"]
     summary = spark.createDataFrame([row(1, "A", 1), row(1, "B", 2), row(1, "C", 6), row(2, "A", 100)],
                                     f"study_id int, site_id string, {', '.join(f'{n} long' for n in names)}")
     predicted = spark.createDataFrame([(1, "A", 4.0), (1, "B", 4.0), (1, "C", 4.0)], "study_id int, site_id string, forecast_ae double")
     scaled = {(r.study_id, r.site_id): [round(v, 6) for v in tuple(r)[2:]] for r in forecast.scale_site_features(summary, predicted).collect()}
     # Mean 3 and deviation sqrt(14/3); all other features are flat.
-    assert scaled == {(1, "A"): [-0.92582, 0, 0, 0, 0], (1, "B"): [-0.46291, 0, 0, 0, 0], (1, "C"): [1.38873, 0, 0, 0, 0], (2, "A"): [0] * 5}
+    assert scaled == {(1, "A"): [0, -0.92582, 0, 0, 0], (1, "B"): [0, -0.46291, 0, 0, 0], (1, "C"): [0, 1.38873, 0, 0, 0], (2, "A"): [0] * 5}
