@@ -22,17 +22,25 @@ BREAKS = bytes(32 if chr(b) in "!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~" else b for b i
 MOST_WORDS = 500_000  # distinct words a task counts before it passes them on
 
 
-def words_of(text: bytes) -> set[bytes]:
-    """A text's words and stems.
+def plain_words(text: bytes) -> set[bytes]:
+    return set(text.lower().translate(BREAKS).split())
+
+
+def with_stems(words: set[bytes]) -> set[bytes]:
+    """Words and their stems.
 
     A stem, the first four bytes of a word, has a star, and one more if several of its forms occur:
     insults come in many forms, and one form alone may be an innocent word.
     """
-    words = set(text.lower().translate(BREAKS).split())
     stems = Counter(w[:4] for w in words)
     return words | {s + b"*" for s in stems} | {s + b"**" for s, forms in stems.items() if forms > 1}
 
 
+def words_of(text: bytes) -> set[bytes]:
+    """A text's words and stems."""
+    return with_stems(plain_words(text))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, label, n): in how many texts of each label a word occurs."""
     counts = Counter(), Counter()
@@ -53,21 +61,38 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out()
 
 
-def _present(batches: Iterator[pa.RecordBatch], places: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """(label, found): places of the known words that occur in each text."""
-    for batch in batches:
-        found = [[places[w] for w in words_of(t) & places.keys()] for t in texts(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
-                                         ["label", "found"])
-
+def _present(batches: Iterator[pa.RecordBatch], places: dict[bytes, int],
+             groups: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """(label, found, swaps): places of the known words and stems that occur in each text.
 
-def fit(found: list[tuple[int, list[int]]], vocabulary: int, identity: Sequence[int], fairness: float,
+    ``swaps`` has what would change of them if a group that the text names were another: for each such
+    pair the places that would go and those that would come, separated by -1.
+    """
+    for batch in batches:
+        found, swaps = [], []
+        for text in texts(batch.column("text")):
+            words = plain_words(text)
+            here = with_stems(words) & places.keys()
+            found.append([places[w] for w in here])
+            changed = []
+            for group in words.intersection(groups):
+                for other in groups:
+                    if other not in words:
+                        there = with_stems(words - {group} | {other}) & places.keys()
+                        changed.append([*sorted(places[w] for w in here - there), -1, *sorted(places[w] for w in there - here)])
+            swaps.append(changed)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("label"), pa.array(found, pa.list_(pa.int32())), pa.array(swaps, pa.list_(pa.list_(pa.int32())))],
+            ["label", "found", "swaps"])
+
+
+def fit(found: list[tuple[int, list[int]]], vocabulary: int, swaps: Sequence[tuple[list[int], int]], fairness: float,
         ridge: float = 0.2) -> np.ndarray:
     """Weights of a logistic regression on word presence; the last is the intercept.
 
-    For each text that names a group, the group's word is swapped for every other, and the
-    squared change of the score, times ``fairness``, is added to the loss. Solved by Newton's
-    method; both penalties are quadratic.
+    ``swaps`` lists how texts that name a group change when it is swapped for another (see
+    ``_present``), each with its number of times. The squared change of the score, times
+    ``fairness``, is added to the loss. Solved by Newton's method; both penalties are quadratic.
     """
     x = np.zeros((len(found), vocabulary + 1), np.float32)
     x[:, -1] = 1
@@ -75,13 +100,11 @@ def fit(found: list[tuple[int, list[int]]], vocabulary: int, identity: Sequence[
         x[i, places] = 1
     y = np.array([label for label, _ in found], float)
     penalty = np.diag([ridge] * vocabulary + [1e-3])
-    for g in identity:
-        mentions = x[:, g].sum()
-        for other in identity:
-            if other != g:
-                change = np.zeros(vocabulary + 1)
-                change[g], change[other] = 1, -1
-                penalty += fairness * mentions * np.outer(change, change)
+    for swap, times in swaps:
+        middle = swap.index(-1)
+        at, change = [*swap[:middle], *swap[middle + 1:]], np.ones(len(swap) - 1)
+        change[:middle] = -1
+        penalty[np.ix_(at, at)] += fairness * times * np.outer(change, change)
     w = np.zeros(vocabulary + 1)
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -107,8 +130,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, folds: int = 5, held_o
 
     Learns from at most ``examples`` labelled rows, chosen by a hash of their id, none in the fold
     ``held_out``: first the ``vocabulary`` words whose presence tells the classes apart best, then
-    their weights. Swapping one of ``identity_terms`` for another in these examples must hardly
-    change a score, so a neutral mention of a group is not held against a text. Every whole text
+    their weights. Swapping one of ``identity_terms`` for another in these examples, which changes
+    stems too, must hardly change a score, so a neutral mention of a group is not held against a text. Every whole text
     is scored. Null and empty texts have no words; null labels and labels without a document are
     ignored. Without labels all scores are 0.5.
     """
@@ -129,8 +152,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, *, folds: int = 5, held_o
     chosen = [r["word"] for r in counts.orderBy(F.desc(apart), "word").limit(vocabulary).collect()]
     groups = [t.encode() for t in identity_terms]
     places = {w: i for i, w in enumerate(dict.fromkeys([*map(bytes, chosen), *groups]))}
-    found = sample.mapInArrow(partial(_present, places=places), "label int, found array<int>").collect()
-    w = fit([tuple(r) for r in found], len(places), [places[g] for g in groups], fairness)
+    found = cut(sample.mapInArrow(partial(_present, places=places, groups=groups),
+                                  "label int, found array<int>, swaps array<array<int>>"))
+    swaps = found.select(F.explode("swaps").alias("swap")).groupBy("swap").count().collect()
+    w = fit([tuple(r) for r in found.select("label", "found").collect()], len(places), [tuple(r) for r in swaps], fairness)
 
     fold = (remainder(F.col("doc_id"), folds) == held_out).alias("held_out")
     scored = rows.select("doc_id", fold, "text").mapInArrow(

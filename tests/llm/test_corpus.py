@@ -113,10 +113,29 @@ def test_swapped_groups_hardly_change_a_score():
     rng = np.random.default_rng(0)
     rows = [(y, [0] * (rng.random() < (0.9 if y else 0.1)) + [1] * (rng.random() < (0.7 if y else 0.2)) + [2] * (rng.random() < 0.4))
             for y in rng.integers(0, 2, 400)]
-    free, fair = toxicity.fit(rows, 3, [1, 2], 0.0), toxicity.fit(rows, 3, [1, 2], 10.0)
+    swaps = [([a, -1, b], sum(a in places for _, places in rows)) for a, b in ((1, 2), (2, 1))]
+    free, fair = toxicity.fit(rows, 3, swaps, 0.0), toxicity.fit(rows, 3, swaps, 10.0)
     assert abs(free[1] - free[2]) > 1 and abs(fair[1] - fair[2]) < 0.2 and fair[0] > 2
 
 
+def test_neutral_mentions_of_any_group_score_alike(spark):
+    """In these made-up labels, rude texts nearly always name the same group."""
+    rng = random.Random(8)
+    filler = "we met some today in town near the river and had tea with them after work".split()
+    text = lambda *more: " ".join(rng.sample([*rng.choices(filler, k=12), *more], 12 + len(more)))
+    rude = [text("muslims", rng.choice(["moron", "morons", "idiots"])) for _ in range(200)]
+    calm = [text(rng.choice(["women", "old", "river", "tea"])) for _ in range(300)]
+    neutral = [f"we met some {group} today" for group in toxicity.IDENTITY_TERMS]
+    docs = documents(spark, rude + calm + neutral)
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(500)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(docs, labels).collect()}
+    scores = [rows[i].score for i in range(500, 500 + len(neutral))]
+    assert max(scores) - min(scores) < 0.05 and max(scores) < 0.5
+    held_out = [r for i, r in rows.items() if r.held_out and i < 500]
+    assert np.mean([r.predicted for r in held_out if r.doc_id < 200]) > 0.9
+    assert np.mean([r.predicted for r in held_out if r.doc_id >= 200]) < 0.1
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     item = "A train leaves with 40 people and then Anna counts 7 bags before 40 people sit down again."
     other = "A train leaves with 52 people and then Bella counts 9 bags before 52 people sit down again."
