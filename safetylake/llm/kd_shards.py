@@ -9,7 +9,8 @@ from safetylake.llm.frames import cut, running_total
 
 GRID = 1024  # steps along each metadata dimension
 HASHES = 1 << 16  # steps among documents that share a grid step
-WHOLE = 0.001  # texts lighter than this part of a node are never cut apart
+HEAVY_HASHES = 1 << 10  # the first of these steps, for texts whose copies weigh much
+HEAVY = 0.0005  # the part of all bytes from which on they do
 
 
 def _place(value: Column) -> Column:
@@ -39,7 +40,8 @@ def _split(rows: DataFrame) -> DataFrame:
     nodes = (open_rows.groupBy("node").agg(spread["axis"].alias("axis"), F.sum("size").alias("bytes"),
                                            F.first("shards").alias("n")))
     nodes = cut(nodes.select("node", "axis", "bytes", F.floor(F.col("n") / 2).cast("int").alias("lower"),
-                             (F.col("bytes") * F.floor(F.col("n") / 2) / F.col("n")).alias("need")))
+                             (F.col("bytes") * F.floor(F.col("n") / 2) / F.col("n")).alias("need"),
+                             (F.col("bytes") / F.col("n")).alias("shard_bytes")))
     # A node stands for one shard or more, so this table is never longer than the shard count.
     at = F.array(*axes)[-F.col("axis")]
     placed = open_rows.join(F.broadcast(nodes.select("node", "axis")), "node").withColumn("at", at)
@@ -55,7 +57,7 @@ def _split(rows: DataFrame) -> DataFrame:
                                 F.col("need").alias("need2")), "node")
             .join(third.select("node", F.col("cut").alias("cut3"), F.col("weight").alias("weight3"),
                                F.col("need").alias("need3")), "node")
-            .withColumn("end", F.when(F.col("weight2") <= F.col("bytes") * WHOLE,
+            .withColumn("end", F.when(F.col("weight2") <= F.col("shard_bytes"),
                                       half("weight2", "need2") * HASHES)
                         .otherwise(F.col("cut3") + half("weight3", "need3")))
             .select("node", "axis", "lower", "cut1", "cut2", "end"))
@@ -77,9 +79,9 @@ def shard_documents(docs: DataFrame, *, shards: int | None = 16, target_bytes: i
 
     The tree's dimensions are source, language and length. Each node is divided at the median,
     by bytes, of the dimension along which its documents spread widest, until it stands for one
-    shard. Ties on the grid are ordered by a hash of the text, so equal texts share a shard
-    except where one text's copies outweigh a thousandth of a node and the median falls among
-    them. Equal texts take part with the smallest source and language among them.
+    shard. Ties on the grid are ordered by a hash of the text, so equal texts share a shard, unless
+    they outweigh one. Texts with very many copies come first, so that light ones fill the shards
+    up evenly. Equal texts take part with the smallest source and language among them.
 
     Returns doc_id, size (UTF-8 bytes plus 1), text_crc32, law (``bytes``: shard sizes are near
     equal), shard, slot (0, 1, ... within the shard, in hashed order) and grown_shard (null: a
@@ -94,17 +96,20 @@ def shard_documents(docs: DataFrame, *, shards: int | None = 16, target_bytes: i
         F.col(lang).alias("lang"), F.col(source).alias("source"))
     rows = cut(rows.withColumn("size", F.col("bytes") + 1)
                .withColumn("turn", F.xxhash64("doc_id", "text_hash", "source", "lang")))
+    total = rows.agg(F.sum("size")).first()[0] or 0
     if target_bytes is not None:
-        shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
+        shards = max(1, -(-total // target_bytes))
     same = ["text_hash", "text_crc32", "size"]
-    places = rows.groupBy(*same).agg(F.min("source").alias("source"), F.min("lang").alias("lang"))
-    places = places.select(*same, _place(F.col("source")).alias("by_source"),
+    places = rows.groupBy(*same).agg(F.min("source").alias("source"), F.min("lang").alias("lang"),
+                                      F.sum("size").alias("weight"))
+    light = F.pmod("text_hash", F.lit(HASHES - HEAVY_HASHES)) + HEAVY_HASHES
+    step = F.when(F.col("weight") > total * HEAVY, F.pmod("text_hash", F.lit(HEAVY_HASHES))).otherwise(light)
+    places = places.select(*same, step.cast("int").alias("text_step"), _place(F.col("source")).alias("by_source"),
                            _place(F.col("lang")).alias("by_lang"))
     log_size = F.least(F.floor(F.log2("size") * 24), F.lit(GRID - 1)).cast("int")
     tree = cut(rows.drop("source", "lang", "bytes").join(places, same).select(
         "doc_id", "size", "text_crc32", "turn", "by_source", "by_lang", log_size.alias("by_size"),
-        F.pmod("text_hash", F.lit(HASHES)).cast("int").alias("text_step"),
-        F.pmod("turn", F.lit(HASHES)).cast("int").alias("row_step"),
+        "text_step", F.pmod("turn", F.lit(HASHES)).cast("int").alias("row_step"),
         F.lit(0).alias("node"), F.lit(shards).alias("shards")))
     for _ in range((shards - 1).bit_length()):
         tree = cut(_split(tree))

@@ -197,6 +197,15 @@ def test_shards_are_near_equal_and_gapless(spark):
     assert len({r.shard for r in rows if r.size == 10}) == 1
 
 
+def test_copies_stay_together_unless_they_outweigh_a_shard(spark):
+    copies = [f"copy {i} " * 40 for i in range(12) for _ in range(20)] + ["more than a shard"] * 4000
+    rows = kd_shards.shard_documents(documents(spark, prose(1500, seed=9) + copies), shards=8)
+    groups = rows.groupBy("text_crc32", "size").agg(F.count("*").alias("n"), F.count_distinct("shard").alias("shards")).where("n > 1").collect()
+    assert len(groups) == 13 and {r.shards for r in groups if r.n == 20} == {1} and max(r.shards for r in groups) > 1
+    sizes = [r.bytes for r in rows.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * sum(sizes) / 8
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     x = np.random.default_rng(1).normal(size=(600, 32))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
