@@ -18,7 +18,7 @@ from safetylake.llm.words import schema_of, texts
 
 # How texts are split before merging; each match is encoded by itself.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BLANK = "\t-\r \x85\xa0  -     　"
+BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STEP = 1 << 18  # characters after which a long text is divided at the next safe place
 # No match of SPLIT goes from a visible character to a blank one, so a text may be divided there.
 SAFE = re.compile(f"(?<=[^{BLANK}])(?=[{BLANK}])")
