@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import arms, audit, browse, cohort, history, ingest, metrics, payload, silver
+from .operators import arms, audit, browse, cohort, headers, history, ingest, metrics, payload, risk_history, silver
 from .plans import export, refresh, report, settings
 from .plans.layers import Layers
 from .plans.store import TableStore
@@ -65,6 +65,18 @@ def upload_outcomes(spark, folder):
                                  ly.aes_annotated)
 
 
+def propose_header_aliases(spark, folder):
+    """Bronze column that each delivered field feeds, to find headers that no alias covers."""
+    t = _t(spark, folder)
+    return headers.propose_header_aliases(t.subject_rows, t.lab_rows, t.ae_rows)
+
+
+def site_risk_history(spark, folder):
+    """When each site's risk rose: its totals and tier at every past month end."""
+    t = _t(spark, folder)
+    return risk_history.site_risk_history(t.subject_rows, t.ae_rows)
+
+
 def site_data_quality(spark, folder):
     ly = layers(spark, folder)
     return audit.site_data_quality(ly.subjects_annotated, ly.labs_checked, ly.aes_checked)

@@ -57,12 +57,9 @@ def _explode_issues(annotated: DataFrame, source: str) -> DataFrame:
 # --------------------------------------------------------------------------- subjects
 
 
-def annotate_subjects(bronze: DataFrame) -> DataFrame:
-    b = bronze.select("row_id", "study_id", "file_id", "subject_id", "site_id", "sex", "dob", "arm",
-                      "start_date", norm_code("subject_id").alias("_id"))
-    with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True,
-                         nullable=[])
-    a = with_id.select(
+def clean_subjects(rows: DataFrame) -> DataFrame:
+    """Subject rows with their cleaned fields; each row by itself."""
+    return rows.select(
         "*",
         norm_code("site_id").alias("_site"),
         recode("sex", rules.SEX_CODES, keep_other=False).alias("_sex"),
@@ -70,6 +67,14 @@ def annotate_subjects(bronze: DataFrame) -> DataFrame:
         recode_arm("arm").alias("_arm"),
         parse_date("start_date").alias("_start"),
     )
+
+
+def annotate_subjects(bronze: DataFrame) -> DataFrame:
+    b = bronze.select("row_id", "study_id", "file_id", "subject_id", "site_id", "sex", "dob", "arm",
+                      "start_date", norm_code("subject_id").alias("_id"))
+    with_id = flag_first(b.where(F.col("_id").isNotNull()), ["study_id", "_id"], skew_safe=True,
+                         nullable=[])
+    a = clean_subjects(with_id)
     checks = [(F.col("is_first") & F.col(c).isNull(),
                _issue(field, F.col(field), rules.REASON_SUBJECT_FIELDS[field], "reject"))
               for field, c in [("site_id", "_site"), ("sex", "_sex"), ("dob", "_dob"),
@@ -196,10 +201,13 @@ def silver_labs(bronze: DataFrame, secret: str, annotated: DataFrame | None = No
 # --------------------------------------------------------------------------- adverse events
 
 
-def check_aes(bronze: DataFrame) -> DataFrame:
-    """Every bronze AE row with its cleaned values, validity and issues (no deduplication)."""
+def check_aes(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every bronze AE row with its cleaned values, validity and issues (no deduplication).
+
+    ``carry`` names further bronze columns to keep.
+    """
     b = bronze.select("row_id", "study_id", "file_id", "subject_id", "ae_id", "pt_code", "pt_name",
-                      "severity", "related", "serious", "ae_start_date",
+                      "severity", "related", "serious", "ae_start_date", *carry,
                       norm_code("subject_id").alias("_id"))
     a = b.where(F.col("_id").isNotNull()).select(
         "*",

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from safetylake import jobs
-from safetylake.operators import arms, history, metrics
+from safetylake.operators import arms, headers, history, metrics
 from safetylake.sources import landing
 
 TABLES = ["studies", "upload_files", "site_forecasts", "landing_files", "subject_rows", "ae_rows", "lab_rows"]
@@ -56,6 +56,7 @@ STATEMENTS = {
     "silver_duplicate_rows": metrics.SILVER_DUPLICATE_ROWS_SQL,
     "quality_issues": metrics.QUALITY_ISSUES_SQL,
     "list_issues": metrics.LIST_ISSUES_SQL,
+    "propose_header_aliases": headers.PROPOSE_HEADER_ALIASES_SQL,
     "lab_shift_table": arms.LAB_SHIFT_TABLE_SQL,
     "time_to_serious_ae": arms.TIME_TO_SERIOUS_AE_SQL,
 }
