@@ -55,6 +55,7 @@ def link_targets(pages: DataFrame, url: str, html: str) -> DataFrame:
     return (pages.select(F.col(url).alias("url"), F.col(html).alias("html"))
             .where(F.col("url").isNotNull() & raw.rlike(r"(?i)rel\s*=\s*[\"']?canonical|http-equiv"))
             .select("url", F.explode(F.array(canonical, refresh)).alias("to"))
+            .withColumn("to", F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"))
             .where("to != ''").select("url", target.alias("target")))
 
 
@@ -81,13 +82,13 @@ def matching_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = None, *,
-               page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+               usual_redirects: bool = True, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(page_id, host, path, rule, verdict) for every page.
 
     A page whose url fits a rule gets that rule's action. Others follow their aliases: urls are
     linked with the canonical and redirect targets that their pages declare, with ``links``
-    (from, to: for example a crawler's redirect log) and with the form a site's usual redirects
-    lead to. If any url of such a group is explicitly allowed the rest are allowed, else if any
+    (from, to: for example a crawler's redirect log) and, with ``usual_redirects``, all of these with
+    the form that a site's usual redirects lead to (see ``normal_form``). If any url of such a group is explicitly allowed the rest are allowed, else if any
     is blocked they are blocked, else allowed.
 
     A null url, or one without ``://``, has empty host and path, no rule, and is allowed.
@@ -95,11 +96,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
     action (allow or block), host and path.
     """
     known = pages.select(F.col(url).alias("url")).where("url is not null").distinct()
-    edges = (known.select("url", normal_form(F.col("url")).alias("target"))
-             .union(link_targets(pages, url, html)))
+    edges = link_targets(pages, url, html)
     if links is not None:
         edges = edges.union(links.select(*links.columns[:2]))
-    targets = edges.select(F.col("target").alias("url")).where("url is not null")
+    if usual_redirects:
+        ends = edges.select(F.explode(F.array("url", "target")).alias("url")).where("url is not null")
+        edges = edges.union(known.union(ends).distinct().select("url", normal_form(F.col("url"))))
+    targets = edges.select(F.explode(F.array("url", "target")).alias("url")).where("url is not null")
     judged = matching_rule(known.union(targets).distinct(), rules)
     groups = connected_components(edges)
     member = judged.join(groups, F.col("url") == F.col("node"), "left")
