@@ -55,18 +55,25 @@ class Codes(dict):
         return code
 
 
-def canonical(words: list[bytes], codes: Codes, names: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(code, kind) of each word; numbers, units and names of one kind share a code.
+NAMES = ("all", "inside", "none")  # which capitalised words a reading takes for names
 
-    A name is a capitalised word that does not begin a sentence. Without ``names`` it is a word
-    like any other, as it must be in texts all in capitals or all in lower case.
+
+def canonical(words: list[bytes], codes: Codes, readings: tuple[str, ...] = NAMES) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(code, kind) of each word, in each reading; numbers, units and names of one kind share a code.
+
+    A capitalised word inside a sentence is a name. One that begins a sentence may be a name or not,
+    so it is read both ways. Texts in capitals or in lower case show no names; reading ``none`` is for them.
     """
     raw = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
-    kind = (raw & np.uint64(3)).astype(np.int8)
     begins = np.concatenate([[True], (raw[:-1] & np.uint64(8)) > 0])[:len(raw)]
-    if names:
-        kind[((raw & np.uint64(4)) > 0) & ~begins & (kind == 0)] = KINDS["name"]
-    return np.where(kind > 0, kind.astype(np.uint64), raw >> np.uint64(4) << np.uint64(4)), kind
+    found = []
+    for reading in readings:
+        kind = (raw & np.uint64(3)).astype(np.int8)
+        if reading != "none":
+            capital = ((raw & np.uint64(4)) > 0) & (kind == 0)
+            kind[capital if reading == "all" else capital & ~begins] = KINDS["name"]
+        found.append((np.where(kind > 0, kind.astype(np.uint64), raw >> np.uint64(4) << np.uint64(4)), kind))
+    return found
 
 
 def windows(code: np.ndarray, width: int) -> np.ndarray:
@@ -84,8 +91,8 @@ def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
 
     With ``known``, a bit for each hash prefix, only windows that may be in the benchmark are
     passed on, and windows of the widths in ``shorter`` too. Without it, texts are benchmark
-    items: all windows are passed on, and an item below ``width`` words is one window. Items with
-    names are read a second time with the names as ordinary words.
+    items: all windows are passed on, and an item below ``width`` words is one window. Documents are
+    read with and without the names that begin sentences, items also with all names as ordinary words.
     Windows with fewer than two ordinary words say too little and are left out.
     """
     codes = Codes()
@@ -93,15 +100,16 @@ def _matches(batches: Iterator[pa.RecordBatch], width: int, shorter: list[int],
         out = [[] for _ in range(7)]
         for number, key, text in zip(batch.column("id"), batch.column("key"), texts(batch.column("text")), strict=True):
             words = text.split()
-            readings = [canonical(words, codes)]
-            if known is None and (readings[0][1] == KINDS["name"]).any():
-                readings.append(canonical(words, codes, names=False))
+            readings = canonical(words, codes, NAMES if known is None else NAMES[:2])
             widths = [width, *shorter] if known is not None else [min(width, max(len(words), 1))]
             for (reading, (code, kind)), w in product(enumerate(readings), widths):
                 hashes = windows(code, w)
                 if known is not None:
                     place = hashes >> np.uint64(64 - FILTER_BITS)
                     at = np.flatnonzero(known[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+                    if reading:  # what reads the same was passed on before
+                        differs = np.concatenate([[0], np.cumsum(kind != readings[0][1])])
+                        at = at[differs[at + w] > differs[at]]
                 else:
                     at = np.arange(len(hashes))
                 plain = np.concatenate([[0], np.cumsum(kind == 0)])
