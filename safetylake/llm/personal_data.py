@@ -18,7 +18,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+# Groups of digits joined by marks or single blanks, or else a word with a digit or an @.
+CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D(\"'])[+(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+)*(?![^\x20\x09-\x0D,;:!?\"'])"
+                       r"|[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+MOST_DIGITS = 15  # of a phone number; longer runs are lists, and their words are taken one by one
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -61,28 +64,43 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def form_of(value: str) -> str:
-    """What a value must share with known identifiers: an @, or how many digits it has."""
-    return "@" if "@" in value else f"{len(digits(value))} digits"
+    """What a value must share with known identifiers: an @, four parts, or as many digits as a phone or a card."""
+    if "@" in value:
+        return "@"
+    return "address" if ADDRESS.fullmatch(value) else "phone" if len(digits(value)) <= 12 else "card"
 
 
 def _neighbour(word: str) -> str:
     return re.sub("[0-9]+", "9", word.lower())
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Places of words and digit groups that may be identifiers, from left to right, without marks around them."""
+    for run in CANDIDATE.finditer(text):
+        alone = " " not in run[0] or len(digits(run[0])) <= MOST_DIGITS
+        for m in [run] if alone else WORD.finditer(text, *run.span()):
+            a = m.start() + len(m[0]) - len(m[0].lstrip("(\"'"))
+            if text[a - 1:a] == "(" and ")" in text[a:m.end() - 1]:
+                a -= 1  # the bracket belongs to an area code
+            b = m.start() + len(m[0].rstrip(".,;:!?)\"'"))
+            if "@" in text[a:b] or len(digits(text[a:b])) >= 7:
+                yield a, b
+
+
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Known identifiers and look-alikes, each with the patterns that its surroundings give.
 
-    A look-alike is a word with an @ or at least seven digits that no span touches. Its
+    A look-alike is a word with an @, or a word or groups of digits with at least seven digits, that no span touches. Its
     patterns are the word before it, and the word after it, each with the value's form.
     """
     places = list(spans)
     taken = sorted((a, b) for _, a, b in spans)
-    for m in CANDIDATE.finditer(text):
-        a, b = m.span()
-        b = a + len(m[0].rstrip(".,;:!?)\"'"))
-        a += len(m[0]) - len(m[0].lstrip("(\"'"))
-        value = text[a:b]
-        if ("@" in value or len(digits(value)) >= 7) and not any(x < b and a < y for x, y in taken):
+    at = reach = 0
+    for a, b in candidates(text):
+        while at < len(taken) and taken[at][0] < b:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= a:
             places.append((-1, a, b))
     found = []
     for kind, a, b in places:

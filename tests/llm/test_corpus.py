@@ -149,6 +149,16 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in templates.drop_contaminated(docs, bench).collect()} == {2, 3, 4, 5, 7}
 
 
+def test_names_that_begin_sentences_are_slots_too(spark):
+    tale = "{0} has 5 apples. {0} gives 2 to {1}. How many apples does {0} have left?"
+    capital = "What is the capital of France?"
+    docs = documents(spark, [tale.format("Bob", "Sue"), "Question 3 " + capital, "so, what is the capital of France?",
+                             "The tale of a river. " + prose(1, seed=3)[0], tale.format("Bob", "Sue").replace("Bob have", "Sue have")])
+    bench = spark.createDataFrame([(1, tale.format("Tom", "Ann")), (2, capital)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in templates.find_benchmark_items(docs, bench).collect()}
+    assert found == {(0, 1), (1, 2), (2, 2)}
+
+
 def test_documents_without_an_id_are_judged_one_by_one(spark):
     words = "where does the old river bend before it meets the quiet northern sea again today".split()
     texts = [" ".join(words), " ".join(words[:10]), " ".join(words[5:]), prose(1, seed=13)[0]]
@@ -174,6 +184,17 @@ def test_url_rules_and_aliases(spark):
     assert (rows[0].host, rows[0].path, rows[5].host, rows[5].path) == ("a.example.com", "/en/1", "", "")
 
 
+def test_link_targets_have_aliases_of_their_own(spark):
+    link = '<link rel="canonical" href="{}">'
+    pages = spark.createDataFrame([(1, "http://a.org/1", link.format("http://c.net/y?a=1&amp;b=2")), (2, "https://www.c.net/y/?a=1&b=2", ""),
+                                   (3, "http://a.org/3", ""), (4, "http://a.org/4", "")], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("block", "www.c.net", "/"), ("block", "d.org", "/")], "action string, host string, path string")
+    links = spark.createDataFrame([("http://m.a.org/3", "http://d.org/"), ("http://a.org/4", None)], "source string, target string")
+    verdicts = lambda **more: {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules, links, **more).collect()}
+    assert verdicts() == {1: "block", 2: "block", 3: "block", 4: "allow"}
+    assert verdicts(usual_redirects=False) == {1: "allow", 2: "block", 3: "allow", 4: "allow"}
+
+
 def test_mix_reaches_targets_and_repeats_exactly(spark):
     docs = documents(spark, prose(600, seed=6) + [None, ""])
     rows = fair_mix.mix_sources(docs).collect()
@@ -271,6 +292,23 @@ def test_surroundings_lead_to_unknown_identifiers(spark):
     assert rows[first].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_phone_numbers_without_a_country_code_are_found(spark):
+    last = prose(1, seed=21, words=90)[0].split()
+    docs = documents(spark, [f"call +1 212 555 01{i:02d} {last[i]}" for i in range(40)]
+                     + ["call 212-555-0100 u", "call 212 555 0100 v", "call (212) 555-0100. w", "paid 303 555 0199 x", "call 2125550100 2125550101 y"])
+    spans = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [spans[i] for i in range(40, 45)] == ["phone:5:17", "phone:5:17", "phone:5:19", "", "phone:5:15"]
+
+
+def test_look_alikes_keep_clear_of_known_spans():
+    rng = random.Random(5)
+    for _ in range(2000):
+        text = "".join(rng.choices(["a@b.c", "+1 212 555 0100", "212 555 0100", "7654321", " ", " ", ",", "(", ")", "x"], k=rng.randint(1, 12)))
+        spans = personal_data.fixed_spans(text)
+        free = [(a, b) for a, b in personal_data.candidates(text) if not any(x < b and a < y for _, x, y in spans)]
+        assert [(m["start"], m["end"]) for m in personal_data.mentions(text, spans) if m["kind"] < 0] == free, text
+
+
 def test_code_lengths_follow_the_plain_definition():
     words = {b"then": 3, b"the": 5, b"than": 2, b"hen": 1, b"": 4}
     seen = {}
