@@ -1,9 +1,9 @@
 """Ranked lexical search over an index whose documents are grouped by length.
 
-The index holds blocks of some megabytes of text, each with its own posting lists. Equally long
-documents of a block form a stratum; their scores share one length normaliser m. A posting list is
-ordered by stratum and, within it, by falling frequency (tf), so the first posting of a stratum
-bounds what the term adds to any score there.
+The index holds blocks of some megabytes of text, each with its own posting lists, ordered by the
+documents' length and, within it, by falling frequency (tf). Documents of a block whose lengths give
+the same normaliser m form a stratum. The highest tf that a term has in a stratum bounds what it adds
+to any score there.
 """
 
 from __future__ import annotations
@@ -132,8 +132,12 @@ class Strata:
         self.start, self.length = edges[:-1], np.diff(edges)
         self.stratum, tf = at[self.start], tf[self.start]
         self.impact = 1_000_000_000 * tf // (1000 * tf + 20 * m[self.stratum])  # once for each tf of a stratum
-        self.first = np.ones(len(tf), bool)  # the run of a term's largest tf in its stratum
+        self.first = np.ones(len(tf), bool)  # a term's first run in its stratum
         self.first[1:] = (np.diff(row[self.start]) != 0) | (np.diff(self.stratum) != 0)
+        # Several lengths may share a stratum, so the highest tf can stand in any of a term's runs there.
+        self.highest = np.zeros_like(self.impact)
+        if len(tf):
+            self.highest[self.first] = np.maximum.reduceat(self.impact, np.flatnonzero(self.first))
         runs = np.bincount(row[self.start], minlength=len(sizes))
         self.runs = np.zeros((2, len(wanted.number)), np.int64)  # where each wanted term's runs begin, and their number
         self.runs[:, number] = np.cumsum(runs) - runs, runs
@@ -154,7 +158,7 @@ class Strata:
         if not len(run):
             return np.zeros(0, np.int64), np.zeros(0)
         gain, top = self.impact[run] * weight, self.first[run]
-        bound = np.bincount(self.stratum[run[top]], gain[top], len(self.sizes))
+        bound = np.bincount(self.stratum[run[top]], self.highest[run[top]] * weight[top], len(self.sizes))
         order = np.argsort(-bound)
         early = np.zeros(len(bound), bool)
         early[order[:np.searchsorted(np.cumsum(self.sizes[order]), k) + 1]] = True

@@ -83,6 +83,17 @@ def test_blocks_and_passes_do_not_change_a_ranking(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == ranked(docs, items, 6)
 
 
+def test_lengths_that_share_a_normaliser_keep_their_best_documents(spark):
+    rng = random.Random(3)
+    docs = [(i, " ".join(["rare"] * rng.choice([0, 1, 2, 9]) + ["odd"] * rng.choice([0, 1, 6]) + ["so"] * rng.randint(280, 340)))
+            for i in range(200)]
+    items = [(1, "rare"), (2, "odd"), (3, "rare odd"), (4, "so rare")]
+    index = ranked_search.build_index(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    asked = spark.createDataFrame(items, "item_id long, text string")
+    for k in (1, 5, 20):
+        assert sorted(map(tuple, ranked_search.search(index, asked, k=k).collect())) == ranked(docs, items, k)
+
+
 def test_ranking_matches_its_statement(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     base = duckdb.connect()
