@@ -16,7 +16,7 @@ from safetylake.llm.words import as_bytes, remainder, texts
 
 ORDER = 5  # longest context in bytes; with the symbol it fills six bytes of a long
 BLOCK_BYTES = 24 << 20  # text that one task reads at once
-PIECE = 2 << 20  # symbols whose grams a task holds at once
+PIECE = 1 << 20  # symbols whose grams a task holds at once
 TASK_GRAMS = 100_000  # grams whose code lengths one task works out at once
 RESTART = (30.0, 300.0, 3000.0)  # words from which a text's own dictionary weighs half
 LANGUAGES = 8  # dictionaries: one for each of the largest languages but the last, which all others share
@@ -39,7 +39,9 @@ def grams(lines: list[bytes], first: int = 0, last: int | None = None) -> tuple[
     ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)) + 2)
     starts = np.concatenate([[0], ends[:-1]])
     last = min(ends[-1], ends[-1] if last is None else last)
-    raw = np.frombuffer(bytes(ORDER) + b"".join([b" %b " % x for x in lines]), np.uint8)[first:last + ORDER].astype(np.int64)
+    one, end = np.searchsorted(ends, first, "right"), np.searchsorted(starts, last)  # lines with such symbols
+    near = bytes(ORDER) + b"".join([b" %b " % x for x in lines[one:end]])
+    raw = np.frombuffer(near, np.uint8)[first - starts[one]:last - starts[one] + ORDER].astype(np.int64)
     line = np.repeat(np.arange(len(lines)), np.maximum(np.minimum(ends, last) - np.maximum(starts, first), 0))
     place = np.minimum(np.arange(first, last) - starts[line], ORDER)
     code = raw[ORDER:].copy()

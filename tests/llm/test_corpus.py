@@ -5,6 +5,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -309,6 +310,17 @@ def test_look_alikes_keep_clear_of_known_spans():
         assert [(m["start"], m["end"]) for m in personal_data.mentions(text, spans) if m["kind"] < 0] == free, text
 
 
+def test_a_piece_of_a_block_takes_little_memory():
+    lines = [b"abcd efgh " * 100] * 10_000
+    tracemalloc.start()
+    some, line = ppm.grams(lines, 5_000_000, 5_010_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 << 20 and line[0] == 5_000_000 // 1002
+    assert np.array_equal(some, ppm.grams(lines[line[0]:], 5_000_000 - line[0] * 1002, 5_010_000 - line[0] * 1002)[0])
+
+
+
 def test_code_lengths_follow_the_plain_definition():
     words = {b"then": 3, b"the": 5, b"than": 2, b"hen": 1, b"": 4}
     seen = {}
