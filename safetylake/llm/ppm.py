@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +41,11 @@ def grams(lines: list[bytes], first: int = 0, last: int | None = None) -> tuple[
     starts = np.concatenate([[0], ends[:-1]])
     last = min(ends[-1], ends[-1] if last is None else last)
     one, end = np.searchsorted(ends, first, "right"), np.searchsorted(starts, last)  # lines with such symbols
-    near = bytes(ORDER) + b"".join([b" %b " % x for x in lines[one:end]])
-    raw = np.frombuffer(near, np.uint8)[first - starts[one]:last - starts[one] + ORDER].astype(np.int64)
+    near = bytes(7) + b"".join([b" %b " % x for x in lines[one:end]])
     line = np.repeat(np.arange(len(lines)), np.maximum(np.minimum(ends, last) - np.maximum(starts, first), 0))
     place = np.minimum(np.arange(first, last) - starts[line], ORDER)
-    code = raw[ORDER:].copy()
-    for back in range(1, ORDER + 1):
-        code |= raw[ORDER - back:-back] << 8 * back
+    # The eight bytes that end with each symbol, as one number.
+    code = np.ndarray(last - first, ">i8", near, first - starts[one], (1,)).astype(np.int64)
     code &= (1 << 8 * (place + 1)) - 1
     code |= place << 48
     inner = place > 0
@@ -58,6 +57,18 @@ def _pieces(lines: list[bytes]) -> list[tuple[int, int]]:
     return [(first, first + PIECE) for first in range(0, size, PIECE)]
 
 
+def words_of(running: bytes) -> pa.Array:
+    """The words of a running text, each with the blank after it, so an end is a lone blank."""
+    ends = np.flatnonzero(np.frombuffer(running, np.uint8) == 32) + 1
+    cuts = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, cuts, pa.py_buffer(running)])
+
+
+def word_codes(lines: list[bytes]) -> pa.DictionaryArray:
+    """The words of all lines in order, as ``words_of`` cuts them."""
+    return words_of(b" ".join([*lines, b""])).dictionary_encode()
+
+
 def shorten(gram: np.ndarray) -> np.ndarray:
     """The same symbol after a context that is one byte shorter."""
     order = gram >> 48
@@ -140,16 +151,20 @@ def _costs_with(pairs: np.ndarray) -> Callable[[pa.Table], pa.Table]:
     return costs
 
 
-def dictionary_costs(n: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+def dictionary_costs(n: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray,
+                     beside: float = 0) -> np.ndarray:
     """log10 probability of words (rows) by the dictionary of each language (columns).
 
     A dictionary is the longest context of all, a whole word. Escapes are estimated as in the trie:
     a word seen n times, in N words of D kinds, has (n - 1/2) / N, and D / 2N is left for the trie.
+    ``beside`` adds so many times the trie's own probability.
     """
+    n, tokens, kinds = n.T, tokens[:, None], kinds[:, None]  # numpy is quickest along rows
     total = np.maximum(tokens, 1)
-    escape = np.where(tokens > 0, kinds / 2 / total, 1.0)
-    seen = np.maximum(n - 0.5, 0) / total + escape * np.power(10.0, np.maximum(cost, -290.0))[:, None]
-    return np.where(n > 0, np.log10(seen), np.log10(escape) + cost[:, None])
+    of_trie = np.where(tokens > 0, kinds / 2 / total, 1.0) + beside
+    least = np.maximum(cost, -290.0)  # the trie's probabilities below are too small for a double
+    seen = np.maximum(n - 0.5, 0) / total + of_trie * np.exp(np.log(10) * least)
+    return (np.log(seen) / np.log(10) + (n == 0) * (cost - least)).T
 
 
 # Texts: dealt into blocks of bounded size, each of which gets the grams and words it needs.
@@ -159,11 +174,9 @@ FACTS = pa.schema([("block", pa.int64()), ("gram", pa.int64()), ("word", pa.bina
 
 def _read_block(block: pa.Table) -> pa.Table:
     """The distinct longest grams and the distinct words of a block, with their number in training texts."""
-    lines, words = ([], []), (Counter(), set())
+    lines = [], []
     for text, held_out in zip(texts(block.column("text")), block.column("held_out").to_pylist(), strict=True):
-        line = line_of(text)
-        lines[held_out].append(line)
-        words[held_out].update(line.split(b" "))
+        lines[held_out].append(line_of(text))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for held_out in (0, 1):
         for first, last in _pieces(lines[held_out]):
@@ -172,12 +185,44 @@ def _read_block(block: pa.Table) -> pa.Table:
     gram, n = map(np.concatenate, zip(*found, strict=True))
     gram, at = np.unique(gram, return_inverse=True)
     n = np.bincount(at, n, len(gram)).astype(np.int64)
-    word = [*words[0], *(words[1] - words[0].keys())]
+    words = word_codes([*lines[0], *lines[1]])
+    training = sum(line.count(b" ") + 1 for line in lines[0])
+    word, times = words.dictionary, np.bincount(words.indices.to_numpy()[:training], minlength=len(words.dictionary))
     number = lambda size: pa.array(np.full(size, block.column("block")[0].as_py(), np.int64))
     return pa.concat_tables([
         pa.table([number(len(gram)), pa.array(gram), pa.nulls(len(gram), pa.binary()), pa.array(n)], schema=FACTS),
-        pa.table([number(len(word)), pa.nulls(len(word), pa.int64()), pa.array(word, pa.binary()),
-                  pa.array([words[0][w] for w in word], pa.int64())], schema=FACTS)])
+        pa.table([number(len(word)), pa.nulls(len(word), pa.int64()), word.cast(pa.binary()), pa.array(times)],
+                 schema=FACTS)])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (block, gram or word, values) as a few rows for each block, with the bytes of all its keys and values.
+
+    Blocks need most of the corpus's common words and contexts, which would take one row each.
+    """
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= PIECE:
+            yield _packed(pa.Table.from_batches(waiting))
+            waiting, size = [], 0
+    if size:
+        yield _packed(pa.Table.from_batches(waiting))
+
+
+def _packed(rows: pa.Table) -> pa.RecordBatch:
+    block, key, *values = (column.combine_chunks() for column in rows.columns)
+    order = np.argsort(block.to_numpy(), kind="stable")
+    part, starts = np.unique(block.to_numpy()[order], return_index=True)
+    cuts = [*starts, len(order)]
+    pieces = lambda x: [x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+    key = key.take(pa.array(order))
+    keys = (pieces(key.to_numpy()) if key.type == pa.int64() else
+            pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), key), b"").cast(pa.binary()))
+    values = np.stack([x.to_numpy() for x in values], axis=1)[order]
+    return pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys, pa.binary()), pa.array(pieces(values), pa.binary())],
+                                      ["part", "keys", "values"])
 
 
 def text_score(n: np.ndarray, word: np.ndarray, cost: np.ndarray, tokens: np.ndarray, kinds: np.ndarray) -> float:
@@ -191,26 +236,32 @@ def text_score(n: np.ndarray, word: np.ndarray, cost: np.ndarray, tokens: np.nda
     probability i / (i + r), so a word that was seen c times has probability (c + r p) / (i + r). r
     is not known beforehand; a text's probability is the mean over the values in ``RESTART``.
     """
-    by_dictionary = dictionary_costs(n, cost, tokens, kinds)
-    both = np.logaddexp(np.log(10) * by_dictionary, np.log(10) * cost[:, None]) - np.log(2)
-    log_p = both[:, both.sum(axis=0).argmax()]
+    both = dictionary_costs(n, cost, tokens, kinds, beside=1)
+    log_p = both[:, both.sum(axis=0).argmax()] * np.log(10) - np.log(2)
     order, i = np.argsort(word, kind="stable"), np.arange(len(word))
     starts = np.concatenate([[True], np.diff(word[order]) != 0])
     seen = np.empty(len(word))
     seen[order] = i - np.maximum.accumulate(np.where(starts, i, 0))
-    log_seen = np.log(np.where(seen > 0, seen, 1e-300))
-    scores = [np.where(seen > 0, np.logaddexp(log_seen, np.log(r) + log_p), np.log(r) + log_p).sum() - np.log(i + r).sum()
-              for r in RESTART]
+    again = seen > 0
+    seen, p, new = seen[again], np.exp(log_p[again]), log_p[~again]
+    scores = [np.log(seen + r * p).sum() + new.sum() + len(new) * np.log(r) - np.log(i + r).sum() for r in RESTART]
     return (np.logaddexp.reduce(scores) - np.log(len(RESTART) * len(tokens))) / np.log(10)
 
 
+def _unpack(rows: pa.Table) -> tuple[bytes, bytes]:
+    return b"".join(rows.column("keys").to_pylist()), b"".join(rows.column("values").to_pylist())
+
+
 def _score_block(block: pa.Table, facts: pa.Table, tokens: np.ndarray, kinds: np.ndarray, distinct: int) -> pa.Table:
     """Cost every symbol of the block's texts after its context, then every text."""
-    known, words = facts.filter(facts.column("gram").is_valid()), facts.filter(facts.column("word").is_valid())
-    order = np.argsort(known.column("gram").to_numpy())
-    gram, symbol_cost = known.column("gram").to_numpy()[order], known.column("cost").to_numpy()[order]
-    place = {word: i for i, word in enumerate(words.column("word").to_pylist())}
-    by_language = words.column("n").combine_chunks().flatten().to_numpy().reshape(len(place), -1)
+    of_words = facts.column("of_words")
+    known, gram_costs = _unpack(facts.filter(pc.invert(of_words)))
+    words, counts = _unpack(facts.filter(of_words))
+    gram, symbol_cost = pd.Index(np.frombuffer(known, np.int64)), np.frombuffer(gram_costs, np.float32)
+    # One row for each language, as ``dictionary_costs`` reads them.
+    by_language = np.frombuffer(counts, np.int64).reshape(-1, len(tokens)).T.astype(float, "C")
+    times = by_language.sum(axis=0)
+    base_cost = np.log10((times + 0.5) / (tokens.sum() + 0.5 * (distinct + 1)))
     lines = [line_of(text) for text in texts(block.column("text"))]
     sizes = [line.count(b" ") + 1 for line in lines]
     cost, at = np.zeros(sum(sizes) + 1), 0
@@ -218,17 +269,16 @@ def _score_block(block: pa.Table, facts: pa.Table, tokens: np.ndarray, kinds: np
         asked = grams(lines, first, last)[0]
         ends = (asked & 255) == 32  # a blank ends each word
         word = np.cumsum(ends) - ends
-        found = np.bincount(word, symbol_cost[np.searchsorted(gram, asked)])
+        found = np.bincount(word, symbol_cost[gram.get_indexer(asked)])
         cost[at:at + len(found)] += found
         at += np.count_nonzero(ends)
-    rows, at = [], 0
-    for line, size in zip(lines, sizes, strict=True):
-        word = np.fromiter(map(place.__getitem__, line.split(b" ")), np.int64, size)
-        n = by_language[word]
-        times = n.sum(axis=1)
-        rows.append((size, np.count_nonzero(times),
-                     np.log10((times + 0.5) / (tokens.sum() + 0.5 * (distinct + 1))).sum(),
-                     text_score(n, word, cost[at:at + size], tokens, kinds)))
+    codes = word_codes(lines)
+    place = pc.index_in(codes.dictionary, words_of(words)).to_numpy()
+    all_words, rows, at = place[codes.indices.to_numpy()], [], 0
+    for size in sizes:
+        word = all_words[at:at + size]
+        rows.append((size, np.count_nonzero(times[word]), base_cost[word].sum(),
+                     text_score(by_language[:, word].T, word, cost[at:at + size], tokens, kinds)))
         at += size
     n_tokens, n_known, base, score = zip(*rows, strict=True) if rows else ([], [], [], [])
     return pa.table({"doc_id": block.column("doc_id"), "held_out": block.column("held_out"),
@@ -291,11 +341,12 @@ def score_texts(docs: DataFrame, *, folds: int = 5, held_out: int = 1, doc_id: s
     ending = F.when(F.shiftright("gram", 48) > 1, F.shiftright("gram", 8).bitwiseAND(0xFFFF)).otherwise(-1)
     costs = (trie.groupBy(F.pmod(F.xxhash64(ending), F.lit(trie.count() // TASK_GRAMS + 1)))
              .applyInArrow(_costs_with(pairs), "gram long, cost float"))
-    of_grams = needed.select("block", "gram").join(costs, "gram").selectExpr(
-        "block as part", "gram", "cost", "cast(null as binary) as word", "cast(null as array<long>) as n")
-    of_words = found.select("block", "word").join(words, "word").selectExpr(
-        "block as part", "cast(null as long) as gram", "cast(null as float) as cost", "word", "n")
-    scored = (rows.groupBy("block").cogroup(of_grams.unionByName(of_words).groupBy("part"))
+    packed = "part long, keys binary, values binary"
+    of_grams = needed.select("block", "gram").join(costs, "gram").select("block", "gram", "cost").mapInArrow(_pack, packed)
+    of_words = (found.select("block", "word").join(words, "word")
+                .select("block", "word", *[n.alias(f"n{i}") for i, n in enumerate(counts)]).mapInArrow(_pack, packed))
+    facts = of_grams.withColumn("of_words", F.lit(False)).unionByName(of_words.withColumn("of_words", F.lit(True)))
+    scored = (rows.groupBy("block").cogroup(facts.groupBy("part"))
               .applyInArrow(partial(_score_block, tokens=tokens, kinds=kinds, distinct=size["distinct"]),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(tokens.sum())).cast("long").alias("train_tokens"),

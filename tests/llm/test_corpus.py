@@ -9,6 +9,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -363,6 +364,37 @@ def test_a_dictionary_and_its_escape_share_all_probability():
     assert np.allclose((10**costs).sum(axis=0), 1) and np.allclose(costs[:, 1], trie) and costs[0, 0] > costs[1, 0]
 
 
+def test_what_a_block_needs_takes_one_row_not_one_for_each_word():
+    block = pa.array(np.arange(9000) % 3)
+    grams = pa.record_batch([block, pa.array(np.arange(9000)), pa.array(np.arange(9000, dtype=np.float32))], ["block", "gram", "cost"])
+    rows = pa.Table.from_batches(ppm._pack(iter([grams, grams]))).to_pylist()
+    assert [r["part"] for r in rows] == [0, 1, 2]
+    assert np.array_equal(np.frombuffer(rows[1]["keys"], np.int64), np.tile(np.arange(1, 9000, 3), 2))
+    assert np.array_equal(np.frombuffer(rows[1]["values"], np.float32), np.tile(np.arange(1, 9000, 3), 2))
+    words = pa.record_batch([pa.array([5, 4, 5]), pa.array([b"a ", b" ", "é ".encode()]), pa.array([1, 2, 3]), pa.array([4, 5, 6])],
+                            ["block", "word", "n0", "n1"])
+    _, row = pa.Table.from_batches(ppm._pack(iter([words]))).to_pylist()
+    assert ppm.words_of(row["keys"]).to_pylist() == [b"a ", "é ".encode()]
+    assert np.frombuffer(row["values"], np.int64).tolist() == [1, 4, 3, 6]
+
+
+def test_a_text_score_follows_the_plain_definition():
+    n, word, tokens, kinds = np.array([[3, 0], [0, 2], [0, 0]]), [0, 1, 0, 2, 2], np.array([9, 0]), np.array([4, 0])
+    cost = np.array([-1.0, -2.5, -0.5, -400.0, -3.0])  # the fourth is too small for a double
+    best = max(([math.log10(max(n[w, k] - 0.5, 0) / max(tokens[k], 1) + (1 + (kinds[k] / 2 / tokens[k] if tokens[k] else 1)) * 10**c)
+                 if c > -300 else math.log10(1 + (kinds[k] / 2 / tokens[k] if tokens[k] else 1)) + c
+                 for w, c in zip(word, cost)] for k in (0, 1)), key=sum)
+    logs = []
+    for r in ppm.RESTART:
+        total = 0.0
+        for i, p in enumerate(best):
+            seen = word[:i].count(word[i])
+            total += (math.log10(seen + r * 10**p / 2) if seen else math.log10(r / 2) + p) - math.log10(i + r)
+        logs.append(total)
+    plain = max(logs) + math.log10(sum(10**(x - max(logs)) for x in logs) / len(logs) / 2)
+    assert math.isclose(ppm.text_score(n[word], np.array(word), cost, tokens, kinds), plain, rel_tol=1e-12)
+
+
 def test_likelihood_of_unseen_texts_beats_word_frequencies(spark):
     rng = random.Random(11)
     stock = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(300)]
