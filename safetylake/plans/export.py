export_issues: store the issue log before sorting it

Symptom: export_issues ran every cleaning check on all bronze rows twice to write one file.
Evidence: A global sort reads its input twice, first to choose the ranges; both passes re-cleaned subjects, labs and adverse events (two stages of equal input in the event log).
Fix: With a single output file, the issue log is checkpointed before the sort, so the second pass reads the stored issues instead of bronze.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1991 -> 1042 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.43 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 7042 -> 3772 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.56 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1431 -> 954 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.42 GB, longest task 29 -> 43 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -51,13 +51,17 @@ def export_issues(issues: DataFrame, path: str, single_file: bool = True) -> Non
     The global sort is a range-partitioned shuffle over many tasks. With ``single_file`` its ranges
     are stored (``checkpoint``, which needs a checkpoint folder), and one task only writes them out
     one after the other, as a download needs; without it each range is written by its own task, and
-    the part files in name order are the log in order.
+    the part files in name order are the log in order. The log is stored before the sort too, since
+    the sort reads its input twice, first to choose the ranges.
     """
     labelled = issues.select(
         "source_table",
         F.try_element_at(literal_map(rules.SOURCE_LABELS), F.col("source_table")).alias("source_label"),
         "row_id", "study_id", "subject_id", "column_name", "raw_value", "reason", "action")
-    ordered = _as_text(labelled).orderBy("source_table", "subject_id")
+    rows = _as_text(labelled)
+    if single_file:
+        rows = rows.checkpoint()
+    ordered = rows.orderBy("source_table", "subject_id")
     if single_file:
         ordered = ordered.checkpoint().coalesce(1)
     ordered.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

@@ -95,6 +95,19 @@ def test_issue_export_is_one_ordered_file(spark, scratch, data_dir):
     assert labels <= {"Subjects", "Labs", "Adverse Events"}
 
 
+def test_issue_export_computes_each_issue_once(spark, scratch, data_dir):
+    issues = Layers(spark, f"{data_dir}/sf0.001", "k", AS_OF).quality_issues
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    export.export_issues(issues.mapInArrow(counted, issues.schema), f"{scratch}/counted.csv")
+    assert computed.value == issues.count()
+
+
 def test_upsert_prefers_updates_then_latest_history(spark):
     hist = spark.createDataFrame([
         (1, 1, "S1", dt.date(2024, 1, 1), 5, 0, 0, 1, 1.0, "Low", dt.datetime(2024, 1, 1)),
