dropped_corrections: compare repeated lab results without a second shuffle

Symptom: dropped_corrections shuffled far more than it read, nearly all of it lab results.
Evidence: To join dropped lab rows with kept ones, all lab rows were cleaned and shuffled twice, and the kept rows once more for the join.
Fix: The kept row is now found by a window over the groups that deduplication has already formed; flag_first can keep its bucket column for that.
Effect: at 1 GB of input CPU 2049 -> 1562 s, shuffle 2.72 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.48 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 222 -> 219 MB; at 6 GB of input CPU 10427 -> 6566 s, shuffle 16.72 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.87 GB, longest task 94 -> 82 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1653 -> 1519 s, shuffle 2.70 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.47 GB, longest task 42 -> 52 s, peak JVM execution memory of a task 222 -> 187 MB.

@@ -56,7 +56,8 @@ def silver_duplicate_rows(spark, folder):
 
 def dropped_corrections(spark, folder):
     ly = layers(spark, folder)
-    return audit.dropped_corrections(ly.subjects_annotated, ly.labs_annotated, ly.aes_annotated)
+    labs = silver.annotate_labs(None, checked=ly.labs_checked, keep_bucket=True)
+    return audit.dropped_corrections(ly.subjects_annotated, labs, ly.aes_annotated)
 
 
 def upload_outcomes(spark, folder):

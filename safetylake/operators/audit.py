@@ -32,20 +32,29 @@ def dropped_corrections(subjects: DataFrame, labs: DataFrame, aes: DataFrame) ->
 
     Each is a possible correction that deduplication lost. ``kept_rejected`` tells that the kept row
     was rejected itself, so that nothing of the record remains.
+
+    Lab results are compared within a window over their fine-grained keys. If ``labs`` has the column
+    ``_bucket`` (see ``flag_first``), that takes no shuffle beyond the one of deduplication.
     """
     out = None
     for source, rows in [("subjects", subjects), ("labs", labs), ("aes", aes)]:
         keys, fields = KEYS[source], CLEANED[source]
-        kept = renamed_keys(rows.where("is_first"), keys, [
-            F.col("row_id").alias("kept_row_id"), _has("reject").alias("kept_rejected"),
-            F.struct(*fields, *fields.values()).alias("kept")])
-        repeats = rows.where(~F.col("is_first") & F.col("_id").isNotNull()
-                             & (F.lit(True) if source == "subjects" else F.col("_valid")))
+        kept_columns = [F.col("row_id").alias("kept_row_id"), _has("reject").alias("kept_rejected"),
+                        F.struct(*fields, *fields.values()).alias("kept")]
+        repeated = (~F.col("is_first") & F.col("_id").isNotNull()
+                    & (F.lit(True) if source == "subjects" else F.col("_valid")))
         changes = [F.when(~F.col(cleaned).eqNullSafe(F.col(f"kept.{cleaned}")),
                           F.struct(F.lit(name).alias("column_name"), F.col(f"kept.{name}").alias("kept_value"),
                                    F.col(name).alias("dropped_value")))
                    for name, cleaned in fields.items()]
-        pairs = repeats.join(kept, match_keys(repeats, kept, keys, nullable=["_ae_id"]))
+        if source == "labs":
+            same_key = Window.partitionBy(*keys, *[c for c in rows.columns if c == "_bucket"])
+            kept = F.collect_list(F.when(F.col("is_first"), F.struct(*kept_columns))).over(same_key)
+            keyed = rows.where(F.col("study_id").isNotNull() & F.col("_id").isNotNull())
+            pairs = keyed.withColumn("_kept", kept).where(repeated).select("*", F.inline("_kept"))
+        else:
+            repeats, kept = rows.where(repeated), renamed_keys(rows.where("is_first"), keys, kept_columns)
+            pairs = repeats.join(kept, match_keys(repeats, kept, keys, nullable=["_ae_id"]))
         found = (pairs.select("row_id", "study_id", "kept_row_id", "kept_rejected",
                               F.explode(F.array_compact(F.array(*changes))).alias("c"))
                  .select(F.lit(source).alias("source_table"), "row_id", "c.column_name", "study_id",

@@ -35,7 +35,8 @@ def match_keys(left: DataFrame, right: DataFrame, keys: list[str],
 
 def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
                out: str = "is_first", skew_safe: bool = True,
-               eligible: str | None = None, nullable: list[str] | None = None) -> DataFrame:
+               eligible: str | None = None, nullable: list[str] | None = None,
+               keep_bucket: bool = False) -> DataFrame:
     """Add a boolean ``out`` that is true on the first row by ``order_col`` of each key.
 
     With ``eligible`` (a boolean column) only eligible rows compete and only they can be
@@ -44,7 +45,9 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
     re-evaluate the cleaning expressions.
 
     ``skew_safe=False`` uses a window over the keys instead: one shuffle cheaper, and the
-    right choice when keys are fine-grained enough that no key is hot.
+    right choice when keys are fine-grained enough that no key is hot. ``keep_bucket`` then keeps
+    the column ``_bucket``, by which ineligible rows are spread: a later window over the keys and
+    this column finds its rows in place, without another shuffle.
     """
     ok = F.col(eligible) if eligible else F.lit(True)
     first = F.min(F.when(ok, F.col(order_col)))
@@ -53,7 +56,10 @@ def flag_first(df: DataFrame, keys: list[str], order_col: str = "row_id",
         if eligible:
             # Ineligible rows can never be first; spreading them over buckets of the order
             # column keeps, say, a hot subject's rejected rows out of a single window task.
-            parts.append(F.when(ok, F.lit(-1)).otherwise(F.pmod(F.col(order_col), F.lit(4096))))
+            bucket = F.when(ok, F.lit(-1)).otherwise(F.pmod(F.col(order_col), F.lit(4096)))
+            if keep_bucket:
+                df, bucket = df.withColumn("_bucket", bucket), F.col("_bucket")
+            parts.append(bucket)
         w = Window.partitionBy(*parts)
         return df.withColumn(out, F.coalesce(ok & (F.col(order_col) == first.over(w)),
                                              F.lit(False)))

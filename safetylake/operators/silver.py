@@ -162,13 +162,16 @@ def clean_results(v: DataFrame, standard_units=None, conversions=None) -> DataFr
 
 
 def annotate_labs(bronze: DataFrame, standard_units=None, conversions=None,
-                  checked: DataFrame | None = None) -> DataFrame:
-    """Checked lab rows plus deduplication: ``is_first`` and ``_passed`` (goes to silver)."""
+                  checked: DataFrame | None = None, keep_bucket: bool = False) -> DataFrame:
+    """Checked lab rows plus deduplication: ``is_first`` and ``_passed`` (goes to silver).
+
+    ``keep_bucket``: see ``flag_first``.
+    """
     v = checked if checked is not None else check_labs(bronze, standard_units, conversions)
     # Lab keys include visit, test and date, so even a hot subject spreads over many keys:
     # a window is the cheaper keep-first here.
     v = flag_first(v, ["study_id", "_id", "_visit", "_test", "_date"], skew_safe=False,
-                   eligible="_valid")
+                   eligible="_valid", keep_bucket=keep_bucket)
     return v.withColumn("_passed", F.col("_valid") & F.col("is_first"))
 
 

@@ -44,3 +44,8 @@ def test_study_filter_reaches_the_scan(spark, data_dir):
     scans = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line]
     pushed = [re.search(r"PushedFilters: \[([^\]]*)\]", s).group(1) for s in scans]
     assert len(pushed) >= 3 and all("EqualTo(study_id,3)" in p for p in pushed)
+
+
+def test_corrections_shuffle_lab_results_once(spark, data_dir):
+    plan = plan_text(jobs.dropped_corrections(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_visit#", plan)) == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from safetylake import jobs
-from safetylake.operators import arms, audit, browse, cohort, metrics
+from safetylake.operators import arms, audit, browse, cohort, metrics, silver
 from safetylake.operators.dedup import number_rows
 from safetylake.plans.layers import Layers
 
@@ -94,6 +94,19 @@ def test_corrections_lost_to_deduplication(study):
                    ("labs", 2, "resultvalue", 1, "200", "210", False)}
 
 
+def test_corrections_with_repeated_row_ids_and_without_a_study(spark):
+    no_study = [(row[0], None, *row[2:]) for row in (lab(5, "P-9", value="1"), lab(6, "P-9", value="2"))]
+    bronze = {"subject_rows": subjects(spark, []), "ae_rows": aes(spark, []), "lab_rows": labs(spark, [
+        lab(1, "P-9", value="200"), lab(1, "P-9", value="200"), lab(2, "P-9", value="210"), lab(3, "P-9", value=None),
+        *no_study])}
+    ly = Layers(spark, None, "test-key", AS_OF, bronze)
+    for keep_bucket in (False, True):
+        annotated = silver.annotate_labs(None, checked=ly.labs_checked, keep_bucket=keep_bucket)
+        found = audit.dropped_corrections(ly.subjects_annotated, annotated, ly.aes_annotated)
+        got = found.select("row_id", "kept_row_id", "kept_value", "dropped_value").collect()
+        assert [tuple(row) for row in got] == [(2, 1, "200", "210")] * 2, "one for each row with the kept id"
+
+
 def test_every_row_of_a_file_has_one_outcome(spark, study):
     files = spark.createDataFrame([(1, 1, "subjects", 5), (2, 1, "labs", 9), (4, 1, "aes", 0)],
                                   "file_id long, study_id int, file_type string, record_count int")
